@@ -1,0 +1,1002 @@
+"""Parsing saved pages into element trees, and reading text and tables out.
+
+Pages are real-world markup: unclosed ``<b>``, scripts containing ``</p>``,
+tables without ``tbody``, unclosed cells, upper-case tags, entities.  The
+tree builder follows the HTML standard's tree-construction rules for the
+parts such pages exercise (implied end tags, the list of active formatting
+elements with reconstruction and the adoption agency algorithm, table
+insertion modes with foster parenting), on top of the standard library's
+tokenizer.  It runs inside Spark tasks on one page at a time.
+"""
+
+from __future__ import annotations
+
+import html as _html
+from html.parser import HTMLParser
+
+VOID = frozenset(
+    "area base basefont bgsound br col embed hr image img input keygen link meta param "
+    "source track wbr".split()
+)
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+SPECIAL = frozenset(
+    """address applet area article aside base basefont bgsound blockquote body br button
+    caption center col colgroup dd details dir div dl dt embed fieldset figcaption figure
+    footer form frame frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html iframe img input
+    keygen li link listing main marquee menu meta nav noembed noframes noscript object ol p
+    param plaintext pre script search section select source style summary table tbody td
+    template textarea tfoot th thead title tr track ul wbr xmp""".split()
+)
+CLOSES_P = frozenset(
+    """address article aside blockquote center details dialog dir div dl fieldset figcaption
+    figure footer header hgroup main menu nav ol p search section summary ul""".split()
+)
+BLOCK_END = CLOSES_P | frozenset("button listing pre".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+IMPLIED_END = frozenset("dd dt li optgroup option p rb rp rt rtc".split())
+SCOPE = frozenset("applet caption html table td th marquee object template".split())
+HEAD_TAGS = frozenset("base basefont bgsound link meta noframes script style template title noscript".split())
+TABLE_SECTIONS = frozenset("tbody tfoot thead".split())
+TABLE_CONTEXT = frozenset("table tbody tfoot thead tr".split())
+CELL_BREAKERS = frozenset("caption col colgroup tbody td tfoot th thead tr".split())
+MARKER = None
+
+
+class Node:
+    """An element (``tag`` set) or a text node (``tag`` is None)."""
+
+    __slots__ = ("tag", "attrs", "children", "parent", "text")
+
+    def __init__(self, tag, attrs=None, text=None):
+        self.tag = tag
+        self.attrs = attrs or {}
+        self.children = []
+        self.parent = None
+        self.text = text
+
+    def append(self, child: "Node") -> None:
+        child.parent = self
+        self.children.append(child)
+
+    def insert_before(self, child: "Node", ref: "Node") -> None:
+        child.parent = self
+        self.children.insert(self.children.index(ref), child)
+
+    def detach(self) -> None:
+        if self.parent is not None:
+            self.parent.children.remove(self)
+            self.parent = None
+
+    def __repr__(self) -> str:
+        return f"<{self.tag}>" if self.tag else repr(self.text)
+
+
+class TreeBuilder(HTMLParser):
+    """Builds a document tree from markup (see module docstring)."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.document = Node("#document")
+        self.html = Node("html")
+        self.document.append(self.html)
+        self.head = Node("head")
+        self.html.append(self.head)
+        self.body = None
+        self.stack = [self.html]
+        self.afe = []
+        self.mode = "head"
+        self.quirks = True
+        self.foster = False
+
+    # -- tokenizer callbacks ------------------------------------------------
+    def handle_decl(self, decl):
+        d = decl.strip().lower()
+        if d.startswith("doctype") and d.split()[1:2] == ["html"] and "public" not in d:
+            self.quirks = False
+
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+
+    def handle_starttag(self, tag, attrs):
+        attrs = {k: (v if v is not None else "") for k, v in attrs}
+        if tag == "image":
+            tag = "img"
+        self.start(tag, attrs)
+
+    def handle_endtag(self, tag):
+        self.end(tag)
+
+    def handle_data(self, data):
+        if data:
+            self.characters(data)
+
+    # -- helpers --------------------------------------------------------------
+    @property
+    def current(self) -> Node:
+        return self.stack[-1]
+
+    def ensure_body(self):
+        if self.body is None:
+            self.body = Node("body")
+            self.html.append(self.body)
+            self.stack = [self.html, self.body]
+            self.mode = "body"
+
+    def insertion_point(self):
+        target = self.current
+        if self.foster and target.tag in TABLE_CONTEXT:
+            for i in range(len(self.stack) - 1, -1, -1):
+                if self.stack[i].tag == "table":
+                    table = self.stack[i]
+                    if table.parent is not None:
+                        return table.parent, table
+                    return self.stack[i - 1], None
+        return target, None
+
+    def insert_node(self, node: Node):
+        parent, before = self.insertion_point()
+        if before is None:
+            parent.append(node)
+        else:
+            parent.insert_before(node, before)
+
+    def insert_element(self, tag, attrs) -> Node:
+        node = Node(tag, dict(attrs))
+        self.insert_node(node)
+        self.stack.append(node)
+        return node
+
+    def insert_text(self, data):
+        parent, before = self.insertion_point()
+        siblings = parent.children
+        if before is None:
+            prev = siblings[-1] if siblings else None
+        else:
+            idx = siblings.index(before)
+            prev = siblings[idx - 1] if idx > 0 else None
+        if prev is not None and prev.tag is None:
+            prev.text += data
+            return
+        t = Node(None, text=data)
+        if before is None:
+            parent.append(t)
+        else:
+            parent.insert_before(t, before)
+
+    def in_scope(self, tag, extra=frozenset(), table=False) -> bool:
+        names = tag if isinstance(tag, (set, frozenset)) else {tag}
+        for node in reversed(self.stack):
+            if node.tag in names:
+                return True
+            if table:
+                if node.tag in ("html", "table", "template"):
+                    return False
+            elif node.tag in SCOPE or node.tag in extra:
+                return False
+        return False
+
+    def pop_until(self, names):
+        names = names if isinstance(names, (set, frozenset)) else {names}
+        while len(self.stack) > 1:
+            node = self.stack.pop()
+            if node.tag in names:
+                return
+
+    def implied_end(self, exclude=None):
+        while self.current.tag in IMPLIED_END and self.current.tag != exclude:
+            self.stack.pop()
+
+    def close_p(self):
+        if self.in_scope("p", extra={"button"}):
+            self.implied_end("p")
+            self.pop_until("p")
+
+    def clear_afe_to_marker(self):
+        while self.afe:
+            if self.afe.pop() is MARKER:
+                return
+
+    def push_afe(self, node):
+        same = 0
+        for i in range(len(self.afe) - 1, -1, -1):
+            e = self.afe[i]
+            if e is MARKER:
+                break
+            if e.tag == node.tag and e.attrs == node.attrs:
+                same += 1
+                if same == 3:
+                    del self.afe[i]
+                    break
+        self.afe.append(node)
+
+    def reconstruct(self):
+        if not self.afe:
+            return
+        i = len(self.afe) - 1
+        e = self.afe[i]
+        if e is MARKER or e in self.stack:
+            return
+        while i > 0:
+            e = self.afe[i - 1]
+            if e is MARKER or e in self.stack:
+                break
+            i -= 1
+        for j in range(i, len(self.afe)):
+            old = self.afe[j]
+            self.afe[j] = self.insert_element(old.tag, old.attrs)
+
+    def reset_mode(self):
+        for node in reversed(self.stack):
+            t = node.tag
+            if t in ("td", "th") and node is not self.stack[0]:
+                self.mode = "cell"
+                return
+            if t == "tr":
+                self.mode = "row"
+                return
+            if t in TABLE_SECTIONS:
+                self.mode = "tbody"
+                return
+            if t == "caption":
+                self.mode = "caption"
+                return
+            if t == "colgroup":
+                self.mode = "colgroup"
+                return
+            if t == "table":
+                self.mode = "table"
+                return
+            if t in ("body", "html"):
+                self.mode = "body"
+                return
+        self.mode = "body"
+
+    def clear_to(self, names):
+        while self.current.tag not in names and self.current.tag != "html":
+            self.stack.pop()
+
+    # -- characters -------------------------------------------------------------
+    def characters(self, data):
+        mode = self.mode
+        if mode == "head":
+            stripped = data.lstrip(" \t\n\f")
+            if self.current.tag in ("title", "style", "script", "noscript", "template"):
+                self.insert_text(data)
+                return
+            if not stripped:
+                return
+            self.ensure_body()
+            data = stripped
+        if self.mode in ("table", "tbody", "row") and self.current.tag in TABLE_CONTEXT:
+            if data.strip(" \t\n\f\r") == "":
+                self.insert_text(data)
+                return
+            self.foster = True
+            self.reconstruct()
+            self.insert_text(data)
+            self.foster = False
+            return
+        if self.mode == "colgroup" and self.current.tag == "colgroup":
+            ws = len(data) - len(data.lstrip(" \t\n\f\r"))
+            if ws:
+                self.insert_text(data[:ws])
+            rest = data[ws:]
+            if not rest:
+                return
+            self.stack.pop()
+            self.mode = "table"
+            self.characters(rest)
+            return
+        if self.current.tag in ("script", "style", "title", "textarea"):
+            self.insert_text(data)
+            return
+        self.reconstruct()
+        self.insert_text(data)
+
+    # -- start tags -------------------------------------------------------------
+    def start(self, tag, attrs):
+        if tag == "html":
+            for k, v in attrs.items():
+                self.html.attrs.setdefault(k, v)
+            return
+        if self.mode == "head":
+            if tag in HEAD_TAGS:
+                node = Node(tag, attrs)
+                (self.current if self.current.tag == "head" else self.head).append(node)
+                if tag not in VOID:
+                    self.stack.append(node)
+                return
+            if tag == "head":
+                return
+            if tag == "body":
+                self.ensure_body()
+                self.body.attrs.update(attrs)
+                return
+            self.ensure_body()
+        handler = {
+            "table": self.start_in_table, "tbody": self.start_in_tbody, "row": self.start_in_row,
+            "cell": self.start_in_cell, "caption": self.start_in_caption,
+            "colgroup": self.start_in_colgroup,
+        }.get(self.mode, self.start_in_body)
+        handler(tag, attrs)
+
+    def start_in_body(self, tag, attrs):
+        if tag in ("body", "head"):
+            return
+        if tag in ("base", "basefont", "bgsound", "link", "meta"):
+            self.insert_element(tag, attrs)
+            self.stack.pop()
+            return
+        if tag in ("script", "style", "title", "noscript", "template", "noframes"):
+            self.insert_element(tag, attrs)
+            return
+        if tag in CLOSES_P:
+            self.close_p()
+            self.insert_element(tag, attrs)
+            return
+        if tag in HEADINGS:
+            self.close_p()
+            if self.current.tag in HEADINGS:
+                self.stack.pop()
+            self.insert_element(tag, attrs)
+            return
+        if tag in ("pre", "listing", "form"):
+            self.close_p()
+            self.insert_element(tag, attrs)
+            return
+        if tag in ("li", "dd", "dt"):
+            closers = {"li"} if tag == "li" else {"dd", "dt"}
+            for node in reversed(self.stack):
+                if node.tag in closers:
+                    self.implied_end(node.tag)
+                    self.pop_until(node.tag)
+                    break
+                if node.tag in SPECIAL and node.tag not in ("address", "div", "p"):
+                    break
+            self.close_p()
+            self.insert_element(tag, attrs)
+            return
+        if tag == "a":
+            for e in reversed(self.afe):
+                if e is MARKER:
+                    break
+                if e.tag == "a":
+                    self.adoption_agency("a")
+                    if e in self.afe:
+                        self.afe.remove(e)
+                    if e in self.stack:
+                        self.stack.remove(e)
+                    break
+            self.reconstruct()
+            self.push_afe(self.insert_element(tag, attrs))
+            return
+        if tag == "nobr":
+            self.reconstruct()
+            if self.in_scope("nobr"):
+                self.adoption_agency("nobr")
+                self.reconstruct()
+            self.push_afe(self.insert_element(tag, attrs))
+            return
+        if tag in FORMATTING:
+            self.reconstruct()
+            self.push_afe(self.insert_element(tag, attrs))
+            return
+        if tag in ("applet", "marquee", "object"):
+            self.reconstruct()
+            self.insert_element(tag, attrs)
+            self.afe.append(MARKER)
+            return
+        if tag == "table":
+            if not self.quirks:
+                self.close_p()
+            self.insert_element(tag, attrs)
+            self.mode = "table"
+            return
+        if tag in ("area", "br", "embed", "img", "keygen", "wbr", "input", "param", "source", "track"):
+            self.reconstruct()
+            self.insert_element(tag, attrs)
+            self.stack.pop()
+            return
+        if tag == "hr":
+            self.close_p()
+            self.insert_element(tag, attrs)
+            self.stack.pop()
+            return
+        if tag in ("option", "optgroup"):
+            if self.current.tag == "option":
+                self.stack.pop()
+            self.reconstruct()
+            self.insert_element(tag, attrs)
+            return
+        if tag in CELL_BREAKERS or tag in ("frame", "col"):
+            return
+        if tag == "button":
+            if self.in_scope("button"):
+                self.implied_end()
+                self.pop_until("button")
+        self.reconstruct()
+        self.insert_element(tag, attrs)
+        if tag in VOID:
+            self.stack.pop()
+
+    def start_in_table(self, tag, attrs):
+        if tag == "caption":
+            self.clear_to({"table", "template"})
+            self.afe.append(MARKER)
+            self.insert_element(tag, attrs)
+            self.mode = "caption"
+        elif tag == "colgroup":
+            self.clear_to({"table", "template"})
+            self.insert_element(tag, attrs)
+            self.mode = "colgroup"
+        elif tag == "col":
+            self.clear_to({"table", "template"})
+            self.insert_element("colgroup", {})
+            self.mode = "colgroup"
+            self.start(tag, attrs)
+        elif tag in TABLE_SECTIONS:
+            self.clear_to({"table", "template"})
+            self.insert_element(tag, attrs)
+            self.mode = "tbody"
+        elif tag in ("td", "th", "tr"):
+            self.clear_to({"table", "template"})
+            self.insert_element("tbody", {})
+            self.mode = "tbody"
+            self.start(tag, attrs)
+        elif tag == "table":
+            if self.in_scope("table", table=True):
+                self.pop_until("table")
+                self.reset_mode()
+                self.start(tag, attrs)
+        elif tag in ("style", "script", "template"):
+            self.insert_element(tag, attrs)
+        elif tag == "input" and attrs.get("type", "").lower() == "hidden":
+            self.insert_element(tag, attrs)
+            self.stack.pop()
+        elif tag == "form":
+            pass
+        else:
+            self.foster = True
+            self.start_in_body(tag, attrs)
+            self.foster = False
+
+    def start_in_tbody(self, tag, attrs):
+        if tag == "tr":
+            self.clear_to(TABLE_SECTIONS | {"template"})
+            self.insert_element(tag, attrs)
+            self.mode = "row"
+        elif tag in ("th", "td"):
+            self.clear_to(TABLE_SECTIONS | {"template"})
+            self.insert_element("tr", {})
+            self.mode = "row"
+            self.start(tag, attrs)
+        elif tag in ("caption", "col", "colgroup", "tbody", "tfoot", "thead"):
+            if not self.in_scope(TABLE_SECTIONS, table=True):
+                return
+            self.clear_to(TABLE_SECTIONS | {"template"})
+            self.stack.pop()
+            self.mode = "table"
+            self.start(tag, attrs)
+        else:
+            self.start_in_table(tag, attrs)
+
+    def start_in_row(self, tag, attrs):
+        if tag in ("th", "td"):
+            self.clear_to({"tr", "template"})
+            self.insert_element(tag, attrs)
+            self.mode = "cell"
+            self.afe.append(MARKER)
+        elif tag in ("caption", "col", "colgroup", "tbody", "tfoot", "thead", "tr"):
+            if not self.in_scope("tr", table=True):
+                return
+            self.clear_to({"tr", "template"})
+            self.stack.pop()
+            self.mode = "tbody"
+            self.start(tag, attrs)
+        else:
+            self.start_in_table(tag, attrs)
+
+    def start_in_cell(self, tag, attrs):
+        if tag in CELL_BREAKERS:
+            if not self.in_scope({"td", "th"}, table=True):
+                return
+            self.close_cell()
+            self.start(tag, attrs)
+        else:
+            self.start_in_body(tag, attrs)
+
+    def start_in_caption(self, tag, attrs):
+        if tag in CELL_BREAKERS:
+            if not self.in_scope("caption", table=True):
+                return
+            self.implied_end()
+            self.pop_until("caption")
+            self.clear_afe_to_marker()
+            self.mode = "table"
+            self.start(tag, attrs)
+        else:
+            self.start_in_body(tag, attrs)
+
+    def start_in_colgroup(self, tag, attrs):
+        if tag == "col":
+            self.insert_element(tag, attrs)
+            self.stack.pop()
+            return
+        if self.current.tag == "colgroup":
+            self.stack.pop()
+            self.mode = "table"
+            self.start(tag, attrs)
+
+    def close_cell(self):
+        self.implied_end()
+        self.pop_until({"td", "th"})
+        self.clear_afe_to_marker()
+        self.mode = "row"
+
+    # -- end tags -----------------------------------------------------------------
+    def end(self, tag):
+        if self.mode == "head":
+            if tag in ("head",):
+                return
+            if self.current.tag == tag and tag in HEAD_TAGS:
+                self.stack.pop()
+                return
+            if tag in ("body", "html", "br"):
+                self.ensure_body()
+            else:
+                return
+        if self.current.tag in ("script", "style") and tag == self.current.tag:
+            self.stack.pop()
+            return
+        handler = {
+            "table": self.end_in_table, "tbody": self.end_in_tbody, "row": self.end_in_row,
+            "cell": self.end_in_cell, "caption": self.end_in_caption,
+            "colgroup": self.end_in_colgroup,
+        }.get(self.mode, self.end_in_body)
+        handler(tag)
+
+    def end_in_body(self, tag):
+        if tag in ("body", "html"):
+            return
+        if tag in BLOCK_END or tag in ("form", "dialog"):
+            if not self.in_scope(tag):
+                return
+            self.implied_end()
+            self.pop_until(tag)
+            return
+        if tag == "p":
+            if not self.in_scope("p", extra={"button"}):
+                self.insert_element("p", {})
+            self.implied_end("p")
+            self.pop_until("p")
+            return
+        if tag == "li":
+            if not self.in_scope("li", extra={"ol", "ul"}):
+                return
+            self.implied_end("li")
+            self.pop_until("li")
+            return
+        if tag in ("dd", "dt"):
+            if not self.in_scope(tag):
+                return
+            self.implied_end(tag)
+            self.pop_until(tag)
+            return
+        if tag in HEADINGS:
+            if not self.in_scope(HEADINGS):
+                return
+            self.implied_end()
+            self.pop_until(HEADINGS)
+            return
+        if tag in FORMATTING:
+            self.adoption_agency(tag)
+            return
+        if tag in ("applet", "marquee", "object"):
+            if not self.in_scope(tag):
+                return
+            self.implied_end()
+            self.pop_until(tag)
+            self.clear_afe_to_marker()
+            return
+        if tag == "br":
+            self.start_in_body("br", {})
+            return
+        self.any_other_end(tag)
+
+    def any_other_end(self, tag):
+        for i in range(len(self.stack) - 1, 0, -1):
+            node = self.stack[i]
+            if node.tag == tag:
+                self.implied_end(tag)
+                del self.stack[i:]
+                return
+            if node.tag in SPECIAL:
+                return
+
+    def end_in_table(self, tag):
+        if tag == "table":
+            if not self.in_scope("table", table=True):
+                return
+            self.pop_until("table")
+            self.reset_mode()
+        elif tag in ("body", "caption", "col", "colgroup", "html", "tbody", "td", "tfoot", "th", "thead", "tr"):
+            return
+        elif tag in ("style", "script", "template") and self.current.tag == tag:
+            self.stack.pop()
+        else:
+            self.foster = True
+            self.end_in_body(tag)
+            self.foster = False
+
+    def end_in_tbody(self, tag):
+        if tag in TABLE_SECTIONS:
+            if not self.in_scope(tag, table=True):
+                return
+            self.clear_to(TABLE_SECTIONS | {"template"})
+            self.stack.pop()
+            self.mode = "table"
+        elif tag == "table":
+            if not self.in_scope(TABLE_SECTIONS, table=True):
+                return
+            self.clear_to(TABLE_SECTIONS | {"template"})
+            self.stack.pop()
+            self.mode = "table"
+            self.end(tag)
+        elif tag in ("body", "caption", "col", "colgroup", "html", "td", "th", "tr"):
+            return
+        else:
+            self.end_in_table(tag)
+
+    def end_in_row(self, tag):
+        if tag == "tr":
+            if not self.in_scope("tr", table=True):
+                return
+            self.clear_to({"tr", "template"})
+            self.stack.pop()
+            self.mode = "tbody"
+        elif tag == "table":
+            if not self.in_scope("tr", table=True):
+                return
+            self.clear_to({"tr", "template"})
+            self.stack.pop()
+            self.mode = "tbody"
+            self.end(tag)
+        elif tag in TABLE_SECTIONS:
+            if not self.in_scope(tag, table=True) or not self.in_scope("tr", table=True):
+                return
+            self.clear_to({"tr", "template"})
+            self.stack.pop()
+            self.mode = "tbody"
+            self.end(tag)
+        elif tag in ("body", "caption", "col", "colgroup", "html", "td", "th"):
+            return
+        else:
+            self.end_in_table(tag)
+
+    def end_in_cell(self, tag):
+        if tag in ("td", "th"):
+            if not self.in_scope(tag, table=True):
+                return
+            self.implied_end()
+            self.pop_until(tag)
+            self.clear_afe_to_marker()
+            self.mode = "row"
+        elif tag in ("body", "caption", "col", "colgroup", "html"):
+            return
+        elif tag in ("table", "tbody", "tfoot", "thead", "tr"):
+            if not self.in_scope(tag, table=True):
+                return
+            self.close_cell()
+            self.end(tag)
+        else:
+            self.end_in_body(tag)
+
+    def end_in_caption(self, tag):
+        if tag in ("caption", "table"):
+            if not self.in_scope("caption", table=True):
+                return
+            self.implied_end()
+            self.pop_until("caption")
+            self.clear_afe_to_marker()
+            self.mode = "table"
+            if tag == "table":
+                self.end(tag)
+        elif tag in ("body", "col", "colgroup", "html", "tbody", "td", "tfoot", "th", "thead", "tr"):
+            return
+        else:
+            self.end_in_body(tag)
+
+    def end_in_colgroup(self, tag):
+        if tag == "colgroup":
+            if self.current.tag == "colgroup":
+                self.stack.pop()
+                self.mode = "table"
+        elif tag == "col":
+            return
+        elif self.current.tag == "colgroup":
+            self.stack.pop()
+            self.mode = "table"
+            self.end(tag)
+
+    # -- adoption agency ------------------------------------------------------------
+    def adoption_agency(self, subject):
+        if self.current.tag == subject and self.current not in self.afe:
+            self.stack.pop()
+            return
+        for _ in range(8):
+            fe = None
+            for e in reversed(self.afe):
+                if e is MARKER:
+                    break
+                if e.tag == subject:
+                    fe = e
+                    break
+            if fe is None:
+                self.any_other_end(subject)
+                return
+            if fe not in self.stack:
+                self.afe.remove(fe)
+                return
+            if not self._element_in_scope(fe):
+                return
+            fe_index = self.stack.index(fe)
+            furthest = None
+            for node in self.stack[fe_index + 1:]:
+                if node.tag in SPECIAL:
+                    furthest = node
+                    break
+            if furthest is None:
+                del self.stack[fe_index:]
+                self.afe.remove(fe)
+                return
+            common = self.stack[fe_index - 1]
+            bookmark = self.afe.index(fe)
+            node = last = furthest
+            idx = self.stack.index(furthest)
+            inner = 0
+            while True:
+                inner += 1
+                idx -= 1
+                node = self.stack[idx]
+                if node is fe:
+                    break
+                if inner > 3 and node in self.afe:
+                    self.afe.remove(node)
+                if node not in self.afe:
+                    self.stack.remove(node)
+                    continue
+                clone = Node(node.tag, dict(node.attrs))
+                self.afe[self.afe.index(node)] = clone
+                self.stack[self.stack.index(node)] = clone
+                node = clone
+                if last is furthest:
+                    bookmark = self.afe.index(clone) + 1
+                last.detach()
+                node.append(last)
+                last = node
+            last.detach()
+            table = next((n for n in reversed(self.stack) if n.tag == "table"), None)
+            if common.tag in TABLE_CONTEXT and table is not None and table.parent is not None:
+                table.parent.insert_before(last, table)
+            else:
+                common.append(last)
+            clone = Node(fe.tag, dict(fe.attrs))
+            for child in list(furthest.children):
+                child.parent = None
+                clone.append(child)
+            furthest.children = []
+            furthest.append(clone)
+            pos = self.afe.index(fe)
+            if pos < bookmark:
+                bookmark -= 1
+            self.afe.remove(fe)
+            self.afe.insert(bookmark, clone)
+            self.stack.remove(fe)
+            self.stack.insert(self.stack.index(furthest) + 1, clone)
+
+    def _element_in_scope(self, target) -> bool:
+        for node in reversed(self.stack):
+            if node is target:
+                return True
+            if node.tag in SCOPE:
+                return False
+        return False
+
+
+def parse(markup: str) -> Node:
+    """Parse a page into a document tree."""
+    builder = TreeBuilder()
+    text = markup.replace("\r\n", "\n").replace("\r", "\n").replace("\x00", "�")
+    builder.feed(text)
+    builder.close()
+    return builder.document
+
+
+# ---- reading trees ------------------------------------------------------------------
+
+def iter_nodes(root: Node):
+    """All descendants of ``root`` in document order."""
+    stack = list(reversed(root.children))
+    while stack:
+        node = stack.pop()
+        yield node
+        if node.children:
+            stack.extend(reversed(node.children))
+
+
+def elements(root: Node, tag: str):
+    return [n for n in iter_nodes(root) if n.tag == tag]
+
+
+def texts(root: Node):
+    return [n.text for n in iter_nodes(root) if n.tag is None]
+
+
+def strip(s: str) -> str:
+    """Strip white space from both ends (Python's notion of white space)."""
+    return s.strip()
+
+
+# Elements removed with their content before text is read: chart blocks are
+# handled separately; these carry scripts, styling or formatting.
+DROP_TAGS = ("style", "script", "meta", "img", "b", "i", "u", "font", "small", "big",
+             "center", "head", "option")
+CHART_DIV_ID = "full-chart-content"
+
+
+def prune(doc: Node, extra_drop=(), drop=DROP_TAGS, chart_div_id=CHART_DIV_ID) -> Node:
+    """Remove the first chart ``div`` and every element named in ``drop`` or
+    ``extra_drop``, each with all it contains (in place)."""
+    if chart_div_id:
+        for n in iter_nodes(doc):
+            if n.tag == "div" and n.attrs.get("id") == chart_div_id:
+                n.detach()
+                break
+    names = set(drop) | set(extra_drop or ())
+    stack = [doc]
+    while stack:
+        node = stack.pop()
+        if node.children:
+            kept = [c for c in node.children if c.tag not in names]
+            if len(kept) != len(node.children):
+                node.children = kept
+            stack.extend(c for c in kept if c.tag is not None)
+    return doc
+
+
+def page_text(doc: Node) -> str:
+    """Visible text: text nodes one per line, lines stripped, blanks dropped."""
+    joined = "\n".join(texts(doc))
+    return "\n".join(s for s in (strip(x) for x in joined.split("\n")) if s)
+
+
+def table_text(table: Node) -> str:
+    return "\n".join(s for s in (strip(t) for t in texts(table)) if s)
+
+
+def first_table_text(doc: Node):
+    for n in iter_nodes(doc):
+        if n.tag == "table":
+            return table_text(n)
+    return None
+
+
+def all_tables_text(doc: Node) -> str:
+    return " ".join(table_text(t) for t in elements(doc, "table"))
+
+
+def report_date(doc: Node):
+    """Text of the first link that sits inside a table."""
+    for n in iter_nodes(doc):
+        if n.tag == "a":
+            p = n.parent
+            while p is not None:
+                if p.tag == "table":
+                    return strip("".join(texts(n)))
+                p = p.parent
+    return None
+
+
+def cell_text(cell: Node) -> str:
+    return "".join(strip(t) for t in texts(cell))
+
+
+def table_rows(table: Node):
+    return [n for n in iter_nodes(table) if n.tag == "tr"]
+
+
+def named_table_cells(doc: Node, skip: int = 3):
+    """Long cells of named tables: (table_no, table_name, row_no, col_no,
+    header, value), and the numbers of tables dropped as malformed."""
+    out, dropped = [], []
+    for table_no, table in enumerate(elements(doc, "table")):
+        if table_no < skip:
+            continue
+        rows = table_rows(table)
+        if len(rows) < 2:
+            dropped.append(table_no)
+            continue
+        name_cells = [c for c in rows[0].children if c.tag == "th"]
+        if not name_cells:
+            dropped.append(table_no)
+            continue
+        name = cell_text(name_cells[0])
+        headers = [cell_text(c) for c in rows[1].children if c.tag == "th"]
+        data = []
+        bad = False
+        for row_no in range(2, len(rows)):
+            values = [cell_text(c) for c in rows[row_no].children if c.tag == "td"]
+            if len(values) > len(headers):
+                bad = True
+                break
+            data.append((row_no, values))
+        if bad:
+            dropped.append(table_no)
+            continue
+        for row_no, values in data:
+            for col_no, header in enumerate(headers):
+                out.append((table_no, name, row_no, col_no, header,
+                            values[col_no] if col_no < len(values) else None))
+    return out, dropped
+
+
+def keep_rows(n_rows: int, head: int, tail: int):
+    """Row numbers kept when a table is cut to ``head`` + ``tail`` rows."""
+    if n_rows <= head:
+        return list(range(n_rows))
+    return sorted(set(range(head)) | set(range(max(n_rows - tail, 0), n_rows)))
+
+
+def capped_rows(doc: Node, head: int = 25, tail: int = 5):
+    """(table_no, row_no, n_rows) of the rows kept per table."""
+    out = []
+    for table_no, table in enumerate(elements(doc, "table")):
+        n = len(table_rows(table))
+        out.extend((table_no, r, n) for r in keep_rows(n, head, tail))
+    return out
+
+
+def cap_tables(doc: Node, head: int, tail: int) -> Node:
+    """Remove the middle rows of long tables (in place)."""
+    for table in elements(doc, "table"):
+        rows = table_rows(table)
+        keep = set(keep_rows(len(rows), head, tail))
+        for i, row in enumerate(rows):
+            if i not in keep:
+                row.detach()
+    return doc
+
+
+def serialize(node: Node) -> str:
+    """Markup of a node's children (HTML serialization)."""
+    out = []
+    _serialize_children(node, out)
+    return "".join(out)
+
+
+def _escape_text(s: str) -> str:
+    return s.replace("&", "&amp;").replace("\xa0", "&nbsp;").replace("<", "&lt;").replace(">", "&gt;")
+
+
+def _serialize_children(node: Node, out):
+    raw = node.tag in ("script", "style", "xmp", "iframe", "noembed", "noframes", "plaintext")
+    for c in node.children:
+        if c.tag is None:
+            out.append(c.text if raw else _escape_text(c.text))
+            continue
+        attrs = "".join(
+            f' {k}="{v.replace("&", "&amp;").replace(chr(160), "&nbsp;").replace(chr(34), "&quot;")}"'
+            for k, v in c.attrs.items()
+        )
+        out.append(f"<{c.tag}{attrs}>")
+        if c.tag in VOID:
+            continue
+        _serialize_children(c, out)
+        out.append(f"</{c.tag}>")
+
+
+def flatten_markup(markup: str) -> str:
+    """Character references decoded, line breaks and tabs removed, ends
+    stripped; tags stay as text."""
+    s = _html.unescape(markup)
+    return strip(s.replace("\n", "").replace("\r", "").replace("\t", ""))

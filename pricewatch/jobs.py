@@ -14,6 +14,7 @@ from pricewatch.operators import alerts as al
 from pricewatch.operators import answers as an
 from pricewatch.operators import reconcile as rc
 from pricewatch.operators import routing as rt
+from pricewatch.operators import pages as pg
 from pricewatch.operators import snapshots as sn
 from pricewatch.sources.tables import Tables
 
@@ -130,3 +131,65 @@ def source_coverage(spark: SparkSession, root: str) -> DataFrame:
     state = an.batch_answer_state(an.checked_responses(t.model_responses))
     answered = batches.join(state.where(F.col("answered")), ["spider", "batch_key"], "left_semi")
     return rc.source_coverage(clean, enriched, wl, batches, paired, answered)
+
+
+# ---- saved pages -----------------------------------------------------------
+
+def _pages(spark: SparkSession, root: str):
+    t = Tables(spark, root)
+    return t.snapshots, t.source_profiles
+
+
+def flatten_markup(spark: SparkSession, root: str) -> DataFrame:
+    """Every saved page as one line of text with references decoded."""
+    return pg.flatten_markup(Tables(spark, root).snapshots)
+
+
+def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """Visible text of the pages of sources read as page text."""
+    return pg.page_text(*_pages(spark, root))
+
+
+def first_table_text(spark: SparkSession, root: str) -> DataFrame:
+    """Text of the first table of pages of first-table sources."""
+    return pg.first_table_text(*_pages(spark, root))
+
+
+def all_tables_text(spark: SparkSession, root: str) -> DataFrame:
+    """Text of all tables of pages of all-tables sources."""
+    return pg.all_tables_text(*_pages(spark, root))
+
+
+def report_date(spark: SparkSession, root: str) -> DataFrame:
+    """Publication date of report pages."""
+    return pg.report_date(*_pages(spark, root))
+
+
+def named_table_records(spark: SparkSession, root: str) -> DataFrame:
+    """Long cell table of report pages' named tables."""
+    return pg.named_table_records(*_pages(spark, root))
+
+
+def select_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Published prices of each report table row by price-column priority."""
+    return pg.select_prices(pg.named_table_records(*_pages(spark, root)))
+
+
+def cap_table_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Table rows kept when long tables are cut to 25 + 5 rows."""
+    return pg.cap_table_rows(*_pages(spark, root))
+
+
+def prune_html(spark: SparkSession, root: str) -> DataFrame:
+    """Pages with noise elements removed, re-serialised."""
+    return pg.prune_html(*_pages(spark, root))
+
+
+def page_skeleton(spark: SparkSession, root: str) -> DataFrame:
+    """Small markup skeletons of pages for element search."""
+    return pg.page_skeleton(*_pages(spark, root))
+
+
+def clean_page_content(spark: SparkSession, root: str) -> DataFrame:
+    """Pages reduced by their source's full recipe."""
+    return pg.clean_page_content(*_pages(spark, root))

@@ -9,19 +9,25 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-_SHIPPED_KEY = "pricewatch.shipped"
 
+# Arrow batches for document rows: pages run to tens of kilobytes, so the
+# default of 10,000 rows per batch would put hundreds of megabytes into one
+# Python worker call.
+DOCUMENT_BATCH_ROWS = 512
 
-def ship_package(spark: SparkSession) -> None:
-    """Make ``pricewatch`` importable by Python workers.
 
-    Steps that run Python on executors (``mapInPandas``) pickle functions by
-    module name, so executors need the package.  It is zipped once per
-    session and added with ``addPyFile``, which distributes it to every
-    executor.
+def prepare_python(spark: SparkSession) -> None:
+    """Get a session ready for steps that run Python on executors.
+
+    Such steps (``mapInPandas``) pickle functions by module name, so
+    executors need the package: it is zipped once per session and added with
+    ``addPyFile``, which distributes it to every executor.  Arrow batches are
+    lowered to ``DOCUMENT_BATCH_ROWS`` rows when the session still has
+    Spark's default.
     """
-    conf = spark.sparkContext.getConf()
-    if conf.get(_SHIPPED_KEY, "") == "1" or getattr(spark.sparkContext, "_pricewatch_shipped", False):
+    if spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000") == "10000":
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(DOCUMENT_BATCH_ROWS))
+    if getattr(spark.sparkContext, "_pricewatch_shipped", False):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="pricewatch-pkg-")
