@@ -14,6 +14,8 @@ from pricewatch.operators import alerts as al
 from pricewatch.operators import answers as an
 from pricewatch.operators import reconcile as rc
 from pricewatch.operators import routing as rt
+from pricewatch.operators import downloads as dl
+from pricewatch.operators import mail as ml
 from pricewatch.operators import pages as pg
 from pricewatch.operators import snapshots as sn
 from pricewatch.sources.tables import Tables
@@ -193,3 +195,126 @@ def page_skeleton(spark: SparkSession, root: str) -> DataFrame:
 def clean_page_content(spark: SparkSession, root: str) -> DataFrame:
     """Pages reduced by their source's full recipe."""
     return pg.clean_page_content(*_pages(spark, root))
+
+
+# ---- downloaded report files -----------------------------------------------
+
+def dispatch_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How each downloaded file is read, from its extension."""
+    return dl.dispatch_documents(Tables(spark, root).downloads)
+
+
+def latest_download(spark: SparkSession, root: str) -> DataFrame:
+    """The current file of each report URL."""
+    return dl.latest_download(Tables(spark, root).downloads)
+
+
+def load_text_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Downloaded text reports as documents."""
+    return dl.load_text_documents(Tables(spark, root).downloads)
+
+
+def normalize_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Text reports tidied to their non-blank stripped lines."""
+    return dl.normalize_lines(dl.load_text_documents(Tables(spark, root).downloads))
+
+
+def head_tail_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Text reports shortened to their first two lines and last line."""
+    return dl.head_tail_lines(normalize_lines(spark, root))
+
+
+def pdf_documents(spark: SparkSession, root: str) -> DataFrame:
+    """PDF reports from downloads and from kept mail attachments."""
+    t = Tables(spark, root)
+    files = dl.pdf_files(t.downloads)
+    att = ml.kept_attachment_files(t.mail_archive, t.source_profiles).where(
+        F.col("content_type") == "application/pdf"
+    ).select(
+        F.concat(F.lit("mail:"), F.col("message_id").cast("string"), F.lit(":"), F.col("att_pos").cast("string")).alias("doc_key"),
+        "spider", "content",
+    )
+    return files.unionByName(att)
+
+
+def load_pdf_elements(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered text elements of every PDF report (built-in text decoder)."""
+    return dl.load_pdf_elements(pdf_documents(spark, root))
+
+
+def concat_elements(spark: SparkSession, root: str) -> DataFrame:
+    """Each PDF report's elements joined in order into one content string."""
+    return dl.concat_elements(load_pdf_elements(spark, root))
+
+
+def chunk_by_title(spark: SparkSession, root: str) -> DataFrame:
+    """PDF report elements grouped into title-led chunks under size limits."""
+    return dl.chunk_by_title(load_pdf_elements(spark, root))
+
+
+# ---- archived mail ----------------------------------------------------------
+
+def _latest_messages(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ml.latest_source_message(ml.filter_messages(t.mail_archive, t.source_profiles))
+
+
+def scan_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Headers and part counts of every archived message."""
+    return ml.scan_messages(Tables(spark, root).mail_archive)
+
+
+def filter_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that mention each mail source's keyword."""
+    t = Tables(spark, root)
+    return ml.filter_messages(t.mail_archive, t.source_profiles).select("spider", "message_id", "received_at")
+
+
+def latest_source_message(spark: SparkSession, root: str) -> DataFrame:
+    """Each mail source's newest matching message in mailbox order."""
+    return _latest_messages(spark, root)
+
+
+def message_body(spark: SparkSession, root: str) -> DataFrame:
+    """Plain-text body of each source's latest message."""
+    return ml.message_body(Tables(spark, root).mail_archive, _latest_messages(spark, root))
+
+
+def verification_code(spark: SparkSession, root: str) -> DataFrame:
+    """Sign-in code from the latest sign-in mail of each web source."""
+    t = Tables(spark, root)
+    return ml.verification_code(ml.message_body(t.mail_archive, _latest_messages(spark, root)), t.source_profiles)
+
+
+def explode_attachments(spark: SparkSession, root: str) -> DataFrame:
+    """Every attachment of every archived message, decoded."""
+    return ml.explode_attachments(Tables(spark, root).mail_archive)
+
+
+def _exported(spark: SparkSession, root: str) -> DataFrame:
+    return ml.export_attachments(Tables(spark, root).mail_archive, _latest_messages(spark, root))
+
+
+def export_attachments(spark: SparkSession, root: str) -> DataFrame:
+    """Usable attachments of each mail source's latest message."""
+    return _exported(spark, root).drop("content")
+
+
+def first_attachment(spark: SparkSession, root: str) -> DataFrame:
+    """The one attachment read for each mail source batched as a whole."""
+    return ml.first_attachment(_exported(spark, root), Tables(spark, root).source_profiles)
+
+
+def load_workbook_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Every valued cell of the kept workbook attachments."""
+    return ml.load_workbook_cells(_exported(spark, root))
+
+
+def trim_workbook_sheets(spark: SparkSession, root: str) -> DataFrame:
+    """Kept workbook sheets shrunk by their source's sheet rule."""
+    return ml.trim_workbook_sheets(load_workbook_cells(spark, root), Tables(spark, root).source_profiles)
+
+
+def load_csv_records(spark: SparkSession, root: str) -> DataFrame:
+    """Kept CSV attachments as one labelled text record per data row."""
+    return ml.load_csv_records(_exported(spark, root))
