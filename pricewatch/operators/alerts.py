@@ -113,3 +113,80 @@ def unrouted_alerts(clean: DataFrame, catalog: DataFrame, profiles: DataFrame) -
         a.select("sic", "spider", "end_date_raw", "price_frequency", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+# ---- reference SQL (DuckDB), used by the tests to check the jobs above ------------------
+
+# Strip Unicode white space from both ends of {x}; empty becomes null.
+_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def sql_clean(x: str) -> str:
+    return f"nullif(regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g'), '')"
+
+
+def sql_alert_date(x: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches({x}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T].*)?$') "
+        f"THEN try_cast(substr({x}, 1, 10) AS DATE) "
+        f"WHEN regexp_matches({x}, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$') "
+        f"THEN try_cast(try_strptime({x}, '%m/%d/%Y') AS DATE) END"
+    )
+
+
+CLEAN_ALERTS_SQL = f"""
+SELECT DISTINCT sic, spider, {sql_alert_date('end_date_raw')} AS end_date, end_date_raw, price_frequency
+FROM (
+  SELECT {sql_clean('sic')} AS sic, lower({sql_clean('spider')}) AS spider,
+         {sql_clean('end_date')} AS end_date_raw, {sql_clean('price_frequency')} AS price_frequency
+  FROM alerts
+)
+"""
+
+LATEST_WORDING_SQL = """
+SELECT sic,
+       CASE WHEN strpos(description, chr(9)) > 0
+            THEN replace(substr(description, strpos(description, chr(9)) + 1), chr(9), '-') END AS scrape_id
+FROM (
+  SELECT index_details_id.index_code AS sic,
+         arg_max(scrape_details_id.description,
+                 (chain_index IS NULL, chain_index, scrape_details_id.description)) AS description
+  FROM scrape_matchings
+  WHERE scrape_details_id.description IS NOT NULL AND index_details_id.index_code IS NOT NULL
+  GROUP BY 1
+)
+"""
+
+CATALOG_FACTS_SQL = """
+SELECT index_code AS sic,
+       specification || ', ' || delivery_point AS specification,
+       delivery_point, price_update_url,
+       CASE WHEN isnan(last_index_price) OR isinf(last_index_price) THEN NULL
+            ELSE round(CAST(CAST(last_index_price AS VARCHAR) AS DECIMAL(38,12)), 6)::DECIMAL(18,6) END
+         AS last_index_price,
+       split_part(index_price_end_date, 'T', 1) AS index_price_end_date,
+       index_calculation, index_provider_code, index_provider_id.name AS provider_name
+FROM series_catalog
+"""
+
+ENRICH_ALERTS_SQL = f"""
+WITH clean AS ({CLEAN_ALERTS_SQL}),
+facts AS ({CATALOG_FACTS_SQL}),
+wording AS ({LATEST_WORDING_SQL})
+SELECT c.sic, c.spider, c.end_date, c.end_date_raw, c.price_frequency, f.specification,
+       f.delivery_point, f.price_update_url, f.last_index_price, f.index_price_end_date,
+       f.index_calculation, f.index_provider_code, f.provider_name, w.scrape_id
+FROM clean c JOIN facts f ON c.sic = f.sic LEFT JOIN wording w ON c.sic = w.sic
+"""
+
+UNROUTED_ALERTS_SQL = f"""
+WITH clean AS ({CLEAN_ALERTS_SQL})
+SELECT * FROM (
+  SELECT sic, spider, end_date_raw, price_frequency,
+         CASE WHEN spider IS NULL THEN 'no source'
+              WHEN spider NOT IN (SELECT spider FROM source_profiles) THEN 'unknown source'
+              WHEN sic IS NULL OR sic NOT IN (SELECT index_code FROM series_catalog) THEN 'not in catalog'
+         END AS reason
+  FROM clean
+) WHERE reason IS NOT NULL
+"""

@@ -192,3 +192,155 @@ def answer_coverage(members: DataFrame, batches: DataFrame, checked: DataFrame)
         F.when(F.col("response_id").isNotNull(), F.coalesce("n_answered", F.lit(0))).otherwise(0).alias("n_answered"),
         F.when(F.col("response_id").isNotNull(), F.coalesce("n_unrequested", F.lit(0))).otherwise(0).alias("n_unrequested"),
     )
+
+
+# ---- reference SQL (DuckDB), used by the tests to check the jobs above ------------------
+
+_NUM_JSON = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')"
+_DEC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _sql_strip(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _sql_ymd(y: str, m: str, d: str) -> str:
+    return f"try_cast(printf('%04d-%02d-%02d', try_cast({y} AS INTEGER), try_cast({m} AS INTEGER), try_cast({d} AS INTEGER)) AS DATE)"
+
+
+_MONTHS = "['january','february','march','april','may','june','july','august','september','october','november','december']"
+
+
+def sql_answer_date(s: str) -> str:
+    iso = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([ T].*)?$"
+    slash = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+    short = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
+    dash = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$"
+    long_ = r"^([A-Za-z]+)\s+([0-9]{1,2}),\s*([0-9]{4})$"
+
+    def g(p, i):
+        return f"regexp_extract({s}, '{p}', {i})"
+
+    abbrev = f"list_position(list_transform({_MONTHS}, lambda x: x[1:3]), lower({g(dash, 2)}))"
+    full = f"list_position({_MONTHS}, lower({g(long_, 1)}))"
+    return (
+        "coalesce("
+        f"CASE WHEN regexp_matches({s}, '{iso}') THEN {_sql_ymd(g(iso, 1), g(iso, 2), g(iso, 3))} END, "
+        f"CASE WHEN regexp_matches({s}, '{slash}') THEN {_sql_ymd(g(slash, 3), g(slash, 1), g(slash, 2))} END, "
+        f"CASE WHEN regexp_matches({s}, '{short}') THEN {_sql_ymd('2000 + ' + 'try_cast(' + g(short, 3) + ' AS INTEGER)', g(short, 1), g(short, 2))} END, "
+        f"CASE WHEN regexp_matches({s}, '{dash}') THEN {_sql_ymd('2000 + ' + 'try_cast(' + g(dash, 3) + ' AS INTEGER)', abbrev, g(dash, 1))} END, "
+        f"CASE WHEN regexp_matches({s}, '{long_}') THEN {_sql_ymd(g(long_, 3), full, g(long_, 2))} END, "
+        f"CASE WHEN regexp_matches({s}, '{slash}') THEN {_sql_ymd(g(slash, 3), g(slash, 2), g(slash, 1))} END)"
+    )
+
+
+CHECKED_RESPONSES_SQL = f"""
+SELECT response_id, spider, batch_key, requested_at,
+       CASE WHEN error IS NULL AND body IS NOT NULL AND json_valid(body)
+                 AND json_type(body) = 'OBJECT' AND json_type(body, '$.items') = 'ARRAY'
+            THEN coalesce(list_bool_and(list_transform(CAST(json_extract(body, '$.items') AS JSON[]), lambda it:
+               CASE WHEN json_type(it) = 'OBJECT'
+                         AND coalesce(json_type(it, '$.sic') = 'VARCHAR', false)
+                         AND coalesce(json_type(it, '$.price_date') = 'VARCHAR', false)
+                         AND coalesce(json_type(it, '$.most_recent_price') = 'ARRAY', false)
+                    THEN coalesce(list_bool_and(list_transform(
+                           CAST(json_extract(it, '$.most_recent_price') AS JSON[]), lambda e:
+                           CASE WHEN json_type(e) IN {_NUM_JSON} THEN true
+                                WHEN json_type(e) = 'VARCHAR'
+                                THEN regexp_matches({_sql_strip("(e->>'$')")}, '{_DEC_TEXT}')
+                                ELSE false END)), true)
+                    ELSE false END)), true)
+            ELSE false END AS accepted,
+       body
+FROM model_responses
+"""
+
+_ITEMS_SQL = f"""
+SELECT response_id, spider, batch_key, requested_at, CAST(pos - 1 AS INTEGER) AS item_pos,
+       it->>'$.sic' AS sic,
+       list_transform(CAST(json_extract(it, '$.most_recent_price') AS JSON[]),
+                      lambda e: round(CAST({_sql_strip("(e->>'$')")} AS DECIMAL(38,12)), 6)::DECIMAL(18,6)) AS prices,
+       it->>'$.price_date' AS price_date_raw
+FROM (
+  SELECT response_id, spider, batch_key, requested_at,
+         unnest(CAST(json_extract(body, '$.items') AS JSON[])) AS it,
+         unnest(generate_series(1, CAST(json_array_length(body, '$.items') AS BIGINT))) AS pos
+  FROM checked WHERE accepted
+)
+"""
+
+VALIDATE_MODEL_ITEMS_BODY_SQL = f"""
+checked AS ({CHECKED_RESPONSES_SQL}),
+raw_items AS ({_ITEMS_SQL}),
+items AS (
+  SELECT response_id, spider, batch_key, requested_at, item_pos, sic, prices,
+         CASE len(prices) WHEN 1 THEN prices[1]
+              WHEN 2 THEN round((prices[1] + prices[2]) * 0.5, 6)::DECIMAL(18,6) END AS price,
+         {sql_answer_date(_sql_strip('price_date_raw'))} AS price_date,
+         price_date_raw
+  FROM raw_items
+)
+"""
+
+VALIDATE_MODEL_ITEMS_SQL = f"""
+WITH {VALIDATE_MODEL_ITEMS_BODY_SQL}
+SELECT * FROM items
+"""
+
+BATCH_STATE_SQL = """
+SELECT spider, batch_key, bool_or(accepted) AS answered, count(*) FILTER (WHERE NOT accepted) AS n_failed,
+       arg_max(response_id, (requested_at, response_id)) FILTER (WHERE accepted) AS current_response_id
+FROM checked GROUP BY spider, batch_key
+"""
+
+
+def _batches_sql() -> str:
+    from pricewatch.operators.routing import BATCHES_BODY_SQL
+    return BATCHES_BODY_SQL
+
+
+RESUME_PENDING_BATCHES_SQL = f"""
+WITH {_batches_sql()},
+checked AS ({CHECKED_RESPONSES_SQL}),
+state AS ({BATCH_STATE_SQL})
+SELECT b.spider, b.batch_key, b.n_specs, coalesce(s.n_failed, 0) AS n_failed
+FROM batches b LEFT JOIN state s ON b.spider = s.spider AND b.batch_key = s.batch_key
+WHERE NOT coalesce(s.answered, false)
+"""
+
+RETRY_FAILED_BATCHES_SQL = f"""
+WITH checked AS ({CHECKED_RESPONSES_SQL}),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY spider, batch_key ORDER BY requested_at, response_id) AS n
+  FROM checked
+),
+first_ok AS (
+  SELECT spider, batch_key, min(n) FILTER (WHERE accepted) AS n_ok, count(*) AS n_all FROM ordered
+  GROUP BY spider, batch_key
+)
+SELECT f.spider, f.batch_key, coalesce(f.n_ok, f.n_all) AS attempts,
+       (SELECT o.response_id FROM ordered o WHERE o.spider = f.spider AND o.batch_key = f.batch_key AND o.n = f.n_ok)
+         AS response_id,
+       f.n_ok IS NOT NULL AS succeeded
+FROM first_ok f
+"""
+
+ANSWER_COVERAGE_SQL = f"""
+WITH {_batches_sql()},
+{VALIDATE_MODEL_ITEMS_BODY_SQL},
+state AS ({BATCH_STATE_SQL}),
+asked AS (SELECT DISTINCT spider, batch_key, sic FROM work_list WHERE routed AND batch_key IS NOT NULL),
+answered AS (
+  SELECT DISTINCT i.spider, i.batch_key, i.sic FROM items i
+  JOIN state s ON i.response_id = s.current_response_id WHERE i.sic IS NOT NULL
+)
+SELECT b.spider, b.batch_key, s.current_response_id AS response_id,
+       (SELECT count(*) FROM asked a WHERE a.spider = b.spider AND a.batch_key = b.batch_key) AS n_specs,
+       (SELECT count(*) FROM asked a JOIN answered x ON a.spider = x.spider AND a.batch_key = x.batch_key AND a.sic = x.sic
+        WHERE a.spider = b.spider AND a.batch_key = b.batch_key) AS n_answered,
+       (SELECT count(*) FROM answered x WHERE x.spider = b.spider AND x.batch_key = b.batch_key
+          AND NOT EXISTS (SELECT 1 FROM asked a WHERE a.spider = x.spider AND a.batch_key = x.batch_key AND a.sic = x.sic))
+         AS n_unrequested
+FROM batches b LEFT JOIN state s ON b.spider = s.spider AND b.batch_key = s.batch_key
+"""

@@ -235,3 +235,56 @@ def chunk_by_title(elements: DataFrame, max_chars: int = 4000, soft_max: int = 3
     out = packed.select("doc_key", "spider", F.posexplode(pieces).alias("chunk_no", "text"))
     return out.select("doc_key", "spider", F.col("chunk_no").cast("int").alias("chunk_no"), "text",
                       F.length("text").alias("n_chars"))
+
+
+# ---- reference SQL (DuckDB), used by the tests to check the jobs above ------------------
+
+_SEG = "regexp_extract(path, '[^/]*$', 0)"
+_EXT = f"CASE WHEN strpos({_SEG}, '.') > 0 THEN lower(regexp_extract({_SEG}, '[^.]*$', 0)) END"
+_KIND = (f"CASE {_EXT} WHEN 'txt' THEN 'text' WHEN 'csv' THEN 'csv' WHEN 'xlsx' THEN 'workbook' "
+         f"WHEN 'xls' THEN 'workbook' WHEN 'pdf' THEN 'pdf' ELSE 'unsupported' END")
+_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+DISPATCH_DOCUMENTS_SQL = f"""
+SELECT file_id, spider, path, {_EXT} AS ext, {_KIND} AS kind, CAST(octet_length(content) AS BIGINT) AS n_bytes
+FROM downloads
+"""
+
+LATEST_DOWNLOAD_SQL = f"""
+SELECT spider, url, file_id, fetched_at, path, {_KIND} AS kind FROM (
+  SELECT spider, url, arg_max(file_id, (fetched_at, file_id)) AS file_id, max(fetched_at) AS fetched_at,
+         arg_max(path, (fetched_at, file_id)) AS path
+  FROM downloads GROUP BY spider, url
+)
+"""
+
+LOAD_TEXT_DOCUMENTS_SQL = f"""
+SELECT file_id, spider, decode(content) AS content FROM downloads WHERE {_KIND} = 'text'
+"""
+
+NORMALIZE_LINES_BODY_SQL = f"""
+texts AS ({LOAD_TEXT_DOCUMENTS_SQL}),
+normalized AS (
+  SELECT file_id, array_to_string(kept, chr(10)) AS content, CAST(len(kept) AS INTEGER) AS n_lines FROM (
+    SELECT file_id, list_filter(
+             list_transform(regexp_split_to_array(content, '\\r\\n|\\r|\\n'),
+                            lambda x: regexp_replace(x, '^{_WS}+|{_WS}+$', '', 'g')),
+             lambda x: x <> '') AS kept
+    FROM texts
+  )
+)
+"""
+
+NORMALIZE_LINES_SQL = f"""
+WITH {NORMALIZE_LINES_BODY_SQL}
+SELECT * FROM normalized
+"""
+
+HEAD_TAIL_LINES_SQL = f"""
+WITH {NORMALIZE_LINES_BODY_SQL}
+SELECT file_id,
+       CASE WHEN content = '' THEN '' ELSE array_to_string(
+         list_filter(string_split(content, chr(10)), lambda x, i: i <= 2 OR i > len(string_split(content, chr(10))) - 1),
+         chr(10)) END AS content
+FROM normalized
+"""

@@ -148,3 +148,97 @@ def source_coverage(clean: DataFrame, enriched: DataFrame, work_list: DataFrame,
         out = out.join(s, out["spider"].eqNullSafe(s["_s"]), "left").drop("_s")
         names.append(name)
     return out.select("spider", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in names])
+
+
+# ---- reference SQL (DuckDB), used by the tests to check the jobs above ------------------
+
+def _parts():
+    from pricewatch.operators.alerts import CATALOG_FACTS_SQL, CLEAN_ALERTS_SQL
+    from pricewatch.operators.answers import BATCH_STATE_SQL, VALIDATE_MODEL_ITEMS_BODY_SQL
+    return CLEAN_ALERTS_SQL, CATALOG_FACTS_SQL, VALIDATE_MODEL_ITEMS_BODY_SQL, BATCH_STATE_SQL
+
+
+_CLEAN, _FACTS, _ITEMS, _STATE = _parts()
+
+RECONCILE_BODY_SQL = f"""
+clean AS ({_CLEAN}),
+facts AS (SELECT * FROM ({_FACTS}) WHERE sic IN (SELECT sic FROM clean)),
+{_ITEMS},
+state AS ({_STATE}),
+extracted AS (
+  SELECT i.sic, i.response_id, i.item_pos, i.price AS most_recent_price,
+         coalesce(strftime(i.price_date, '%Y-%m-%d'), nullif(i.price_date_raw, '')) AS price_date
+  FROM items i JOIN state s ON i.response_id = s.current_response_id
+),
+joined AS (
+  SELECT coalesce(a.sic, e.sic) AS sic, a.spider, a.end_date, a.end_date_raw, a.price_frequency,
+         e.response_id, e.item_pos, e.most_recent_price, e.price_date
+  FROM clean a FULL OUTER JOIN extracted e ON a.sic = e.sic
+),
+report AS (
+  SELECT j.*, f.last_index_price, f.specification,
+         coalesce(coalesce(strftime(j.end_date, '%Y-%m-%d'), j.end_date_raw) = j.price_date, false) AS same_date,
+         coalesce(j.most_recent_price = f.last_index_price, false) AS same_price
+  FROM joined j LEFT JOIN facts f ON j.sic = f.sic
+),
+statused AS (
+  SELECT *, CASE
+      WHEN coalesce(strpos(specification, 'Bundle') > 0, false) THEN 'Bundle'
+      WHEN coalesce(most_recent_price = 0, false) OR (same_date AND same_price) THEN 'All Good'
+      WHEN response_id IS NULL THEN 'Nothing Extracted'
+      WHEN same_price AND NOT same_date THEN 'Needs Attention: Same Price, Different Dates'
+      WHEN same_date AND NOT same_price THEN 'Needs Attention: Different Price, Same Dates'
+      ELSE 'Needs Attention: Different Price, Different Dates' END AS status
+  FROM report
+),
+reconciled AS (
+  SELECT sic, spider, end_date, last_index_price, price_date, most_recent_price, price_frequency, status,
+         specification,
+         CAST(CASE status WHEN 'Needs Attention: Different Price, Different Dates' THEN 5
+              WHEN 'Needs Attention: Different Price, Same Dates' THEN 4
+              WHEN 'Needs Attention: Same Price, Different Dates' THEN 3
+              WHEN 'Bundle' THEN 2 WHEN 'All Good' THEN 1 WHEN 'Nothing Extracted' THEN 0 ELSE 99 END AS INTEGER)
+           AS priority,
+         response_id, item_pos
+  FROM statused
+)
+"""
+
+RECONCILE_REPORT_SQL = f"""
+WITH {RECONCILE_BODY_SQL}
+SELECT * FROM reconciled
+"""
+
+STATUS_SUMMARY_BY_SOURCE_SQL = f"""
+WITH {RECONCILE_BODY_SQL}
+SELECT spider, status, max(priority) AS priority, count(*) AS n_rows, count(DISTINCT sic) AS n_series
+FROM reconciled GROUP BY spider, status
+"""
+
+
+def _coverage_parts():
+    from pricewatch.operators.alerts import ENRICH_ALERTS_SQL
+    from pricewatch.operators.answers import CHECKED_RESPONSES_SQL
+    from pricewatch.operators.snapshots import PAIR_BATCHES_BODY_SQL
+    return ENRICH_ALERTS_SQL, CHECKED_RESPONSES_SQL, PAIR_BATCHES_BODY_SQL
+
+
+_ENRICH, _CHECKED, _PAIRED = _coverage_parts()
+
+SOURCE_COVERAGE_SQL = f"""
+WITH {_PAIRED},
+clean AS ({_CLEAN}),
+checked AS ({_CHECKED}),
+state AS ({_STATE}),
+srcs AS (SELECT DISTINCT spider FROM clean)
+SELECT s.spider,
+  (SELECT count(*) FROM clean x WHERE x.spider IS NOT DISTINCT FROM s.spider) AS n_alerts,
+  (SELECT count(*) FROM enriched x WHERE x.spider IS NOT DISTINCT FROM s.spider) AS n_enriched,
+  (SELECT count(*) FROM work_list x WHERE x.routed AND x.spider IS NOT DISTINCT FROM s.spider) AS n_routed,
+  (SELECT count(*) FROM batches x WHERE x.spider IS NOT DISTINCT FROM s.spider) AS n_batches,
+  (SELECT count(*) FROM paired x WHERE x.snapshot_id IS NOT NULL AND x.spider IS NOT DISTINCT FROM s.spider)
+    AS n_with_page,
+  (SELECT count(*) FROM batches x JOIN state t ON x.spider = t.spider AND x.batch_key = t.batch_key
+   WHERE t.answered AND x.spider IS NOT DISTINCT FROM s.spider) AS n_answered
+FROM srcs s
+"""

@@ -144,3 +144,86 @@ def label_coverage(work_list: DataFrame, assignments: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_specs"),
         F.count("_has").alias("n_labelled"),
     ).withColumn("n_missing", F.col("n_specs") - F.col("n_labelled"))
+
+
+# ---- reference SQL (DuckDB), used by the tests to check the jobs above ------------------
+
+def _enrich_sql() -> str:
+    from pricewatch.operators.alerts import ENRICH_ALERTS_SQL
+    return ENRICH_ALERTS_SQL
+
+
+LATEST_CATEGORY_SQL = """
+SELECT sic, arg_max(category, (assigned_at, category)) AS category,
+       arg_max(assigned_by, (assigned_at, category)) AS assigned_by
+FROM category_assignments GROUP BY sic
+"""
+
+WORK_LIST_BODY_SQL = f"""
+enriched AS ({_enrich_sql()}),
+specs AS (
+  SELECT DISTINCT sic, spider, scrape_id AS specification, price_update_url,
+         replace(index_provider_code, 'Comcode: ', '') AS index_provider_code
+  FROM enriched WHERE coalesce(strpos(specification, 'Bundle ') = 0, true)
+),
+labels AS ({LATEST_CATEGORY_SQL}),
+routed AS (
+  SELECT s.*, p.spider IS NOT NULL AS routed, p.channel, p.content_mode, p.batch_by, p.url_template,
+         CASE p.batch_by WHEN 'url' THEN s.price_update_url WHEN 'source' THEN s.spider
+              WHEN 'category' THEN l.category WHEN 'provider_code' THEN s.index_provider_code END AS batch_key
+  FROM specs s LEFT JOIN source_profiles p ON s.spider = p.spider LEFT JOIN labels l ON s.sic = l.sic
+),
+work_list AS (
+  SELECT sic, spider, routed, channel, content_mode, specification, price_update_url, index_provider_code,
+         batch_key,
+         CASE WHEN url_template IS NOT NULL AND batch_key IS NOT NULL
+              THEN replace(url_template, '{{key}}', batch_key) ELSE price_update_url END AS document_url,
+         CASE WHEN price_update_url IS NULL THEN NULL
+              WHEN strpos(price_update_url, '.pdf') > 0 OR strpos(price_update_url, '.txt') > 0 THEN 'file'
+              ELSE 'page' END AS url_kind,
+         batch_by
+  FROM routed
+)
+"""
+
+BUILD_WORK_LIST_SQL = f"""
+WITH {WORK_LIST_BODY_SQL}
+SELECT sic, spider, routed, channel, content_mode, specification, price_update_url, index_provider_code,
+       batch_key, document_url, url_kind
+FROM work_list
+"""
+
+BATCHES_BODY_SQL = f"""{WORK_LIST_BODY_SQL},
+batches AS (
+  SELECT spider, batch_key, max(channel) AS channel, max(content_mode) AS content_mode,
+         CAST(count(*) AS INTEGER) AS n_specs,
+         list({{'sic': sic, 'specification': specification}}
+              ORDER BY sic ASC NULLS LAST, specification ASC NULLS LAST) AS specs,
+         CASE WHEN count(document_url) = count(*) AND min(document_url) = max(document_url)
+              THEN min(document_url) END AS document_url
+  FROM work_list WHERE routed AND batch_key IS NOT NULL
+  GROUP BY spider, batch_key
+)
+"""
+
+BATCH_SPECS_SQL = f"""
+WITH {BATCHES_BODY_SQL}
+SELECT * FROM batches
+"""
+
+ATTACH_CATEGORY_LABELS_SQL = f"""
+WITH {WORK_LIST_BODY_SQL}
+SELECT w.sic, w.spider, l.category, l.assigned_by
+FROM work_list w LEFT JOIN labels l ON w.sic = l.sic
+WHERE w.batch_by = 'category'
+"""
+
+LABEL_COVERAGE_SQL = f"""
+WITH {WORK_LIST_BODY_SQL}
+SELECT spider, count(DISTINCT sic) AS n_specs,
+       count(DISTINCT sic) FILTER (WHERE sic IN (SELECT sic FROM category_assignments)) AS n_labelled,
+       count(DISTINCT sic) - count(DISTINCT sic) FILTER (WHERE sic IN (SELECT sic FROM category_assignments))
+         AS n_missing
+FROM work_list WHERE batch_by = 'category'
+GROUP BY spider
+"""

@@ -33,3 +33,34 @@ def pair_batches_with_snapshots(batches: DataFrame, snapshots: DataFrame) -> Dat
     return web.select("spider", "batch_key", "n_specs").join(
         latest_snapshot(snapshots), ["spider", "batch_key"], "left"
     )
+
+
+# ---- reference SQL (DuckDB), used by the tests to check the jobs above ------------------
+
+def _batches_sql() -> str:
+    from pricewatch.operators.routing import BATCHES_BODY_SQL
+    return BATCHES_BODY_SQL
+
+
+LATEST_SNAPSHOT_SQL = """
+SELECT spider, batch_key,
+       arg_max(snapshot_id, (fetched_at, snapshot_id)) AS snapshot_id,
+       arg_max(url, (fetched_at, snapshot_id)) AS url,
+       max(fetched_at) AS fetched_at
+FROM snapshots WHERE status_code = 200
+GROUP BY spider, batch_key
+"""
+
+PAIR_BATCHES_BODY_SQL = f"""{_batches_sql()},
+latest_snapshot AS ({LATEST_SNAPSHOT_SQL}),
+paired AS (
+  SELECT b.spider, b.batch_key, b.n_specs, s.snapshot_id, s.url, s.fetched_at
+  FROM batches b LEFT JOIN latest_snapshot s ON b.spider = s.spider AND b.batch_key = s.batch_key
+  WHERE b.channel = 'web' AND b.content_mode <> 'document'
+)
+"""
+
+PAIR_BATCHES_WITH_SNAPSHOTS_SQL = f"""
+WITH {PAIR_BATCHES_BODY_SQL}
+SELECT * FROM paired
+"""
