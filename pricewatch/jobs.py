@@ -19,6 +19,7 @@ from pricewatch.operators import mail as ml
 from pricewatch.operators import pages as pg
 from pricewatch.operators import snapshots as sn
 from pricewatch.sources.tables import Tables
+from pricewatch.streaming import incremental as st
 
 
 # ---- alerts and enrichment -------------------------------------------------
@@ -318,3 +319,57 @@ def trim_workbook_sheets(spark: SparkSession, root: str) -> DataFrame:
 def load_csv_records(spark: SparkSession, root: str) -> DataFrame:
     """Kept CSV attachments as one labelled text record per data row."""
     return ml.load_csv_records(_exported(spark, root))
+
+
+# ---- streaming ----------------------------------------------------------------
+# Each runs its stream over the table's landing folder until all input
+# present is processed (resuming from its checkpoint), then returns the
+# current result.
+
+def stream_latest_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Latest good page per source batch, kept current as pages stream in."""
+    checkpoint, output = st.locations(spark, "latest_snapshots", root)
+    st.run_to_end(st.latest_snapshots_stream(st.read_stream(spark, root, "snapshots"), checkpoint, output))
+    return st.read_latest(spark, output, st.SNAPSHOT_SCHEMA)
+
+
+def stream_validated_items(spark: SparkSession, root: str) -> DataFrame:
+    """Validated answer items, written as answers stream in (rejects go to
+    quarantine)."""
+    checkpoint, output = st.locations(spark, "validated_items", root)
+    st.run_to_end(st.validated_items_stream(st.read_stream(spark, root, "model_responses"), checkpoint, output))
+    return st.read_all_versions(spark, f"{output}/items", st.ITEM_SCHEMA)
+
+
+def stream_quarantined_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected answers quarantined by the validation stream."""
+    checkpoint, output = st.locations(spark, "validated_items", root)
+    st.run_to_end(st.validated_items_stream(st.read_stream(spark, root, "model_responses"), checkpoint, output))
+    return st.read_all_versions(spark, f"{output}/quarantine", st.REJECT_SCHEMA)
+
+
+def stream_latest_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Current extracted price and date per series as answers stream in."""
+    checkpoint, output = st.locations(spark, "latest_answers", root)
+    st.run_to_end(st.latest_answers_stream(st.read_stream(spark, root, "model_responses"), checkpoint, output))
+    return st.read_latest(spark, output, st.ANSWER_SCHEMA)
+
+
+def stream_source_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Newest matching message per mail source as mail is archived."""
+    checkpoint, output = st.locations(spark, "source_messages", root)
+    profiles = Tables(spark, root).source_profiles
+    st.run_to_end(st.source_messages_stream(st.read_stream(spark, root, "mail_archive"), profiles,
+                                            checkpoint, output))
+    return st.read_latest(spark, output, st.MESSAGE_SCHEMA)
+
+
+def stream_reconcile_report(spark: SparkSession, root: str) -> DataFrame:
+    """The discrepancy report, re-emitted as model answers stream in."""
+    t = Tables(spark, root)
+    clean = al.clean_alerts(t.alerts)
+    enriched = al.enrich_alerts(clean, t.series_catalog, t.scrape_matchings)
+    checkpoint, output = st.locations(spark, "reconcile_report", root)
+    st.run_to_end(st.reconcile_report_stream(st.read_stream(spark, root, "model_responses"), clean, enriched,
+                                             checkpoint, output))
+    return st.read_latest(spark, f"{output}/report", st.REPORT_SCHEMA)
