@@ -1000,3 +1000,51 @@ def flatten_markup(markup: str) -> str:
     stripped; tags stay as text."""
     s = _html.unescape(markup)
     return strip(s.replace("\n", "").replace("\r", "").replace("\t", ""))
+
+
+def own_rows(table: Node):
+    """Rows of ``table`` itself (not of tables nested in it)."""
+    out = []
+    stack = list(reversed(table.children))
+    while stack:
+        n = stack.pop()
+        if n.tag == "tr":
+            out.append(n)
+        if n.tag == "table":
+            continue
+        if n.children:
+            stack.extend(reversed(n.children))
+    return out
+
+
+def data_table_cells(doc: Node):
+    """Cells of every table that has a header row, read generically.
+
+    A table's header row is its first row made only of ``th`` cells (two or
+    more); a single-``th`` row before it names the table.  Later rows with
+    ``td`` cells are data rows.  Yields ``(table_no, table_name, row_no,
+    col_no, header, value)`` with ``table_no`` over all tables in document
+    order and ``row_no`` the row's position in the table.
+    """
+    for table_no, table in enumerate(elements(doc, "table")):
+        rows = own_rows(table)
+        name, headers, start = None, None, None
+        for i, row in enumerate(rows):
+            cells = [c for c in row.children if c.tag in ("th", "td")]
+            if cells and all(c.tag == "th" for c in cells):
+                if len(cells) == 1 and headers is None:
+                    name = cell_text(cells[0])
+                    continue
+                if len(cells) >= 2:
+                    headers = [cell_text(c) for c in cells]
+                    start = i + 1
+                    break
+        if headers is None:
+            continue
+        for row_no in range(start, len(rows)):
+            cells = [c for c in rows[row_no].children if c.tag in ("th", "td")]
+            if not any(c.tag == "td" for c in cells):
+                continue
+            for col_no, header in enumerate(headers):
+                value = cell_text(cells[col_no]) if col_no < len(cells) else None
+                yield table_no, name, row_no, col_no, header, value

@@ -15,9 +15,11 @@ from pricewatch.operators import answers as an
 from pricewatch.operators import reconcile as rc
 from pricewatch.operators import routing as rt
 from pricewatch.operators import downloads as dl
+from pricewatch.operators import extract as ex
 from pricewatch.operators import mail as ml
 from pricewatch.operators import pages as pg
 from pricewatch.operators import snapshots as sn
+from pricewatch.plans import audit
 from pricewatch.sources.tables import Tables
 from pricewatch.streaming import incremental as st
 
@@ -373,3 +375,60 @@ def stream_reconcile_report(spark: SparkSession, root: str) -> DataFrame:
     st.run_to_end(st.reconcile_report_stream(st.read_stream(spark, root, "model_responses"), clean, enriched,
                                              checkpoint, output))
     return st.read_latest(spark, f"{output}/report", st.REPORT_SCHEMA)
+
+
+# ---- extraction and the whole run ---------------------------------------------------
+
+def table_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Item, date and price fields of every tabulated document: good pages
+    of web sources, text and PDF downloads, and kept mail attachments."""
+    t = Tables(spark, root)
+    web = t.source_profiles.where(pg.web_modes(t.source_profiles)).select("spider")
+    pages = t.snapshots.where(F.col("status_code") == 200).join(F.broadcast(web), "spider", "left_semi") \
+        .dropDuplicates(["snapshot_id"])
+    page_q = ex.table_quotes(ex.page_cells(pages))
+    all_files = t.downloads.select(F.concat(F.lit("file:"), F.col("file_id").cast("string")).alias("doc_key"))
+    file_q = audit.web_quotes(all_files, t.snapshots.limit(0), t.downloads)
+    latest = ml.latest_source_message(ml.filter_messages(t.mail_archive, t.source_profiles))
+    mail_q = audit.mail_quotes(ml.export_attachments(t.mail_archive, latest), t.source_profiles)
+    return page_q.unionByName(file_q).unionByName(mail_q)
+
+
+def web_source_extraction(spark: SparkSession, root: str) -> DataFrame:
+    """Latest published price and date of every web series, read from its
+    batch's saved page or downloaded report."""
+    return audit.web_source_extraction(Tables(spark, root))
+
+
+def mail_source_extraction(spark: SparkSession, root: str) -> DataFrame:
+    """Latest published price and date of every mail series, read from its
+    source's latest report e-mail."""
+    return audit.mail_source_extraction(Tables(spark, root))
+
+
+def match_specifications(spark: SparkSession, root: str) -> DataFrame:
+    """The closest published item of every series in its batch's document."""
+    return audit.web_source_extraction(Tables(spark, root)).unionByName(
+        audit.mail_source_extraction(Tables(spark, root))).select(
+        "spider", "batch_key", "sic", "specification", "doc_key", "item", "table_name", "score")
+
+
+def latest_quote(spark: SparkSession, root: str) -> DataFrame:
+    """Most recent quote date and price of every matched series."""
+    t = Tables(spark, root)
+    return audit.web_source_extraction(t).unionByName(audit.mail_source_extraction(t)).where(
+        F.col("item").isNotNull()).select("spider", "batch_key", "sic", "item", "quote_date", "prices", "price")
+
+
+def match_filenames(spark: SparkSession, root: str) -> DataFrame:
+    """The attachment file holding each series of file-batched mail sources."""
+    t = Tables(spark, root)
+    return audit.mail_source_extraction(t).join(
+        F.broadcast(t.source_profiles.where(F.col("batch_by") == "file_name").select("spider")), "spider",
+        "left_semi").select("sic", "spider", F.col("batch_key").alias("file_stem"), "doc_key", "item", "score")
+
+
+def commodity_price_audit(spark: SparkSession, root: str) -> DataFrame:
+    """The whole run: the ranked discrepancy report of stored versus latest
+    published prices, from the alert list and the collected documents."""
+    return audit.commodity_price_audit(Tables(spark, root))

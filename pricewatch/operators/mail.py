@@ -258,3 +258,22 @@ def write_attachments(exported: DataFrame, trimmed_cells: DataFrame, path: str,
     files = exported.where(F.col("content_type") != WORKBOOK_TYPE)
     files.write.mode(mode).partitionBy("spider").parquet(f"{path}/files")
     trimmed_cells.write.mode(mode).partitionBy("spider").parquet(f"{path}/sheet_cells")
+
+
+def _csv_cells(rec):
+    text = bytes(rec["content"]).decode("utf-8", errors="replace")
+    key = f"mail:{rec['message_id']}:{rec['att_pos']}"
+    out = []
+    for r, row in enumerate(csv.reader(io.StringIO(text, newline="")), start=1):
+        for c, value in enumerate(row, start=1):
+            if value.strip() != "":
+                out.append((key, rec["spider"], rec["filename"], r, c, value))
+    return out
+
+
+def csv_cells(exported: DataFrame) -> DataFrame:
+    """Kept CSV attachments as long cells (1-based row and column), so they
+    are read like workbook sheets."""
+    c = exported.where(F.col("content_type") == "text/csv")
+    return _map(c, _csv_cells, "doc_key string, spider string, sheet string, row_no int, col_no int, value string",
+                ["spider", "message_id", "att_pos", "filename", "content"])

@@ -66,17 +66,19 @@ def answer_date_text(price_date, price_date_raw) -> F.Column:
     return F.coalesce(F.date_format(price_date, "yyyy-MM-dd"), blank_to_null(price_date_raw))
 
 
-def reconcile(clean_alerts: DataFrame, extracted: DataFrame, enriched: DataFrame) -> DataFrame:
-    """The discrepancy report with ``priority``, ``response_id`` and
-    ``item_pos`` (which answer item a row came from).
-
-    ``extracted`` holds validated answer items (``sic, price, price_date,
-    price_date_raw, response_id, item_pos``); ``enriched`` supplies the
-    stored price and catalog specification of alerted series.
+def reconcile(clean_alerts: DataFrame, extracted: DataFrame, enriched: DataFrame,
+              ids: tuple = ("response_id", "item_pos")) -> DataFrame:
+    """The discrepancy report with ``priority`` and the ``ids`` columns that
+    say which extracted row a report row came from.
+
+    ``extracted`` holds extracted items (``sic, price, price_date,
+    price_date_raw`` and the ``ids``); a report row counts as extracted when
+    its first id is present.  ``enriched`` supplies the stored price and
+    catalog specification of alerted series.
     """
     a = clean_alerts.select("sic", "spider", "end_date", "end_date_raw", "price_frequency").alias("a")
     e = extracted.select(
-        "sic", "response_id", "item_pos",
+        "sic", *ids,
         F.col("price").alias("most_recent_price"),
         answer_date_text(F.col("price_date"), F.col("price_date_raw")).alias("price_date"),
     ).alias("e")
@@ -84,17 +86,17 @@ def reconcile(clean_alerts: DataFrame, extracted: DataFrame, enriched: DataFrame
     j = a.join(e, F.col("a.sic") == F.col("e.sic"), "full").select(
         F.coalesce(F.col("a.sic"), F.col("e.sic")).alias("sic"),
         "a.spider", "a.end_date", "a.end_date_raw", "a.price_frequency",
-        "e.response_id", "e.item_pos", "e.most_recent_price", "e.price_date",
+        *[f"e.{c}" for c in ids], "e.most_recent_price", "e.price_date",
     )
     j = j.join(facts, "sic", "left")
     end_text = F.coalesce(F.date_format("end_date", "yyyy-MM-dd"), F.col("end_date_raw"))
     same_date = F.coalesce(end_text == F.col("price_date"), F.lit(False))
     status = status_column(
         F.col("specification"), F.col("most_recent_price"), F.col("last_index_price"),
-        same_date, F.col("response_id").isNotNull(),
+        same_date, F.col(ids[0]).isNotNull(),
     )
     return j.withColumn("status", status).withColumn("priority", priority_column(F.col("status"))).select(
-        *REPORT_COLUMNS, F.col("priority").cast("int").alias("priority"), "response_id", "item_pos"
+        *REPORT_COLUMNS, F.col("priority").cast("int").alias("priority"), *ids
     )
 
 

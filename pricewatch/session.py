@@ -45,11 +45,26 @@ def prepare_python(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Streaming state and lineage cuts go under it.  The setting must name a
-    shared file system on a cluster; it is read from the session and never
-    invented here.
+    Streaming state and lineage cuts go under it.  On a cluster the setting
+    must name a shared file system and is never invented here.  A local
+    session without the setting (one machine, nothing to share) gets a fresh
+    temporary folder, recorded in the session so later calls reuse it.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
+    if d:
+        return d
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+    d = tempfile.mkdtemp(prefix="pricewatch-checkpoints-")
+    spark.conf.set("spark.checkpoint.dir", d)
+    spark.sparkContext.setCheckpointDir(d)
     return d
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the shared checkpoint folder.  Used at stage boundaries of long plans
+    whose results several later steps reuse, so neither the plan nor a
+    recomputation after a lost executor grows with every reuse."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
