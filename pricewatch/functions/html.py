@@ -31,7 +31,7 @@ CLOSES_P = frozenset(
     """address article aside blockquote center details dialog dir div dl fieldset figcaption
     figure footer header hgroup main menu nav ol p search section summary ul""".split()
 )
-BLOCK_END = CLOSES_P | frozenset("button listing pre".split())
+BLOCK_END = (CLOSES_P - {"p"}) | frozenset("button listing pre".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 IMPLIED_END = frozenset("dd dt li optgroup option p rb rp rt rtc".split())
 SCOPE = frozenset("applet caption html table td th marquee object template".split())
@@ -1048,3 +1048,33 @@ def data_table_cells(doc: Node):
             for col_no, header in enumerate(headers):
                 value = cell_text(cells[col_no]) if col_no < len(cells) else None
                 yield table_no, name, row_no, col_no, header, value
+
+
+def element_paths(doc: Node, tags=("a", "input", "button", "select", "textarea", "form")):
+    """(tag, path, text, attributes) of every element with one of ``tags``.
+
+    ``path`` is an absolute element path with 1-based positions among
+    same-named siblings (``/html/body/table[4]/tbody/tr/td/a``); text is
+    the element's text nodes joined and stripped; attributes are the
+    element's own as a dict.
+    """
+    out = []
+    wanted = set(tags)
+
+    def walk(node, path):
+        counts, seen = {}, {}
+        for c in node.children:
+            if c.tag is not None:
+                counts[c.tag] = counts.get(c.tag, 0) + 1
+        for c in node.children:
+            if c.tag is None:
+                continue
+            seen[c.tag] = seen.get(c.tag, 0) + 1
+            step = c.tag if counts[c.tag] == 1 else f"{c.tag}[{seen[c.tag]}]"
+            p = f"{path}/{step}"
+            if c.tag in wanted:
+                out.append((c.tag, p, strip(" ".join(strip(t) for t in texts(c) if strip(t))), dict(c.attrs)))
+            walk(c, p)
+
+    walk(doc, "")
+    return out

@@ -14,12 +14,16 @@ from pricewatch.operators import alerts as al
 from pricewatch.operators import answers as an
 from pricewatch.operators import reconcile as rc
 from pricewatch.operators import routing as rt
+from pricewatch.operators import categorize as cz
 from pricewatch.operators import downloads as dl
+from pricewatch.operators import elements as el
 from pricewatch.operators import extract as ex
 from pricewatch.operators import mail as ml
 from pricewatch.operators import pages as pg
 from pricewatch.operators import snapshots as sn
+from pricewatch.operators import tokens as tk
 from pricewatch.plans import audit
+from pricewatch.session import materialize
 from pricewatch.sources.tables import Tables
 from pricewatch.streaming import incremental as st
 
@@ -432,3 +436,57 @@ def commodity_price_audit(spark: SparkSession, root: str) -> DataFrame:
     """The whole run: the ranked discrepancy report of stored versus latest
     published prices, from the alert list and the collected documents."""
     return audit.commodity_price_audit(Tables(spark, root))
+
+
+def categorize_specs(spark: SparkSession, root: str) -> DataFrame:
+    """A guide category for every series of category-batched sources,
+    learned from past labels under the guide's rules."""
+    t = Tables(spark, root)
+    clean = al.clean_alerts(t.alerts)
+    enriched = al.enrich_alerts(clean, t.series_catalog, t.scrape_matchings)
+    wl = rt.build_work_list(enriched, t.source_profiles, t.category_assignments, keep_batch_by=True)
+    return cz.categorize(cz.category_series(wl, enriched), t.category_assignments, t.guide_categories)
+
+
+# ---- element search and token budgets ---------------------------------------------------
+
+def _good_pages(t: Tables) -> DataFrame:
+    web = t.source_profiles.where(pg.web_modes(t.source_profiles)).select("spider")
+    return t.snapshots.where(F.col("status_code") == 200).join(F.broadcast(web), "spider", "left_semi") \
+        .dropDuplicates(["snapshot_id"])
+
+
+def locate_elements(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate paths of described elements (sign-in fields, buttons, the
+    report-date link) on every good saved page."""
+    t = Tables(spark, root)
+    pages = _good_pages(t)
+    return el.locate_elements(el.page_elements(pages), pages, el.targets(spark))
+
+
+def fuzzy_best_match(spark: SparkSession, root: str) -> DataFrame:
+    """Best element per page and target, with ordered fallbacks."""
+    return el.fuzzy_best_match(locate_elements(spark, root))
+
+
+def _token_docs(t: Tables) -> DataFrame:
+    """Documents sent to a model: page markup of good pages and text reports."""
+    pages = _good_pages(t).select(
+        F.concat(F.lit("page:"), F.col("snapshot_id").cast("string")).alias("doc_key"), "spider",
+        F.regexp_replace("html", r"\r\n?", "\n").alias("content"))
+    files = dl.load_text_documents(t.downloads).select(
+        F.concat(F.lit("file:"), F.col("file_id").cast("string")).alias("doc_key"), "spider", "content")
+    return pages.unionByName(files)
+
+
+def count_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Model tokens per document and per line of saved pages and text
+    reports."""
+    return tk.count_tokens(_token_docs(Tables(spark, root)))
+
+
+def chunk_by_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Saved pages' markup packed into chunks of at most 5,800 tokens."""
+    t = Tables(spark, root)
+    docs = materialize(_token_docs(t).where(F.col("doc_key").startswith("page:")))
+    return tk.chunk_by_tokens(tk.count_tokens(docs), docs)
