@@ -17,13 +17,14 @@ from pricewatch.operators import routing as rt
 from pricewatch.operators import categorize as cz
 from pricewatch.operators import downloads as dl
 from pricewatch.operators import elements as el
+from pricewatch.operators import model as md
 from pricewatch.operators import extract as ex
 from pricewatch.operators import mail as ml
 from pricewatch.operators import pages as pg
 from pricewatch.operators import snapshots as sn
 from pricewatch.operators import tokens as tk
 from pricewatch.plans import audit
-from pricewatch.session import materialize
+from pricewatch.session import checkpoint_dir, materialize
 from pricewatch.sources.tables import Tables
 from pricewatch.streaming import incremental as st
 
@@ -490,3 +491,28 @@ def chunk_by_tokens(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     docs = materialize(_token_docs(t).where(F.col("doc_key").startswith("page:")))
     return tk.chunk_by_tokens(tk.count_tokens(docs), docs)
+
+
+def model_extract(spark: SparkSession, root: str, model=None, store: str | None = None) -> DataFrame:
+    """Answers of an extraction model for every document batch, stored one
+    per batch.  Batches already answered in the store are not requested
+    again.  Without a ``model`` the built-in line reader answers; without a
+    ``store`` answers go under the session's checkpoint folder."""
+    import hashlib
+    import os
+    t = Tables(spark, root)
+    if store is None:
+        key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+        store = f"{checkpoint_dir(spark).rstrip('/')}/pricewatch-model/{key}/responses"
+    stored = _read_store(spark, store)
+    requests = md.pending_requests(audit.model_requests(t), stored)
+    answers = md.model_extract(requests, model or md.line_reader_model)
+    md.store_responses(answers, store)
+    return spark.read.schema(md.RESPONSE_SCHEMA).parquet(store)
+
+
+def _read_store(spark: SparkSession, path: str):
+    try:
+        return spark.read.schema(md.RESPONSE_SCHEMA).parquet(path)
+    except Exception:
+        return None

@@ -255,3 +255,19 @@ def select_prices(cells: DataFrame) -> DataFrame:
         one("wtd_avg"), one("price"), F.array(F.lit(0).cast("decimal(18,6)")),
     )
     return g.select("snapshot_id", "table_no", "row_no", "item", prices.alias("prices"))
+
+
+def _request_text(rec):
+    content = clean_content(rec)[0][3]
+    if not content:
+        content = H.all_tables_text(H.parse(rec["html"]))
+    return [(rec["snapshot_id"], rec["spider"], content)]
+
+
+def request_texts(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Text a model request carries for each good page: the source recipe's
+    content, or the unpruned tables' text when the recipe leaves nothing
+    (pruning formatting can remove a whole page)."""
+    rows = page_rows(snapshots, profiles, web_modes(profiles))
+    return _map_pages(rows, _request_text, "snapshot_id bigint, spider string, content string") \
+        .dropDuplicates(["snapshot_id"])

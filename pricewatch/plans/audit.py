@@ -20,6 +20,8 @@ from pricewatch.operators import alerts as al
 from pricewatch.operators import downloads as dl
 from pricewatch.operators import extract as ex
 from pricewatch.operators import mail as ml
+from pricewatch.operators import model as md
+from pricewatch.operators import pages as pg
 from pricewatch.operators import reconcile as rc
 from pricewatch.operators import routing as rt
 from pricewatch.operators.snapshots import latest_snapshot
@@ -182,3 +184,75 @@ def commodity_price_audit(t: Tables) -> DataFrame:
     )
     report = rc.reconcile(clean, extracted, enriched, ids=("doc_key", "item"))
     return rc.rank_by_severity(report)
+
+
+# ---- model requests ----------------------------------------------------------------------------------
+
+def _text_of_elements(elements: DataFrame) -> DataFrame:
+    return elements.where(F.col("error").isNull()).groupBy("doc_key", "spider").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("pos", "text"))), lambda e: e["text"]),
+                     "\n").alias("content"))
+
+
+def mail_document_texts(exported: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Text of each kept attachment: trimmed sheet rows as ``a | b | c``
+    lines, CSV and text files as decoded, PDFs as their element lines."""
+    trimmed = ml.trim_workbook_sheets(ml.load_workbook_cells(exported), profiles).select(
+        _att_key().alias("doc_key"), "spider", "sheet", "row_no", "col_no", "value")
+    rows = trimmed.groupBy("doc_key", "spider", "sheet", "row_no").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("col_no", "value"))), lambda c: c["value"]),
+                     " | ").alias("line"))
+    sheets = rows.groupBy("doc_key", "spider").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("sheet", "row_no", "line"))),
+                                 lambda r: r["line"]), "\n").alias("content"))
+    plain = exported.where(F.col("content_type").isin("text/csv", "text/plain")).select(
+        _att_key().alias("doc_key"), "spider", F.col("content").cast("string").alias("content"))
+    pdfs = _text_of_elements(dl.load_pdf_elements(exported.where(F.col("content_type") == "application/pdf").select(
+        _att_key().alias("doc_key"), "spider", "content")))
+    return sheets.unionByName(plain).unionByName(pdfs)
+
+
+def model_requests(t: Tables) -> DataFrame:
+    """One request per document batch: its sorted series and its document's
+    text (web pages, downloaded reports and mail attachments)."""
+    clean = al.clean_alerts(t.alerts)
+    enriched = al.enrich_alerts(clean, t.series_catalog, t.scrape_matchings)
+    wl = materialize(rt.build_work_list(enriched, t.source_profiles, t.category_assignments))
+    members = rt.batch_members(wl)
+
+    web_docs = web_batch_documents(members.where(F.col("channel") == "web"), t.snapshots, t.downloads)
+    page_text = pg.request_texts(t.snapshots, t.source_profiles).select(
+        F.concat(F.lit("page:"), F.col("snapshot_id").cast("string")).alias("doc_key"), "content")
+    files = t.downloads.join(web_docs.where(F.col("doc_key").startswith("file:")).select(
+        F.substring_index("doc_key", ":", -1).cast("bigint").alias("file_id")), "file_id", "left_semi")
+    kind = dl.kind_of(dl.extension("path"))
+    file_text = files.where(kind == "text").select(
+        F.concat(F.lit("file:"), F.col("file_id").cast("string")).alias("doc_key"),
+        F.col("content").cast("string").alias("content")).unionByName(
+        _text_of_elements(dl.load_pdf_elements(dl.pdf_files(files))).select("doc_key", "content"))
+    web_texts = web_docs.join(page_text.unionByName(file_text), "doc_key").select("spider", "batch_key", "content")
+
+    latest = ml.latest_source_message(ml.filter_messages(t.mail_archive, t.source_profiles))
+    exported = materialize(ml.export_attachments(t.mail_archive, latest))
+    texts = mail_document_texts(exported, t.source_profiles)
+    first = ml.first_attachment(exported, t.source_profiles).select("spider", _att_key().alias("doc_key"))
+    source_texts = first.join(texts.select("doc_key", "content"), "doc_key").select(
+        "spider", F.col("spider").alias("batch_key"), "content")
+    file_texts = exported.select("spider", _att_key().alias("doc_key"), file_stem("filename").alias("batch_key")) \
+        .join(texts.select("doc_key", "content"), "doc_key").select("spider", "batch_key", "content")
+
+    mail_members = wl.where(F.col("routed") & (F.col("channel") == "mail"))
+    quotes = materialize(mail_quotes(exported, t.source_profiles))
+    by_file = mail_batch_documents(mail_members.where(F.col("batch_key").isNull()), exported, t.source_profiles) \
+        .join(mail_members.select("sic", "spider", "specification"), ["sic", "spider"]) \
+        .withColumn("frequency", F.lit(None).cast("string"))
+    assigned = match_filenames(by_file, quotes).join(
+        mail_members.select("sic", "spider", "specification"), ["sic", "spider"]) \
+        .select("sic", "spider", "batch_key", "specification", F.lit(True).alias("routed"))
+    batch_rows = members.select("sic", "spider", "batch_key", "specification", "routed").unionByName(assigned)
+    pair = F.struct("sic", F.col("specification").isNull().alias("_nulls_last"), "specification")
+    batches = batch_rows.groupBy("spider", "batch_key").agg(F.sort_array(F.collect_list(pair)).alias("_p")).select(
+        "spider", "batch_key",
+        F.transform("_p", lambda p: F.struct(p["sic"].alias("sic"), p["specification"].alias("specification"))).alias("specs"))
+    documents = web_texts.unionByName(source_texts).unionByName(file_texts)
+    return md.model_requests(batches, documents)
