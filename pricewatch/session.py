@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import SparkSession
@@ -62,9 +63,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
-    the shared checkpoint folder.  Used at stage boundaries of long plans
-    whose results several later steps reuse, so neither the plan nor a
-    recomputation after a lost executor grows with every reuse."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once, write it as a Parquet table under the shared
+    checkpoint folder and continue from that table.
+
+    Used at stage boundaries of long plans whose results several later steps
+    reuse: the plan no longer grows with every reuse, the stage is computed
+    once (a reliable RDD checkpoint would compute it twice), a lost executor
+    never recomputes it, and later joins plan on the table's real size.
+    Stage tables go to ``<checkpoint dir>/pricewatch-stages/<id>``; they are
+    not removed, since the returned DataFrame reads them lazily.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/pricewatch-stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
