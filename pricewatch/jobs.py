@@ -389,8 +389,7 @@ def table_quotes(spark: SparkSession, root: str) -> DataFrame:
     of web sources, text and PDF downloads, and kept mail attachments."""
     t = Tables(spark, root)
     web = t.source_profiles.where(pg.web_modes(t.source_profiles)).select("spider")
-    pages = t.snapshots.where(F.col("status_code") == 200).join(F.broadcast(web), "spider", "left_semi") \
-        .dropDuplicates(["snapshot_id"])
+    pages = t.snapshots.where(F.col("status_code") == 200).join(F.broadcast(web), "spider", "left_semi")
     page_q = ex.table_quotes(ex.page_cells(pages))
     all_files = t.downloads.select(F.concat(F.lit("file:"), F.col("file_id").cast("string")).alias("doc_key"))
     file_q = audit.web_quotes(all_files, t.snapshots.limit(0), t.downloads)
@@ -453,8 +452,7 @@ def categorize_specs(spark: SparkSession, root: str) -> DataFrame:
 
 def _good_pages(t: Tables) -> DataFrame:
     web = t.source_profiles.where(pg.web_modes(t.source_profiles)).select("spider")
-    return t.snapshots.where(F.col("status_code") == 200).join(F.broadcast(web), "spider", "left_semi") \
-        .dropDuplicates(["snapshot_id"])
+    return t.snapshots.where(F.col("status_code") == 200).join(F.broadcast(web), "spider", "left_semi")
 
 
 def locate_elements(spark: SparkSession, root: str) -> DataFrame:
@@ -477,7 +475,7 @@ def _token_docs(t: Tables) -> DataFrame:
         F.regexp_replace("html", r"\r\n?", "\n").alias("content"))
     files = dl.load_text_documents(t.downloads).select(
         F.concat(F.lit("file:"), F.col("file_id").cast("string")).alias("doc_key"), "spider", "content")
-    return pages.unionByName(files)
+    return pages.unionByName(files).dropDuplicates(["doc_key"])
 
 
 def count_tokens(spark: SparkSession, root: str) -> DataFrame:

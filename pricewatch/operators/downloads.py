@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.functions.text import head_tail_lines as head_tail_expr
 from pricewatch.functions.text import normalize_lines as normalize_expr
-from pricewatch.session import prepare_python
+from pricewatch.session import prepare_python, spread
 
 # Reader kind per lower-cased file extension; anything else is unsupported.
 KIND_BY_EXTENSION = {"txt": "text", "csv": "csv", "xlsx": "workbook", "xls": "workbook", "pdf": "pdf"}
@@ -185,7 +185,7 @@ def load_pdf_elements(files: DataFrame, decoder: Decoder = simple_pdf_decoder) -
                 out.extend(found)
             yield pd.DataFrame.from_records(out, columns=["doc_key", "spider", "pos", "kind", "text", "error"])
 
-    return files.select("doc_key", "spider", "content").mapInPandas(run, ELEMENT_SCHEMA)
+    return spread(files.select("doc_key", "spider", "content"), "doc_key").mapInPandas(run, ELEMENT_SCHEMA)
 
 
 def concat_elements(elements: DataFrame) -> DataFrame:

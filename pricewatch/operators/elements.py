@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewatch.functions import html as H
-from pricewatch.session import prepare_python
+from pricewatch.session import prepare_python, spread
 
 NOT_FOUND = "Element not found"
 
@@ -48,13 +48,17 @@ def page_elements(pages: DataFrame) -> DataFrame:
     cols = [f.split(" ")[0] for f in ELEMENT_SCHEMA.split(", ")]
 
     def run(batches):
+        seen = set()
         for b in batches:
             out = []
             for rec in b.to_dict("records"):
+                if rec["snapshot_id"] in seen:
+                    continue
+                seen.add(rec["snapshot_id"])
                 out.extend(_elements(rec))
             yield pd.DataFrame.from_records(out, columns=cols)
 
-    return pages.select("snapshot_id", "spider", "html").mapInPandas(run, ELEMENT_SCHEMA)
+    return spread(pages.select("snapshot_id", "spider", "html"), "snapshot_id").mapInPandas(run, ELEMENT_SCHEMA)
 
 
 def targets(spark: SparkSession) -> DataFrame:
@@ -85,7 +89,8 @@ def locate_elements(elements: DataFrame, pages: DataFrame, wanted: DataFrame) ->
         "e.snapshot_id", "e.spider", "t.target", "e.path", "e.text",
         _similarity(F.col("e.text"), F.col("t.expected")).alias("score"))
     names = F.array(*[F.lit(x[0]) for x in TARGETS])
-    every = pages.select("snapshot_id", "spider", F.explode(names).alias("target"))
+    every = pages.select("snapshot_id", "spider").distinct().select(
+        "snapshot_id", "spider", F.explode(names).alias("target"))
     missing = every.join(cand.select("snapshot_id", "target").distinct(), ["snapshot_id", "target"], "left_anti")
     not_found = missing.select("snapshot_id", "spider", "target", F.lit(NOT_FOUND).alias("path"),
                                F.lit(None).cast("string").alias("text"), F.lit(0.0).alias("score"))

@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 from pricewatch.functions import mail as M
 from pricewatch.functions.workbook import read_cells
-from pricewatch.session import prepare_python
+from pricewatch.session import prepare_python, spread
 
 # Media types of attachments worth reading.
 KEPT_TYPES = (
@@ -31,7 +31,8 @@ KEPT_TYPES = (
 WORKBOOK_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.sheet"
 
 
-def _map(df: DataFrame, per_row, schema: str, inputs) -> DataFrame:
+def _map(df: DataFrame, per_row, schema: str, inputs, key: str = "message_id") -> DataFrame:
+    """Run ``per_row`` over every row, spread by ``key`` over enough tasks."""
     prepare_python(df.sparkSession)
     columns = [f.split(" ")[0] for f in schema.split(", ")]
 
@@ -42,7 +43,7 @@ def _map(df: DataFrame, per_row, schema: str, inputs) -> DataFrame:
                 out.extend(per_row(rec))
             yield pd.DataFrame.from_records(out, columns=columns)
 
-    return df.select(*inputs).mapInPandas(run, schema)
+    return spread(df.select(*inputs), key).mapInPandas(run, schema)
 
 
 # ---- per-message functions (run on executors) ----------------------------------------------

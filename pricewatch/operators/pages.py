@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.functions import html as H
 from pricewatch.functions.text import price_text_to_decimal, strip_ws
-from pricewatch.session import prepare_python
+from pricewatch.session import prepare_python, spread
 
 PAGE_INPUT = ("snapshot_id", "spider", "html", "extra_drop_tags", "cap_rows", "content_mode")
 
@@ -34,18 +34,25 @@ def page_rows(snapshots: DataFrame, profiles: DataFrame, where=None) -> DataFram
 
 
 def _map_pages(rows: DataFrame, per_page: Callable, schema: str) -> DataFrame:
-    """Run ``per_page(record) -> list of tuples`` over every page row."""
+    """Run ``per_page(record) -> list of tuples`` once per distinct page.
+
+    Rows are spread by ``snapshot_id`` first, so every copy of a page lands
+    in one task and only the first copy is parsed."""
     prepare_python(rows.sparkSession)
     columns = [f.split(" ")[0] for f in schema.split(", ")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = set()
         for batch in batches:
             out = []
             for rec in batch.to_dict("records"):
+                if rec["snapshot_id"] in seen:
+                    continue
+                seen.add(rec["snapshot_id"])
                 out.extend(per_page(rec))
             yield pd.DataFrame.from_records(out, columns=columns)
 
-    return rows.mapInPandas(run, schema)
+    return spread(rows, "snapshot_id").mapInPandas(run, schema)
 
 
 def _drop_list(rec) -> list:
@@ -135,28 +142,28 @@ def page_text(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
     """Visible text lines of pruned pages of ``page_text`` sources."""
     rows = page_rows(snapshots, profiles, F.col("content_mode") == "page_text")
     out = _map_pages(rows, _page_text, "snapshot_id bigint, spider string, content string")
-    return out.dropDuplicates(["snapshot_id"])
+    return out
 
 
 def first_table_text(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
     """Text of the first remaining table of pruned pages (null without one)."""
     rows = page_rows(snapshots, profiles, F.col("content_mode") == "first_table")
     out = _map_pages(rows, _first_table, "snapshot_id bigint, spider string, content string")
-    return out.dropDuplicates(["snapshot_id"])
+    return out
 
 
 def all_tables_text(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
     """Text of every remaining table of pruned pages, joined by a space."""
     rows = page_rows(snapshots, profiles, F.col("content_mode") == "all_tables")
     out = _map_pages(rows, _all_tables, "snapshot_id bigint, spider string, content string")
-    return out.dropDuplicates(["snapshot_id"])
+    return out
 
 
 def report_date(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
     """Publication date text of report pages: the first link inside a table."""
     rows = page_rows(snapshots, profiles, F.col("content_mode") == "named_tables")
     out = _map_pages(rows, _report_date, "snapshot_id bigint, date_text string")
-    return out.dropDuplicates(["snapshot_id"])
+    return out
 
 
 NAMED_CELLS_SCHEMA = (
@@ -169,7 +176,7 @@ def named_table_records(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
     """Long cell table of report pages' named tables (first three skipped)."""
     rows = page_rows(snapshots, profiles, F.col("content_mode") == "named_tables")
     out = _map_pages(rows, _named_cells, NAMED_CELLS_SCHEMA)
-    return out.dropDuplicates(["snapshot_id", "table_no", "row_no", "col_no"])
+    return out
 
 
 def cap_table_rows(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -177,7 +184,7 @@ def cap_table_rows(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
     first 25 and last 5 rows."""
     rows = page_rows(snapshots, profiles, F.col("cap_rows"))
     out = _map_pages(rows, _capped, "snapshot_id bigint, table_no int, row_no int, n_rows int")
-    return out.dropDuplicates(["snapshot_id", "table_no", "row_no"])
+    return out
 
 
 def web_modes(profiles: DataFrame) -> F.Column:
@@ -189,7 +196,7 @@ def prune_html(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
     source's extra tags removed (with their text), re-serialised."""
     rows = page_rows(snapshots, profiles, web_modes(profiles))
     out = _map_pages(rows, _pruned, "snapshot_id bigint, spider string, html string")
-    return out.dropDuplicates(["snapshot_id"])
+    return out
 
 
 def page_skeleton(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -197,7 +204,7 @@ def page_skeleton(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
     ``strong``), tables cut to 5 + 5 rows, entities decoded, one line."""
     rows = page_rows(snapshots, profiles, web_modes(profiles))
     out = _map_pages(rows, _skeleton, "snapshot_id bigint, spider string, skeleton string")
-    return out.withColumn("n_chars", F.length("skeleton")).dropDuplicates(["snapshot_id"])
+    return out.withColumn("n_chars", F.length("skeleton"))
 
 
 def clean_page_content(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -205,7 +212,7 @@ def clean_page_content(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
     rows = page_rows(snapshots, profiles, web_modes(profiles))
     out = _map_pages(rows, clean_content,
                      "snapshot_id bigint, spider string, content_mode string, content string")
-    return out.dropDuplicates(["snapshot_id"])
+    return out
 
 
 def flatten_markup(snapshots: DataFrame) -> DataFrame:
@@ -214,11 +221,14 @@ def flatten_markup(snapshots: DataFrame) -> DataFrame:
     prepare_python(rows.sparkSession)
 
     def run(batches):
+        seen = set()
         for b in batches:
+            keep = [i for i, sid in enumerate(b["snapshot_id"]) if not (sid in seen or seen.add(sid))]
+            b = b.iloc[keep]
             yield pd.DataFrame({"snapshot_id": b["snapshot_id"],
                                 "text": [H.flatten_markup(h) for h in b["html"]]})
 
-    return rows.mapInPandas(run, "snapshot_id bigint, text string").dropDuplicates(["snapshot_id"])
+    return spread(rows, "snapshot_id").mapInPandas(run, "snapshot_id bigint, text string")
 
 
 # ---- prices out of named tables ----------------------------------------------------------
@@ -269,5 +279,4 @@ def request_texts(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
     content, or the unpruned tables' text when the recipe leaves nothing
     (pruning formatting can remove a whole page)."""
     rows = page_rows(snapshots, profiles, web_modes(profiles))
-    return _map_pages(rows, _request_text, "snapshot_id bigint, spider string, content string") \
-        .dropDuplicates(["snapshot_id"])
+    return _map_pages(rows, _request_text, "snapshot_id bigint, spider string, content string")

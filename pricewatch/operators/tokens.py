@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from pricewatch.session import prepare_python
+from pricewatch.session import prepare_python, spread
 
 BUDGET = 5800
 
@@ -88,7 +88,7 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Per document (``doc_key, spider, content``): total tokens, line count
     and tokens per line."""
     prepare_python(docs.sparkSession)
-    return docs.select(
+    return spread(docs, "doc_key").select(
         "doc_key", "spider",
         document_token_counts(F.col("content"), vocabulary).alias("n_tokens"),
         line_token_counts(F.col("content"), vocabulary).alias("line_tokens"),

@@ -58,8 +58,7 @@ def web_quotes(docs: DataFrame, snapshots: DataFrame, downloads: DataFrame) -> D
     """Quotes of the chosen web documents only."""
     page_ids = docs.where(F.col("doc_key").startswith("page:")).select(
         F.substring_index("doc_key", ":", -1).cast("bigint").alias("snapshot_id")).distinct()
-    pages = snapshots.where(F.col("status_code") == 200).join(page_ids, "snapshot_id", "left_semi") \
-        .dropDuplicates(["snapshot_id"])
+    pages = snapshots.where(F.col("status_code") == 200).join(page_ids, "snapshot_id", "left_semi")
     page_q = ex.table_quotes(ex.page_cells(pages))
     file_ids = docs.where(F.col("doc_key").startswith("file:")).select(
         F.substring_index("doc_key", ":", -1).cast("bigint").alias("file_id")).distinct()

@@ -77,3 +77,17 @@ def materialize(df):
     path = f"{checkpoint_dir(spark).rstrip('/')}/pricewatch-stages/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df, *keys):
+    """Spread rows over enough tasks for CPU-heavy Python parsing.
+
+    Parsing runs at about a megabyte per second per core, far slower than a
+    shuffle moves bytes, so document rows are hash-partitioned by their key
+    into at least four tasks per core and sixteen per input split.  Hashing
+    on the document key also puts re-delivered copies of a document in the
+    same task, where they are skipped before parsing.
+    """
+    spark = df.sparkSession
+    n = max(4 * spark.sparkContext.defaultParallelism, 16 * df.rdd.getNumPartitions())
+    return df.repartition(n, *keys)
