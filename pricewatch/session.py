@@ -84,10 +84,15 @@ def spread(df, *keys):
 
     Parsing runs at about a megabyte per second per core, far slower than a
     shuffle moves bytes, so document rows are hash-partitioned by their key
-    into at least four tasks per core and sixteen per input split.  Hashing
-    on the document key also puts re-delivered copies of a document in the
-    same task, where they are skipped before parsing.
+    before any Python step.  The task count is ``pricewatch.document.partitions``
+    when set (size it to roughly the raw document bytes / 64 MB on a
+    cluster), else four tasks per core and no fewer than
+    ``spark.sql.shuffle.partitions``.  Hashing on the document key also puts
+    re-delivered copies of a document in the same task, where they are
+    skipped before parsing.
     """
     spark = df.sparkSession
-    n = max(4 * spark.sparkContext.defaultParallelism, 16 * df.rdd.getNumPartitions())
-    return df.repartition(n, *keys)
+    n = spark.conf.get("pricewatch.document.partitions", None)
+    if n is None:
+        n = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(int(n), *keys)
