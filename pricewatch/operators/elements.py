@@ -14,6 +14,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pricewatch.functions import html as H
 from pricewatch.session import prepare_python, spread
@@ -89,12 +90,12 @@ def locate_elements(elements: DataFrame, pages: DataFrame, wanted: DataFrame) ->
         "e.snapshot_id", "e.spider", "t.target", "e.path", "e.text",
         _similarity(F.col("e.text"), F.col("t.expected")).alias("score"))
     names = F.array(*[F.lit(x[0]) for x in TARGETS])
-    every = pages.select("snapshot_id", "spider").distinct().select(
-        "snapshot_id", "spider", F.explode(names).alias("target"))
-    missing = every.join(cand.select("snapshot_id", "target").distinct(), ["snapshot_id", "target"], "left_anti")
-    not_found = missing.select("snapshot_id", "spider", "target", F.lit(NOT_FOUND).alias("path"),
-                               F.lit(None).cast("string").alias("text"), F.lit(0.0).alias("score"))
-    return cand.unionByName(not_found)
+    markers = pages.select("snapshot_id", "spider").distinct().select(
+        "snapshot_id", "spider", F.explode(names).alias("target"), F.lit(NOT_FOUND).alias("path"),
+        F.lit(None).cast("string").alias("text"), F.lit(0.0).alias("score"))
+    both = cand.unionByName(markers)
+    found = F.count_if(F.col("path") != NOT_FOUND).over(Window.partitionBy("snapshot_id", "target"))
+    return both.withColumn("_found", found).where((F.col("path") != NOT_FOUND) | (F.col("_found") == 0)).drop("_found")
 
 
 def fuzzy_best_match(candidates: DataFrame) -> DataFrame:

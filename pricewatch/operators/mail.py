@@ -109,14 +109,19 @@ def latest_source_message(matches: DataFrame) -> DataFrame:
 
 
 def _of_latest(archive: DataFrame, latest: DataFrame) -> DataFrame:
-    ids = F.broadcast(latest.select("message_id").distinct())
-    return archive.join(ids, "message_id", "left_semi")
+    """Raw latest messages with their source: ``latest`` has one row per
+    source, so it is broadcast."""
+    return archive.join(F.broadcast(latest.select("spider", "message_id")), "message_id")
+
+
+def _body_of(rec):
+    return [(rec["spider"], rec["message_id"], M.plain_body(M.parse_message(rec["raw"])))]
 
 
 def message_body(archive: DataFrame, latest: DataFrame) -> DataFrame:
     """Plain-text body of each source's latest message."""
-    bodies = _map(_of_latest(archive, latest), _body, "message_id bigint, body string", ["message_id", "raw"])
-    return latest.select("spider", "message_id").join(bodies, "message_id").select("spider", "message_id", "body")
+    return _map(_of_latest(archive, latest), _body_of, "spider string, message_id bigint, body string",
+                ["spider", "message_id", "raw"])
 
 
 # A standalone six-digit run: no letter, digit or underscore next to it.
@@ -148,13 +153,17 @@ def kept(attachments: DataFrame) -> DataFrame:
     )
 
 
+def _source_attachments(rec):
+    return [(rec["spider"], rec["message_id"], pos, name, ctype, len(data), data)
+            for pos, name, ctype, data in M.attachments(M.parse_message(rec["raw"]))]
+
+
 def export_attachments(archive: DataFrame, latest: DataFrame) -> DataFrame:
     """Usable attachments (named PDF, text, CSV or workbook) of each source's
     latest message, with their bytes."""
-    att = kept(explode_attachments(_of_latest(archive, latest)))
-    return latest.select("spider", "message_id").join(att, "message_id").select(
-        "spider", "message_id", "att_pos", "filename", "content_type", "n_bytes", "content"
-    )
+    att = _map(_of_latest(archive, latest), _source_attachments, "spider string, " + ATTACHMENT_SCHEMA,
+               ["spider", "message_id", "raw"])
+    return kept(att)
 
 
 def first_attachment(exported: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -208,14 +217,12 @@ def trim_workbook_sheets(cells: DataFrame, profiles: DataFrame) -> DataFrame:
     c = c.withColumn("_ends", ends)
     first_last_keep = ((F.col("col_no") == 1) | (F.col("col_no") == F.col("_max_col"))) & (
         F.col("_ends") == F.when(F.col("_max_col") == 1, 1).otherwise(2))
-    # head_tail: rank the remaining rows from both ends.
+    # head_tail: rank the remaining rows from both ends (all cells of a row share its rank).
     thin = (F.col("sheet_trim") == "head_tail") & (F.col("_max_row") > 15)
     remaining = c.where(~thin | (F.col("_row_cells") >= 2))
-    rows = remaining.select("message_id", "att_pos", "sheet_pos", "row_no").distinct()
     rw = Window.partitionBy("message_id", "att_pos", "sheet_pos")
-    ranked = rows.withColumn("_up", F.row_number().over(rw.orderBy("row_no"))).withColumn(
-        "_down", F.row_number().over(rw.orderBy(F.desc("row_no"))))
-    r = remaining.join(ranked, ["message_id", "att_pos", "sheet_pos", "row_no"])
+    r = remaining.withColumn("_up", F.dense_rank().over(rw.orderBy("row_no"))).withColumn(
+        "_down", F.dense_rank().over(rw.orderBy(F.desc("row_no"))))
     keep = (
         F.when(F.col("sheet_trim") == "first_last", first_last_keep)
         .when(thin, (F.col("_up") <= 6) | (F.col("_down") <= 5))
