@@ -1,0 +1,145 @@
+"""The page tree builder and the readers built on it, on hand-written markup."""
+
+from __future__ import annotations
+
+from pricewatch.functions import html as H
+
+
+def shape(markup: str) -> str:
+    """Compact tree of the body: tag(children) with text in quotes."""
+    doc = H.parse(markup)
+    body = next(n for n in H.iter_nodes(doc) if n.tag == "body")
+
+    def show(n):
+        if n.tag is None:
+            return repr(n.text)
+        return n.tag + ("(" + ",".join(show(c) for c in n.children) + ")" if n.children else "")
+
+    return ",".join(show(c) for c in body.children)
+
+
+def test_unclosed_bold_reopens_in_later_blocks():
+    got = shape("<!DOCTYPE html><p>Updated <b>1/2/2024</p>\n<div><p>x</p></div>")
+    assert got == "p('Updated ',b('1/2/2024')),b('\\n',div(p('x')))"
+
+
+def test_end_of_paragraph_inside_div_closes_only_the_paragraph():
+    got = shape("<!DOCTYPE html><div><p>a</p>b</div>c")
+    assert got == "div(p('a'),'b'),'c'"
+
+
+def test_misnested_formatting_uses_adoption_agency():
+    assert shape("<!DOCTYPE html><b>1<p>2</b>3</p>") == "b('1'),p(b('2'),'3')"
+
+
+def test_tables_get_implied_sections_and_cells_close_cells():
+    got = shape("<!DOCTYPE html><table><tr><td>a<td>b<tr><td>c</table>")
+    assert got == "table(tbody(tr(td('a'),td('b')),tr(td('c'))))"
+
+
+def test_text_directly_in_a_table_is_fostered_before_it():
+    assert shape("<!DOCTYPE html><table>junk<tr><td>x</td></tr></table>") == "'junk',table(tbody(tr(td('x'))))"
+
+
+def test_table_closes_paragraph_only_without_quirks():
+    assert shape("<!DOCTYPE html><p>a<table><tr><td>t</td></tr></table>").startswith("p('a'),table")
+    assert shape("<p>a<table><tr><td>t</td></tr></table>").startswith("p('a',table")
+
+
+def test_bold_does_not_leak_into_cells_but_returns_after_the_table():
+    got = shape("<!DOCTYPE html><b>x<table><tr><td>c</td></tr></table>y")
+    assert got == "b('x',table(tbody(tr(td('c')))),'y')"
+
+
+def test_script_text_is_raw_and_entities_decode():
+    doc = H.parse('<!DOCTYPE html><script>var s="</p>";</script><font>&copy x &#128; &amp;</font>')
+    texts = H.texts(doc)
+    assert 'var s="</p>";' in texts
+    assert "© x € &" in texts
+
+
+def test_upper_case_tags_and_carriage_returns():
+    assert shape("<!DOCTYPE html><TABLE><TR><TD>a\r\nb</TD></TR></TABLE>") == "table(tbody(tr(td('a\\nb'))))"
+
+
+def test_prune_removes_elements_with_their_text():
+    doc = H.prune(H.parse('<!DOCTYPE html><div id="full-chart-content">chart</div><div id="full-chart-content">kept</div>'
+                          "<p>price <b>5.00</b> <i>x</i> end</p><p>para</p>"), extra_drop=["p"])
+    assert H.page_text(doc) == "kept"
+    doc = H.prune(H.parse("<!DOCTYPE html><p>price <b>5.00</b> end</p>"))
+    assert "5.00" not in H.page_text(doc)
+
+
+def test_page_text_lines_are_stripped_and_blank_lines_dropped():
+    doc = H.parse("<!DOCTYPE html><div>  a  \n\n  b </div><p>   </p><span>c</span>")
+    assert H.page_text(doc) == "a\nb\nc"
+
+
+def test_first_and_all_tables_text_include_nested_tables():
+    m = ("<!DOCTYPE html><table><tr><td> a </td><td><table><tr><td>in</td></tr></table></td></tr></table>"
+         "<table><tr><td>z</td></tr></table>")
+    doc = H.parse(m)
+    assert H.first_table_text(doc) == "a\nin"
+    assert H.all_tables_text(doc) == "a\nin in z"
+    assert H.first_table_text(H.parse("<!DOCTYPE html><p>none</p>")) is None
+    assert H.all_tables_text(H.parse("<!DOCTYPE html><p>none</p>")) == ""
+
+
+def test_report_date_is_first_link_inside_a_table():
+    m = ('<!DOCTYPE html><a href="/x">outside</a><table><tr><td>Report: <a href="/r"> 12/27/2024 </a>'
+         '</td></tr></table><table><tr><td><a>later</a></td></tr></table>')
+    assert H.report_date(H.parse(m)) == "12/27/2024"
+    assert H.report_date(H.parse("<!DOCTYPE html><a>x</a>")) is None
+
+
+NAV = "<table><tr><td>nav</td></tr></table>" * 3
+
+
+def test_named_tables_skip_three_and_read_headers():
+    m = ("<!DOCTYPE html>" + NAV +
+         "<table><tr><th colspan=3>Cuts - Daily</th></tr><tr><th>Item</th><th>Low</th><th>High</th></tr>"
+         "<tr><td>Beef</td><td>$1.00</td><td>2.00</td></tr><tr><td>Pork</td><td>3</td></tr></table>")
+    cells, dropped = H.named_table_cells(H.parse(m))
+    assert dropped == []
+    assert (3, "Cuts - Daily", 2, 0, "Item", "Beef") in cells
+    assert (3, "Cuts - Daily", 3, 2, "High", None) in cells
+    assert len(cells) == 6
+
+
+def test_named_tables_drop_malformed_tables():
+    longer = ("<table><tr><th>T</th></tr><tr><th>Item</th><th>Low</th></tr>"
+              "<tr><td>a</td><td>1</td><td>2</td></tr></table>")
+    no_th = "<table><tr><td>T</td></tr><tr><th>Item</th></tr><tr><td>a</td></tr></table>"
+    one_row = "<table><tr><th>T</th></tr></table>"
+    cells, dropped = H.named_table_cells(H.parse("<!DOCTYPE html>" + NAV + longer + no_th + one_row))
+    assert cells == [] and dropped == [3, 4, 5]
+
+
+def test_row_caps_keep_head_and_tail_once():
+    assert H.keep_rows(25, 25, 5) == list(range(25))
+    assert H.keep_rows(26, 25, 5) == list(range(26))
+    assert H.keep_rows(31, 25, 5) == list(range(25)) + list(range(26, 31))
+    assert H.keep_rows(11, 5, 5) == [0, 1, 2, 3, 4, 6, 7, 8, 9, 10]
+    rows = "".join(f"<tr><td>{i}</td></tr>" for i in range(40))
+    capped = H.capped_rows(H.parse(f"<!DOCTYPE html><table>{rows}</table>"))
+    assert [r for _, r, _ in capped] == list(range(25)) + list(range(35, 40))
+    assert {n for _, _, n in capped} == {40}
+
+
+def test_flatten_markup_decodes_all_reference_forms():
+    s = "\t<p>a &amp b&#10;&#x41;&#128;&nbsp;&notit;</p>\r\n "
+    assert H.flatten_markup(s) == "<p>a & bA€\xa0¬it;</p>"
+
+
+def test_generic_table_cells_use_header_row_and_title():
+    m = ("<!DOCTYPE html><table><tr><th colspan=2>Oils - Weekly</th></tr><tr><th>Item</th><th>Price</th></tr>"
+         "<tr><td>Soy</td><td><b>1.5</b></td></tr></table><table><tr><td>no header</td></tr></table>")
+    cells = list(H.data_table_cells(H.parse(m)))
+    assert cells == [(0, "Oils - Weekly", 2, 0, "Item", "Soy"), (0, "Oils - Weekly", 2, 1, "Price", "1.5")]
+
+
+def test_element_paths_count_same_named_siblings():
+    m = "<!DOCTYPE html><div><a>x</a></div><div><a>y</a><input type=password></div>"
+    paths = {p: (tag, text) for tag, p, text, _ in H.element_paths(H.parse(m))}
+    assert paths["/html/body/div[1]/a"] == ("a", "x")
+    assert paths["/html/body/div[2]/input"] == ("input", "")
