@@ -24,7 +24,7 @@ from pricewatch.operators import pages as pg
 from pricewatch.operators import snapshots as sn
 from pricewatch.operators import tokens as tk
 from pricewatch.plans import audit
-from pricewatch.session import checkpoint_dir, materialize
+from pricewatch.session import broadcast_small, checkpoint_dir, materialize
 from pricewatch.sources.tables import Tables
 from pricewatch.streaming import incremental as st
 
@@ -389,7 +389,7 @@ def table_quotes(spark: SparkSession, root: str) -> DataFrame:
     of web sources, text and PDF downloads, and kept mail attachments."""
     t = Tables(spark, root)
     web = t.source_profiles.where(pg.web_modes(t.source_profiles)).select("spider")
-    pages = t.snapshots.where(F.col("status_code") == 200).join(F.broadcast(web), "spider", "left_semi")
+    pages = t.snapshots.where(F.col("status_code") == 200).join(broadcast_small(web), "spider", "left_semi")
     page_q = ex.table_quotes(ex.page_cells(pages))
     all_files = t.downloads.select(F.concat(F.lit("file:"), F.col("file_id").cast("string")).alias("doc_key"))
     file_q = audit.web_quotes(all_files, t.snapshots.limit(0), t.downloads)
@@ -412,15 +412,17 @@ def mail_source_extraction(spark: SparkSession, root: str) -> DataFrame:
 
 def match_specifications(spark: SparkSession, root: str) -> DataFrame:
     """The closest published item of every series in its batch's document."""
-    return audit.web_source_extraction(Tables(spark, root)).unionByName(
-        audit.mail_source_extraction(Tables(spark, root))).select(
+    t = Tables(spark, root)
+    base = audit.Base(t)
+    return audit.web_source_extraction(t, base).unionByName(audit.mail_source_extraction(t, base)).select(
         "spider", "batch_key", "sic", "specification", "doc_key", "item", "table_name", "score")
 
 
 def latest_quote(spark: SparkSession, root: str) -> DataFrame:
     """Most recent quote date and price of every matched series."""
     t = Tables(spark, root)
-    return audit.web_source_extraction(t).unionByName(audit.mail_source_extraction(t)).where(
+    base = audit.Base(t)
+    return audit.web_source_extraction(t, base).unionByName(audit.mail_source_extraction(t, base)).where(
         F.col("item").isNotNull()).select("spider", "batch_key", "sic", "item", "quote_date", "prices", "price")
 
 
@@ -428,7 +430,7 @@ def match_filenames(spark: SparkSession, root: str) -> DataFrame:
     """The attachment file holding each series of file-batched mail sources."""
     t = Tables(spark, root)
     return audit.mail_source_extraction(t).join(
-        F.broadcast(t.source_profiles.where(F.col("batch_by") == "file_name").select("spider")), "spider",
+        broadcast_small(t.source_profiles.where(F.col("batch_by") == "file_name").select("spider")), "spider",
         "left_semi").select("sic", "spider", F.col("batch_key").alias("file_stem"), "doc_key", "item", "score")
 
 
@@ -452,7 +454,7 @@ def categorize_specs(spark: SparkSession, root: str) -> DataFrame:
 
 def _good_pages(t: Tables) -> DataFrame:
     web = t.source_profiles.where(pg.web_modes(t.source_profiles)).select("spider")
-    return t.snapshots.where(F.col("status_code") == 200).join(F.broadcast(web), "spider", "left_semi")
+    return t.snapshots.where(F.col("status_code") == 200).join(broadcast_small(web), "spider", "left_semi")
 
 
 def locate_elements(spark: SparkSession, root: str) -> DataFrame:

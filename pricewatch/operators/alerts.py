@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.functions.text import clean_text, parse_alert_date, to_price
+from pricewatch.session import broadcast_small
 
 ALERT_COLUMNS = ("sic", "spider", "end_date", "price_frequency")
 
@@ -100,8 +101,8 @@ def enrich_alerts(clean: DataFrame, catalog: DataFrame, matchings: DataFrame) ->
 def unrouted_alerts(clean: DataFrame, catalog: DataFrame, profiles: DataFrame) -> DataFrame:
     """Alerts the audit cannot check, each with its first failing reason:
     no source, a source without a profile, or a series missing from the
-    catalog.  Profiles are a fixed, small table and are broadcast."""
-    known = F.broadcast(profiles.select("spider").distinct().withColumn("_known", F.lit(True)))
+    catalog.  Profiles are a small configuration table, broadcast after a size check."""
+    known = broadcast_small(profiles.select("spider").distinct().withColumn("_known", F.lit(True)))
     listed = catalog.select(F.col("index_code").alias("sic")).distinct().withColumn("_listed", F.lit(True))
     a = clean.join(known, "spider", "left").join(listed, "sic", "left")
     reason = (

@@ -108,7 +108,7 @@ def categorize(series: DataFrame, assignments: DataFrame, categories: DataFrame,
     base = F.when(F.col("_animal"), F.col("animal_base")).otherwise(F.coalesce("predicted", F.lit(common)))
     p = p.withColumn("_base", base)
     variants = guide.where(F.col("international")).select(F.col("base").alias("_base"), F.col("category").alias("_intl"))
-    p = p.join(F.broadcast(variants), "_base", "left")
+    p = p.join(variants, "_base", "left")
     category = (
         F.when(F.col("_organic"), F.col("organic_cat"))
         .when(F.col("_foreign") & F.col("_intl").isNotNull(), F.col("_intl"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pricewatch.functions import html as H
-from pricewatch.session import prepare_python, spread
+from pricewatch.session import broadcast_small, prepare_python, spread
 
 NOT_FOUND = "Element not found"
 
@@ -77,9 +77,9 @@ def _similarity(a, b) -> F.Column:
 def locate_elements(elements: DataFrame, pages: DataFrame, wanted: DataFrame) -> DataFrame:
     """Every (page, target) with its candidate elements and their similarity;
     a target with no candidate on a page gives one ``Element not found``
-    row.  ``wanted`` is the fixed target table (a handful of rows, broadcast
-    to the join on tag)."""
-    t = F.broadcast(wanted)
+    row.  ``wanted`` is the target table (a handful of rows, broadcast after
+    a size check to the join on tag)."""
+    t = broadcast_small(wanted)
     attr_name = F.substring_index(F.col("t.attr"), "=", 1)
     attr_value = F.substring_index(F.col("t.attr"), "=", -1)
     e = elements.alias("e").join(t.alias("t"), F.col("e.tag") == F.col("t.tag"))

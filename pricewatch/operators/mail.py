@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 from pricewatch.functions import mail as M
 from pricewatch.functions.workbook import read_cells
-from pricewatch.session import prepare_python, spread
+from pricewatch.session import BROADCAST_ROWS, broadcast_small, prepare_python, spread
 
 # Media types of attachments worth reading.
 KEPT_TYPES = (
@@ -53,7 +53,8 @@ def _headers(rec):
     parts = M.sub_parts(msg)
     return [(
         rec["message_id"], rec["mailbox"], rec["received_at"], M.sender_address(msg), M.subject(msg),
-        M.sent_at(msg), msg.get_content_type(), len(parts), sum(1 for p in parts if M.is_attachment(p)),
+        M.sent_at(msg), msg.get_content_type() if msg.get("Content-Type") is not None else None,
+        len(parts), sum(1 for p in parts if M.is_attachment(p)),
     )]
 
 
@@ -89,12 +90,15 @@ def filter_messages(archive: DataFrame, profiles: DataFrame) -> DataFrame:
     """(source, message) pairs where the source's keyword occurs, in any
     case, in the subject or a non-attachment text part of the message.
 
-    The keyword list is the fixed profile table, broadcast; each message is
-    tested against each keyword with ``instr``."""
+    The keyword list comes from the profile table; after a size check it is
+    broadcast and each message is tested against each keyword with
+    ``instr`` (a substring test, so no equi-join can replace it)."""
     texts = _map(archive, _search, "message_id bigint, received_at timestamp, subject string, text string",
                  ["message_id", "received_at", "raw"])
-    keys = F.broadcast(profiles.where(F.col("mail_keyword").isNotNull()).select(
-        "spider", F.lower("mail_keyword").alias("_kw")))
+    keys = profiles.where(F.col("mail_keyword").isNotNull()).select("spider", F.lower("mail_keyword").alias("_kw"))
+    if keys.count() > BROADCAST_ROWS:
+        raise ValueError(f"more than {BROADCAST_ROWS} mail keywords; match them in batches of sources")
+    keys = F.broadcast(keys)
     return texts.join(keys, F.instr(texts["text"], keys["_kw"]) > 0).select(
         "spider", "message_id", "received_at", "subject"
     )
@@ -109,9 +113,9 @@ def latest_source_message(matches: DataFrame) -> DataFrame:
 
 
 def _of_latest(archive: DataFrame, latest: DataFrame) -> DataFrame:
-    """Raw latest messages with their source: ``latest`` has one row per
-    source, so it is broadcast."""
-    return archive.join(F.broadcast(latest.select("spider", "message_id")), "message_id")
+    """Raw latest messages with their source.  ``latest`` has one row per
+    source; AQE broadcasts it at run time from its measured size."""
+    return archive.join(latest.select("spider", "message_id"), "message_id")
 
 
 def _body_of(rec):
@@ -131,7 +135,7 @@ CODE_PATTERN = r"(?U)(?<!\w)[0-9]{6}(?!\w)"
 def verification_code(bodies: DataFrame, profiles: DataFrame) -> DataFrame:
     """Six-digit sign-in code from the latest sign-in mail of each web source
     that needs one; ``''`` when the body holds none."""
-    web = F.broadcast(profiles.where((F.col("channel") == "web") & F.col("mail_keyword").isNotNull()).select("spider"))
+    web = broadcast_small(profiles.where((F.col("channel") == "web") & F.col("mail_keyword").isNotNull()).select("spider"))
     b = bodies.join(web, "spider", "left_semi")
     return b.select("spider", "message_id",
                     F.coalesce(F.regexp_extract("body", CODE_PATTERN, 0), F.lit("")).alias("code"))
@@ -169,7 +173,7 @@ def export_attachments(archive: DataFrame, latest: DataFrame) -> DataFrame:
 def first_attachment(exported: DataFrame, profiles: DataFrame) -> DataFrame:
     """For mail sources read as one batch, the attachment with the smallest
     file name (ties by position)."""
-    src = F.broadcast(profiles.where((F.col("channel") == "mail") & (F.col("batch_by") == "source")).select("spider"))
+    src = broadcast_small(profiles.where((F.col("channel") == "mail") & (F.col("batch_by") == "source")).select("spider"))
     e = exported.join(src, "spider", "left_semi")
     return e.groupBy("spider").agg(
         F.min_by(F.struct("message_id", "att_pos", "filename", "content_type"), F.struct("filename", "att_pos")).alias("_a")
@@ -206,7 +210,7 @@ def trim_workbook_sheets(cells: DataFrame, profiles: DataFrame) -> DataFrame:
     the first 6 and last 5 remaining rows.  No rule leaves a sheet as it
     is.  Windows run per sheet, which one file bounds.
     """
-    rule = F.broadcast(profiles.select("spider", "sheet_trim"))
+    rule = broadcast_small(profiles.select("spider", "sheet_trim"))
     c = cells.join(rule, "spider", "left").where(F.col("value").isNotNull() & (F.col("value") != ""))
     sheet = Window.partitionBy("message_id", "att_pos", "sheet_pos")
     row = Window.partitionBy("message_id", "att_pos", "sheet_pos", "row_no")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.functions import html as H
 from pricewatch.functions.text import price_text_to_decimal, strip_ws
-from pricewatch.session import prepare_python, spread
+from pricewatch.session import broadcast_small, prepare_python, spread
 
 PAGE_INPUT = ("snapshot_id", "spider", "html", "extra_drop_tags", "cap_rows", "content_mode")
 
@@ -30,7 +30,7 @@ def page_rows(snapshots: DataFrame, profiles: DataFrame, where=None) -> DataFram
     if where is not None:
         prof = prof.where(where)
     good = snapshots.where(F.col("status_code") == 200).select("snapshot_id", "spider", "html")
-    return good.join(F.broadcast(prof), "spider").select(*PAGE_INPUT)
+    return good.join(broadcast_small(prof), "spider").select(*PAGE_INPUT)
 
 
 def _map_pages(rows: DataFrame, per_page: Callable, schema: str) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricewatch.session import broadcast_small
+
 PROFILE_COLUMNS = ("channel", "batch_by", "url_template", "content_mode")
 
 
@@ -64,9 +66,7 @@ def build_work_list(enriched: DataFrame, profiles: DataFrame, assignments: DataF
         "price_update_url",
         clean_provider_code("index_provider_code").alias("index_provider_code"),
     ).distinct()
-    prof = F.broadcast(
-        profiles.select("spider", *PROFILE_COLUMNS).withColumn("routed", F.lit(True))
-    )
+    prof = broadcast_small(profiles.select("spider", *PROFILE_COLUMNS).withColumn("routed", F.lit(True)))
     labels = latest_category(assignments).select("sic", F.col("category").alias("_category"))
     w = specs.join(prof, "spider", "left").join(labels, "sic", "left")
     by = F.col("batch_by")

@@ -29,6 +29,17 @@ from pricewatch.session import materialize
 from pricewatch.sources.tables import Tables
 
 
+class Base:
+    """Cleaned alerts, enriched series and the routed work list of one run,
+    computed once and shared by every stage (the work list is written as a
+    stage table)."""
+
+    def __init__(self, t: Tables):
+        self.clean = al.clean_alerts(t.alerts)
+        self.enriched = al.enrich_alerts(self.clean, t.series_catalog, t.scrape_matchings)
+        self.work_list = materialize(rt.build_work_list(self.enriched, t.source_profiles, t.category_assignments))
+
+
 def series_frequency(clean: DataFrame) -> DataFrame:
     """One price frequency per (sic, spider), for preferring matching tables."""
     return clean.groupBy("sic", "spider").agg(F.max("price_frequency").alias("frequency"))
@@ -74,12 +85,11 @@ def web_quotes(docs: DataFrame, snapshots: DataFrame, downloads: DataFrame) -> D
     return page_q.unionByName(ex.text_quotes(texts.unionByName(pdf_texts)))
 
 
-def web_source_extraction(t: Tables) -> DataFrame:
+def web_source_extraction(t: Tables, base: Base | None = None) -> DataFrame:
     """Per web series: the batch's document, the matched item and its latest
     quote (date, prices and one-number price)."""
-    clean = al.clean_alerts(t.alerts)
-    enriched = al.enrich_alerts(clean, t.series_catalog, t.scrape_matchings)
-    wl = rt.build_work_list(enriched, t.source_profiles, t.category_assignments)
+    base = base or Base(t)
+    clean, wl = base.clean, base.work_list
     members = rt.batch_members(wl).where(F.col("channel") == "web")
     docs = materialize(web_batch_documents(members, t.snapshots, t.downloads))
     quotes = materialize(web_quotes(docs, t.snapshots, t.downloads))
@@ -149,12 +159,11 @@ def match_filenames(specs_by_file: DataFrame, quotes: DataFrame) -> DataFrame:
     ).select("sic", "spider", "_f.batch_key", "_f.doc_key", "_f.item", "_f.score")
 
 
-def mail_source_extraction(t: Tables) -> DataFrame:
+def mail_source_extraction(t: Tables, base: Base | None = None) -> DataFrame:
     """Per mail series: the attachment read, the matched item and its latest
     quote."""
-    clean = al.clean_alerts(t.alerts)
-    enriched = al.enrich_alerts(clean, t.series_catalog, t.scrape_matchings)
-    wl = rt.build_work_list(enriched, t.source_profiles, t.category_assignments)
+    base = base or Base(t)
+    clean, wl = base.clean, base.work_list
     members = wl.where(F.col("routed") & (F.col("channel") == "mail"))
     latest = ml.latest_source_message(ml.filter_messages(t.mail_archive, t.source_profiles))
     exported = materialize(ml.export_attachments(t.mail_archive, latest))
@@ -174,9 +183,10 @@ def mail_source_extraction(t: Tables) -> DataFrame:
 def commodity_price_audit(t: Tables) -> DataFrame:
     """The ranked discrepancy report: every alert against the latest price
     and date published for its series, read from the collected documents."""
-    clean = al.clean_alerts(t.alerts)
-    enriched = al.enrich_alerts(clean, t.series_catalog, t.scrape_matchings)
-    found = web_source_extraction(t).unionByName(mail_source_extraction(t)).where(F.col("prices").isNotNull())
+    base = Base(t)
+    clean, enriched = base.clean, base.enriched
+    found = web_source_extraction(t, base).unionByName(mail_source_extraction(t, base)).where(
+        F.col("prices").isNotNull())
     extracted = found.select(
         "sic", "price", F.col("quote_date").alias("price_date"),
         F.lit(None).cast("string").alias("price_date_raw"), "doc_key", "item",

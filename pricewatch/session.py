@@ -96,3 +96,19 @@ def spread(df, *keys):
     if n is None:
         n = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(int(n), *keys)
+
+
+# Largest number of rows broadcast on a counted check.
+BROADCAST_ROWS = 10_000
+
+
+def broadcast_small(df, max_rows: int = BROADCAST_ROWS):
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
+
+    Used for configuration tables (source profiles, element targets) that
+    are small by nature: the rows are counted first, and a larger table
+    is left to an ordinary shuffle join (AQE still broadcasts it at run
+    time if its real size turns out small).
+    """
+    from pyspark.sql import functions as F
+    return F.broadcast(df) if df.count() <= max_rows else df

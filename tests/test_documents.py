@@ -105,7 +105,7 @@ def test_scan_messages(mailbox):
     assert got[1].n_parts == 3 and got[1].n_attachments == 2
     assert got[2].n_parts == 0 and got[2].subject == "Weekly digest"
     assert got[1].sent_at == dt.datetime(2024, 11, 30, 16, 54, 2)
-    assert got[6].sender is None and got[6].subject is None
+    assert got[6].sender is None and got[6].subject is None and got[6].content_type is None
 
 
 def test_keywords_latest_body_and_code(mailbox):
