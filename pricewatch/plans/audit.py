@@ -167,7 +167,11 @@ def mail_source_extraction(t: Tables, base: Base | None = None) -> DataFrame:
     members = wl.where(F.col("routed") & (F.col("channel") == "mail"))
     latest = ml.latest_source_message(ml.filter_messages(t.mail_archive, t.source_profiles))
     exported = materialize(ml.export_attachments(t.mail_archive, latest))
-    quotes = materialize(mail_quotes(exported, t.source_profiles))
+    # A sheet whose date row was trimmed away is dated by the e-mail that carried it.
+    sent = latest.select(F.col("message_id").cast("string").alias("_mid"), F.to_date("received_at").alias("_sent"))
+    quotes = mail_quotes(exported, t.source_profiles).withColumn(
+        "_mid", F.split("doc_key", ":").getItem(1)).join(sent, "_mid", "left")
+    quotes = materialize(quotes.withColumn("quote_date", F.coalesce("quote_date", "_sent")).drop("_mid", "_sent"))
     docs = mail_batch_documents(members, exported, t.source_profiles)
     specs = materialize(members.select("sic", "spider", "specification", F.col("batch_key").alias("_bk")).join(
         docs, ["sic", "spider"]).join(series_frequency(clean), ["sic", "spider"], "left"))
