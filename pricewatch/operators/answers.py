@@ -344,3 +344,16 @@ SELECT b.spider, b.batch_key, s.current_response_id AS response_id,
          AS n_unrequested
 FROM batches b LEFT JOIN state s ON b.spider = s.spider AND b.batch_key = s.batch_key
 """
+
+QUARANTINED_RESPONSES_SQL = f"""
+WITH checked AS ({CHECKED_RESPONSES_SQL})
+SELECT c.response_id, c.spider, c.batch_key, c.requested_at,
+       CASE WHEN r.error IS NOT NULL THEN 'model error'
+            WHEN r.body IS NULL THEN 'no body'
+            WHEN NOT json_valid(r.body) THEN 'malformed json'
+            WHEN json_type(r.body) <> 'OBJECT' THEN 'not an object'
+            WHEN coalesce(json_type(r.body, '$.items'), '') <> 'ARRAY' THEN 'items not a list'
+            ELSE 'bad item' END AS reason
+FROM checked c JOIN model_responses r ON c.response_id = r.response_id
+WHERE NOT c.accepted
+"""

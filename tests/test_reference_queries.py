@@ -20,6 +20,7 @@ CASES = {
     "label_coverage": (jobs.label_coverage, routing.LABEL_COVERAGE_SQL),
     "pair_batches_with_snapshots": (jobs.pair_batches_with_snapshots, snapshots.PAIR_BATCHES_WITH_SNAPSHOTS_SQL),
     "validate_model_items": (jobs.validate_model_items, answers.VALIDATE_MODEL_ITEMS_SQL),
+    "quarantined_responses": (jobs.quarantined_responses, answers.QUARANTINED_RESPONSES_SQL),
     "resume_pending_batches": (jobs.resume_pending_batches, answers.RESUME_PENDING_BATCHES_SQL),
     "retry_failed_batches": (jobs.retry_failed_batches, answers.RETRY_FAILED_BATCHES_SQL),
     "answer_coverage": (jobs.answer_coverage, answers.ANSWER_COVERAGE_SQL),
@@ -40,3 +41,16 @@ def test_job_matches_reference_query(spark, name, folder):
     job, sql = CASES[name]
     root = data_dir(folder)
     assert_same(job(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("partitions", ["1", "3", "17"])
+def test_results_do_not_depend_on_partitioning(spark, partitions):
+    root = data_dir("odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        for name in ("reconcile_report", "batch_specs", "answer_coverage"):
+            job, sql = CASES[name]
+            assert_same(job(spark, root), sql, root)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
