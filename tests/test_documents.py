@@ -11,6 +11,8 @@ import zipfile
 from email.message import EmailMessage
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pricewatch.functions.workbook import read_cells
@@ -197,3 +199,22 @@ def test_token_chunks_respect_budget_and_never_split_lines(spark):
     counted = tk.count_tokens(docs, vocabulary="")
     got = {(r.doc_key, r.chunk_no): r.text for r in tk.chunk_by_tokens(counted, docs, budget=5).collect()}
     assert got == {("d1", 0): "a b cd e", ("d1", 1): "f g h ij", ("d2", 0): "x y"}
+
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["a", "bb", "c"]), max_size=6).map(" ".join), min_size=0, max_size=8),
+       st.integers(min_value=1, max_value=6))
+def test_token_chunks_preserve_text(spark, lines, budget):
+    content = "\n".join(lines)
+    docs = spark.createDataFrame([("d", "s", content)], "doc_key string, spider string, content string")
+    counted = tk.count_tokens(docs, vocabulary="")
+    chunks = tk.chunk_by_tokens(counted, docs, budget=budget).orderBy("chunk_no").collect()
+    total = len(content.split())
+    if total <= budget:
+        assert [c.text for c in chunks] == ([content] if content else [])
+    else:
+        assert "".join(c.text for c in chunks) == content.replace("\n", "")
+        for c in chunks:
+            assert c.text != ""
+            assert c.n_tokens <= budget or "\n" not in c.text

@@ -82,3 +82,14 @@ def test_validation_quarantines_rejects_once(spark):
     assert ids and len(ids) == len(set(ids))
     again = jobs.stream_quarantined_responses(spark, root).count()
     assert again == len(ids)
+
+
+def test_mail_stream_tracks_latest_message_per_source(spark):
+    source = data_dir("sf0.01")
+    root, pending = stage(source, "mail_archive", "received_at", parts=3)
+    land(root, "mail_archive", pending[:1])
+    jobs.stream_source_messages(spark, root).count()
+    land(root, "mail_archive", pending[1:])
+    got = sorted(tuple(r) for r in jobs.stream_source_messages(spark, root).collect())
+    want = sorted(tuple(r) for r in jobs.latest_source_message(spark, source).collect())
+    assert got == want and got
