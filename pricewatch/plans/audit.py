@@ -263,9 +263,5 @@ def model_requests(t: Tables) -> DataFrame:
         mail_members.select("sic", "spider", "specification"), ["sic", "spider"]) \
         .select("sic", "spider", "batch_key", "specification", F.lit(True).alias("routed"))
     batch_rows = members.select("sic", "spider", "batch_key", "specification", "routed").unionByName(assigned)
-    pair = F.struct("sic", F.col("specification").isNull().alias("_nulls_last"), "specification")
-    batches = batch_rows.groupBy("spider", "batch_key").agg(F.sort_array(F.collect_list(pair)).alias("_p")).select(
-        "spider", "batch_key",
-        F.transform("_p", lambda p: F.struct(p["sic"].alias("sic"), p["specification"].alias("specification"))).alias("specs"))
     documents = web_texts.unionByName(source_texts).unionByName(file_texts)
-    return md.model_requests(batches, documents)
+    return md.model_requests(md.request_parts(batch_rows), documents)
