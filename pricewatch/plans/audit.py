@@ -165,7 +165,7 @@ def mail_source_extraction(t: Tables, base: Base | None = None) -> DataFrame:
     base = base or Base(t)
     clean, wl = base.clean, base.work_list
     members = wl.where(F.col("routed") & (F.col("channel") == "mail"))
-    latest = ml.latest_source_message(ml.filter_messages(t.mail_archive, t.source_profiles))
+    latest = materialize(ml.latest_source_message(ml.filter_messages(t.mail_archive, t.source_profiles)))
     exported = materialize(ml.export_attachments(t.mail_archive, latest))
     # A sheet whose date row was trimmed away is dated by the e-mail that carried it.
     sent = latest.select(F.col("message_id").cast("string").alias("_mid"), F.to_date("received_at").alias("_sent"))
