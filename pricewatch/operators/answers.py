@@ -131,11 +131,15 @@ def batch_answer_state(checked: DataFrame) -> DataFrame:
 
 
 def current_items(checked: DataFrame) -> DataFrame:
-    """Items of each batch's current answer (its latest accepted response)."""
-    current = batch_answer_state(checked).where(F.col("current_response_id").isNotNull()).select(
-        F.col("current_response_id").alias("response_id")
-    )
-    return explode_items(checked.join(current, "response_id", "left_semi"))
+    """Items of each batch's current answer (its latest accepted response).
+
+    One pass: a ``max_by`` per batch keeps the current response with its
+    validated items (a partial aggregation, so a hot batch is reduced on
+    every partition first), and only those items are exploded."""
+    current = checked.where(F.col("accepted")).groupBy("spider", "batch_key").agg(
+        F.max_by(F.struct("response_id", "requested_at", "items"), F.struct("requested_at", "response_id")).alias("_c"))
+    return explode_items(current.select(
+        "_c.response_id", "spider", "batch_key", "_c.requested_at", F.lit(True).alias("accepted"), "_c.items"))
 
 
 def resume_pending_batches(batches: DataFrame, checked: DataFrame) -> DataFrame:
