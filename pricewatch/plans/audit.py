@@ -13,6 +13,8 @@ is broadcast.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -189,8 +191,12 @@ def commodity_price_audit(t: Tables) -> DataFrame:
     and date published for its series, read from the collected documents."""
     base = Base(t)
     clean, enriched = base.clean, base.enriched
-    found = web_source_extraction(t, base).unionByName(mail_source_extraction(t, base)).where(
-        F.col("prices").isNotNull())
+    # Web and mail extraction are independent chains of stage writes; built
+    # from two threads, their Spark jobs run side by side in one application.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        web = pool.submit(web_source_extraction, t, base)
+        mail = pool.submit(mail_source_extraction, t, base)
+        found = web.result().unionByName(mail.result()).where(F.col("prices").isNotNull())
     extracted = found.select(
         "sic", "price", F.col("quote_date").alias("price_date"),
         F.lit(None).cast("string").alias("price_date_raw"), "doc_key", "item",
