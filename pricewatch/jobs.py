@@ -412,17 +412,13 @@ def mail_source_extraction(spark: SparkSession, root: str) -> DataFrame:
 
 def match_specifications(spark: SparkSession, root: str) -> DataFrame:
     """The closest published item of every series in its batch's document."""
-    t = Tables(spark, root)
-    base = audit.Base(t)
-    return audit.web_source_extraction(t, base).unionByName(audit.mail_source_extraction(t, base)).select(
+    return audit.all_extractions(Tables(spark, root)).select(
         "spider", "batch_key", "sic", "specification", "doc_key", "item", "table_name", "score")
 
 
 def latest_quote(spark: SparkSession, root: str) -> DataFrame:
     """Most recent quote date and price of every matched series."""
-    t = Tables(spark, root)
-    base = audit.Base(t)
-    return audit.web_source_extraction(t, base).unionByName(audit.mail_source_extraction(t, base)).where(
+    return audit.all_extractions(Tables(spark, root)).where(
         F.col("item").isNotNull()).select("spider", "batch_key", "sic", "item", "quote_date", "prices", "price")
 
 

@@ -186,17 +186,23 @@ def mail_source_extraction(t: Tables, base: Base | None = None) -> DataFrame:
 
 # ---- whole run -----------------------------------------------------------------------------------
 
+def all_extractions(t: Tables, base: Base | None = None) -> DataFrame:
+    """Web and mail extraction together.  They are independent chains of
+    stage writes; built from two threads, their Spark jobs run side by side
+    in one application."""
+    base = base or Base(t)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        web = pool.submit(web_source_extraction, t, base)
+        mail = pool.submit(mail_source_extraction, t, base)
+        return web.result().unionByName(mail.result())
+
+
 def commodity_price_audit(t: Tables) -> DataFrame:
     """The ranked discrepancy report: every alert against the latest price
     and date published for its series, read from the collected documents."""
     base = Base(t)
     clean, enriched = base.clean, base.enriched
-    # Web and mail extraction are independent chains of stage writes; built
-    # from two threads, their Spark jobs run side by side in one application.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        web = pool.submit(web_source_extraction, t, base)
-        mail = pool.submit(mail_source_extraction, t, base)
-        found = web.result().unionByName(mail.result()).where(F.col("prices").isNotNull())
+    found = all_extractions(t, base).where(F.col("prices").isNotNull())
     extracted = found.select(
         "sic", "price", F.col("quote_date").alias("price_date"),
         F.lit(None).cast("string").alias("price_date_raw"), "doc_key", "item",
