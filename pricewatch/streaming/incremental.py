@@ -12,6 +12,10 @@ landing folder of a table as a stream and keep their result current:
 * the discrepancy report keeps each batch's current answer as versioned
   state and re-emits the report after every micro-batch.
 
+No watermark is set: a late row must still replace the current one when it
+is newer, however late it arrives, and the state is one row per key (batch,
+series or source), so it grows with the number of keys, not with the rows.
+
 Every micro-batch writes to ``<output>/batch_id=<n>`` with overwrite, so a
 replay after a failure rewrites the same files instead of adding rows, and
 the checkpoint decides which input is new.  Checkpoints and outputs live
