@@ -388,11 +388,10 @@ def table_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Item, date and price fields of every tabulated document: good pages
     of web sources, text and PDF downloads, and kept mail attachments."""
     t = Tables(spark, root)
-    web = t.source_profiles.where(pg.web_modes(t.source_profiles)).select("spider")
+    web = t.source_profiles.where(pg.web_modes()).select("spider")
     pages = t.snapshots.where(F.col("status_code") == 200).join(broadcast_small(web), "spider", "left_semi")
-    page_q = ex.table_quotes(ex.page_cells(pages))
-    all_files = t.downloads.select(F.concat(F.lit("file:"), F.col("file_id").cast("string")).alias("doc_key"))
-    file_q = audit.web_quotes(all_files, t.snapshots.limit(0), t.downloads)
+    page_q = audit.page_quotes(pages)
+    file_q = audit.file_quotes(t.downloads)
     latest = ml.latest_source_message(ml.filter_messages(t.mail_archive, t.source_profiles))
     mail_q = audit.mail_quotes(ml.export_attachments(t.mail_archive, latest), t.source_profiles)
     return page_q.unionByName(file_q).unionByName(mail_q)
@@ -449,7 +448,7 @@ def categorize_specs(spark: SparkSession, root: str) -> DataFrame:
 # ---- element search and token budgets ---------------------------------------------------
 
 def _good_pages(t: Tables) -> DataFrame:
-    web = t.source_profiles.where(pg.web_modes(t.source_profiles)).select("spider")
+    web = t.source_profiles.where(pg.web_modes()).select("spider")
     return t.snapshots.where(F.col("status_code") == 200).join(broadcast_small(web), "spider", "left_semi")
 
 

@@ -187,14 +187,15 @@ def cap_table_rows(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
     return out
 
 
-def web_modes(profiles: DataFrame) -> F.Column:
+def web_modes() -> F.Column:
+    """Profiles whose documents are web pages (not downloads or mail)."""
     return (F.col("content_mode") != "document") & (F.col("content_mode") != "attachment")
 
 
 def prune_html(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
     """Pages with chart blocks, scripts, styles, formatting elements and the
     source's extra tags removed (with their text), re-serialised."""
-    rows = page_rows(snapshots, profiles, web_modes(profiles))
+    rows = page_rows(snapshots, profiles, web_modes())
     out = _map_pages(rows, _pruned, "snapshot_id bigint, spider string, html string")
     return out
 
@@ -202,14 +203,14 @@ def prune_html(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
 def page_skeleton(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
     """Small markup skeletons for element search: pruned (also ``em`` and
     ``strong``), tables cut to 5 + 5 rows, entities decoded, one line."""
-    rows = page_rows(snapshots, profiles, web_modes(profiles))
+    rows = page_rows(snapshots, profiles, web_modes())
     out = _map_pages(rows, _skeleton, "snapshot_id bigint, spider string, skeleton string")
     return out.withColumn("n_chars", F.length("skeleton"))
 
 
 def clean_page_content(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every good page of a web source reduced by its source's full recipe."""
-    rows = page_rows(snapshots, profiles, web_modes(profiles))
+    rows = page_rows(snapshots, profiles, web_modes())
     out = _map_pages(rows, clean_content,
                      "snapshot_id bigint, spider string, content_mode string, content string")
     return out
@@ -278,5 +279,5 @@ def request_texts(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
     """Text a model request carries for each good page: the source recipe's
     content, or the unpruned tables' text when the recipe leaves nothing
     (pruning formatting can remove a whole page)."""
-    rows = page_rows(snapshots, profiles, web_modes(profiles))
+    rows = page_rows(snapshots, profiles, web_modes())
     return _map_pages(rows, _request_text, "snapshot_id bigint, spider string, content string")

@@ -67,24 +67,31 @@ def web_batch_documents(members: DataFrame, snapshots: DataFrame, downloads: Dat
     return file_docs.unionByName(page_docs)
 
 
+def page_quotes(pages: DataFrame) -> DataFrame:
+    """Quotes of saved pages (``snapshot_id, spider, html`` rows)."""
+    return ex.table_quotes(ex.page_cells(pages))
+
+
+def file_quotes(files: DataFrame) -> DataFrame:
+    """Quotes of downloaded report files: text exports as they are, PDFs as
+    their text lines."""
+    kind = dl.kind_of(dl.extension("path"))
+    texts = files.where(kind == "text").select(
+        F.concat(F.lit("file:"), F.col("file_id").cast("string")).alias("doc_key"), "spider",
+        F.col("content").cast("string").alias("content"))
+    pdf_texts = _text_of_elements(dl.load_pdf_elements(dl.pdf_files(files)))
+    return ex.text_quotes(texts.unionByName(pdf_texts))
+
+
 def web_quotes(docs: DataFrame, snapshots: DataFrame, downloads: DataFrame) -> DataFrame:
     """Quotes of the chosen web documents only."""
     page_ids = docs.where(F.col("doc_key").startswith("page:")).select(
         F.substring_index("doc_key", ":", -1).cast("bigint").alias("snapshot_id")).distinct()
     pages = snapshots.where(F.col("status_code") == 200).join(page_ids, "snapshot_id", "left_semi")
-    page_q = ex.table_quotes(ex.page_cells(pages))
     file_ids = docs.where(F.col("doc_key").startswith("file:")).select(
         F.substring_index("doc_key", ":", -1).cast("bigint").alias("file_id")).distinct()
     files = downloads.join(file_ids, "file_id", "left_semi")
-    kind = dl.kind_of(dl.extension("path"))
-    texts = files.where(kind == "text").select(
-        F.concat(F.lit("file:"), F.col("file_id").cast("string")).alias("doc_key"), "spider",
-        F.col("content").cast("string").alias("content"))
-    pdf_lines = dl.load_pdf_elements(dl.pdf_files(files)).where(F.col("error").isNull())
-    pdf_texts = pdf_lines.groupBy("doc_key", "spider").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("pos", "text"))), lambda e: e["text"]),
-                     "\n").alias("content"))
-    return page_q.unionByName(ex.text_quotes(texts.unionByName(pdf_texts)))
+    return page_quotes(pages).unionByName(file_quotes(files))
 
 
 def web_source_extraction(t: Tables, base: Base | None = None) -> DataFrame:
