@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import os
 import zipfile
 from email.message import EmailMessage
 
@@ -230,3 +231,18 @@ def test_large_batches_become_bounded_request_parts(spark):
     assert sum(len(p.specs) for p in big) == 450 and max(len(p.specs) for p in big) < 450
     small = [p for p in parts if p.spider == "small"]
     assert [(p.request_key, len(p.specs)) for p in small] == [("k", 1)]
+
+
+def test_attachments_are_stored_partitioned_by_source(spark, mailbox, scratch_dir):
+    df, profiles = mailbox
+    latest = spark.createDataFrame([("oils_mail", 1), ("dairy_mail", 3)], "spider string, message_id bigint")
+    exported = ml.export_attachments(df, latest)
+    trimmed = ml.trim_workbook_sheets(ml.load_workbook_cells(exported), profiles)
+    path = f"{scratch_dir}/attachments"
+    ml.write_attachments(exported, trimmed, path)
+    files = spark.read.parquet(f"{path}/files")
+    cells = spark.read.parquet(f"{path}/sheet_cells")
+    assert sorted((r.spider, r.filename) for r in files.select("spider", "filename").collect()) == [
+        ("dairy_mail", "a.csv"), ("dairy_mail", "b.csv")]
+    assert {r.spider for r in cells.select("spider").collect()} == {"oils_mail"}
+    assert [d for d in os.listdir(f"{path}/files") if d.startswith("spider=")] == ["spider=dairy_mail"]
