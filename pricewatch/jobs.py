@@ -120,9 +120,8 @@ def reconcile_report(spark: SparkSession, root: str) -> DataFrame:
     the current answer items of every batch, ranked by severity."""
     t = Tables(spark, root)
     clean = al.clean_alerts(t.alerts)
-    enriched = al.enrich_alerts(clean, t.series_catalog, t.scrape_matchings)
     extracted = an.current_items(an.checked_responses(t.model_responses))
-    return rc.reconcile(clean, extracted, enriched)
+    return rc.reconcile(clean, extracted, al.alerted_facts(clean, t.series_catalog))
 
 
 def status_summary_by_source(spark: SparkSession, root: str) -> DataFrame:
@@ -375,9 +374,9 @@ def stream_reconcile_report(spark: SparkSession, root: str) -> DataFrame:
     """The discrepancy report, re-emitted as model answers stream in."""
     t = Tables(spark, root)
     clean = al.clean_alerts(t.alerts)
-    enriched = al.enrich_alerts(clean, t.series_catalog, t.scrape_matchings)
+    facts = al.alerted_facts(clean, t.series_catalog)
     checkpoint, output = st.locations(spark, "reconcile_report", root)
-    st.run_to_end(st.reconcile_report_stream(st.read_stream(spark, root, "model_responses"), clean, enriched,
+    st.run_to_end(st.reconcile_report_stream(st.read_stream(spark, root, "model_responses"), clean, facts,
                                              checkpoint, output))
     return st.read_latest(spark, f"{output}/report", st.REPORT_SCHEMA)
 

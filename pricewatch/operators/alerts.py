@@ -98,6 +98,12 @@ def enrich_alerts(clean: DataFrame, catalog: DataFrame, matchings: DataFrame) ->
     return joined.join(latest_wording(matchings), "sic", "left").select(*ENRICHED_COLUMNS)
 
 
+def alerted_facts(clean: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Catalog facts of the alerted series only (what the report compares
+    against), without the matching history."""
+    return catalog_facts(catalog).join(clean.select("sic").distinct(), "sic", "left_semi")
+
+
 def unrouted_alerts(clean: DataFrame, catalog: DataFrame, profiles: DataFrame) -> DataFrame:
     """Alerts the audit cannot check, each with its first failing reason:
     no source, a source without a profile, or a series missing from the

@@ -74,7 +74,8 @@ def reconcile(clean_alerts: DataFrame, extracted: DataFrame, enriched: DataFrame
     ``extracted`` holds extracted items (``sic, price, price_date,
     price_date_raw`` and the ``ids``); a report row counts as extracted when
     its first id is present.  ``enriched`` supplies the stored price and
-    catalog specification of alerted series.
+    catalog specification of alerted series (``enrich_alerts`` rows or
+    ``alerted_facts``).
     """
     a = clean_alerts.select("sic", "spider", "end_date", "end_date_raw", "price_frequency").alias("a")
     e = extracted.select(

@@ -208,13 +208,13 @@ def commodity_price_audit(t: Tables) -> DataFrame:
     """The ranked discrepancy report: every alert against the latest price
     and date published for its series, read from the collected documents."""
     base = Base(t)
-    clean, enriched = base.clean, base.enriched
+    clean = base.clean
     found = all_extractions(t, base).where(F.col("prices").isNotNull())
     extracted = found.select(
         "sic", "price", F.col("quote_date").alias("price_date"),
         F.lit(None).cast("string").alias("price_date_raw"), "doc_key", "item",
     )
-    report = rc.reconcile(clean, extracted, enriched, ids=("doc_key", "item"))
+    report = rc.reconcile(clean, extracted, al.alerted_facts(clean, t.series_catalog), ids=("doc_key", "item"))
     return rc.rank_by_severity(report)
 
 
