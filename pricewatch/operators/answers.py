@@ -90,10 +90,13 @@ def explode_items(checked: DataFrame) -> DataFrame:
     itself and two to their mean (other counts give null); ``price_date`` is
     parsed leniently and ``price_date_raw`` keeps the text.
     """
-    ok = checked.where(F.col("accepted")).select(
+    # Rejected responses carry null items; exploding with the outer form and
+    # dropping empty rows after the explode keeps the JSON check from being
+    # pushed (and re-evaluated) into a filter below it.
+    ok = checked.select(
         "response_id", "spider", "batch_key", "requested_at",
-        F.posexplode("items").alias("item_pos", "_item"),
-    )
+        F.posexplode_outer("items").alias("item_pos", "_item"),
+    ).where(F.col("_item").isNotNull())
     item = F.col("_item")
     prices = F.transform(
         F.try_variant_get(item, "$.most_recent_price", "array<variant>"),
@@ -136,8 +139,10 @@ def current_items(checked: DataFrame) -> DataFrame:
     One pass: a ``max_by`` per batch keeps the current response with its
     validated items (a partial aggregation, so a hot batch is reduced on
     every partition first), and only those items are exploded."""
-    current = checked.where(F.col("accepted")).groupBy("spider", "batch_key").agg(
-        F.max_by(F.struct("response_id", "requested_at", "items"), F.struct("requested_at", "response_id")).alias("_c"))
+    acc = F.col("accepted")
+    current = checked.groupBy("spider", "batch_key").agg(F.max_by(
+        F.when(acc, F.struct("response_id", "requested_at", "items")),
+        F.when(acc, F.struct("requested_at", "response_id"))).alias("_c")).where(F.col("_c").isNotNull())
     return explode_items(current.select(
         "_c.response_id", "spider", "batch_key", "_c.requested_at", F.lit(True).alias("accepted"), "_c.items"))
 
