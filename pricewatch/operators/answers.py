@@ -71,10 +71,14 @@ def checked_responses(responses: DataFrame) -> DataFrame:
 
 
 def rejected_responses(checked: DataFrame) -> DataFrame:
-    """Quarantine rows: rejected responses with their reason."""
-    return checked.where(~F.col("accepted")).select(
-        "response_id", "spider", "batch_key", "requested_at", "reason"
-    )
+    """Quarantine rows: rejected responses with their reason.
+
+    The reason passes through an outer explode so the "is rejected" test
+    runs after it; a plain filter would be pushed below the JSON parse and
+    re-evaluate the whole check inside the filter."""
+    return checked.select(
+        "response_id", "spider", "batch_key", "requested_at", F.explode_outer(F.array("reason")).alias("reason"),
+    ).where(F.col("reason").isNotNull())
 
 
 ITEM_COLUMNS = (
