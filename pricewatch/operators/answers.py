@@ -137,18 +137,22 @@ def batch_answer_state(checked: DataFrame) -> DataFrame:
     ).withColumn("current_response_id", F.col("_current.response_id")).drop("_current")
 
 
-def current_items(checked: DataFrame) -> DataFrame:
-    """Items of each batch's current answer (its latest accepted response).
-
-    One pass: a ``max_by`` per batch keeps the current response with its
-    validated items (a partial aggregation, so a hot batch is reduced on
-    every partition first), and only those items are exploded."""
+def current_answers(checked: DataFrame) -> DataFrame:
+    """Each answered batch's current answer (its latest accepted response by
+    ``requested_at``, then id) with its validated items, in the shape of
+    ``checked``.  A ``max_by`` per batch is a partial aggregation, so a hot
+    batch is reduced on every partition first."""
     acc = F.col("accepted")
     current = checked.groupBy("spider", "batch_key").agg(F.max_by(
         F.when(acc, F.struct("response_id", "requested_at", "items")),
         F.when(acc, F.struct("requested_at", "response_id"))).alias("_c")).where(F.col("_c").isNotNull())
-    return explode_items(current.select(
-        "_c.response_id", "spider", "batch_key", "_c.requested_at", F.lit(True).alias("accepted"), "_c.items"))
+    return current.select(
+        "_c.response_id", "spider", "batch_key", "_c.requested_at", F.lit(True).alias("accepted"), "_c.items")
+
+
+def current_items(checked: DataFrame) -> DataFrame:
+    """Items of each batch's current answer, in one pass over the answers."""
+    return explode_items(current_answers(checked))
 
 
 def resume_pending_batches(batches: DataFrame, checked: DataFrame) -> DataFrame:
@@ -185,10 +189,9 @@ def retry_failed_batches(checked: DataFrame) -> DataFrame:
 def answer_coverage(members: DataFrame, batches: DataFrame, checked: DataFrame) -> DataFrame:
     """Per batch: how many requested series its current answer covers and
     how many answered series were never requested."""
-    state = batch_answer_state(checked).select(
-        "spider", "batch_key", F.col("current_response_id").alias("response_id")
-    )
-    answered = current_items(checked).where(F.col("sic").isNotNull()).select(
+    current = current_answers(checked)
+    state = current.select("spider", "batch_key", "response_id")
+    answered = explode_items(current).where(F.col("sic").isNotNull()).select(
         "spider", "batch_key", "sic"
     ).distinct().withColumn("_ans", F.lit(True))
     asked = members.select("spider", "batch_key", "sic").distinct().withColumn("_req", F.lit(True))
