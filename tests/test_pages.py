@@ -64,3 +64,22 @@ def test_skeleton_is_small_and_one_line(spark):
     sk = pg.page_skeleton(snaps, profiles(spark)).first()
     assert "\n" not in sk.skeleton and "<em>" not in sk.skeleton and "bold" not in sk.skeleton
     assert sk.skeleton.count("<tr>") == 10 and sk.n_chars == len(sk.skeleton)
+
+
+def test_element_search_ranks_candidates_and_reports_missing_ones(spark):
+    from pricewatch.operators import elements as el
+    login = ('<!DOCTYPE html><form><input type="text" name="u"><input type="PASSWORD" name="p">'
+             '<button>Sign in</button><button>Cancel</button></form>'
+             '<table><tr><td><a href="/r">12/27/2024</a></td></tr></table><a href="/n">Next</a>')
+    snaps = snapshots(spark, [("first", 200, login), ("first", 200, "<!DOCTYPE html><p>nothing here</p>")])
+    found = el.locate_elements(el.page_elements(snaps), snaps, el.targets(spark))
+    best = {(r.snapshot_id, r.target): r for r in el.fuzzy_best_match(found).collect()}
+    assert best[(1, "password field")].path == "/html/body/form/input[2]"
+    assert best[(1, "sign-in button")].path == "/html/body/form/button[1]"
+    assert best[(1, "sign-in button")].fallbacks == ["/html/body/form/button[2]"]
+    assert best[(1, "report date link")].text == "12/27/2024"
+    assert best[(1, "next page link")].text == "Next"
+    missing = {(r.snapshot_id, r.target) for r in found.where("path = 'Element not found'").collect()}
+    assert (1, "email field") in missing
+    assert {t for s, t in missing if s == 2} == {t[0] for t in el.TARGETS}
+    assert not any(s == 2 for s, _ in best)
