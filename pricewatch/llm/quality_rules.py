@@ -134,10 +134,10 @@ def judged(docs: DataFrame, text: str = "text", least_words: int = 50, least_qua
     over half of its words repeat in windows of three.  Others are kept by
     their quality.  Null and empty texts fail.  The measured rows are written
     to the shared checkpoint folder once and read for both the estimate and
-    the result, so select only the columns that you need first.
+    the result; without ``keep_text`` the text isn't among them.
     """
-    found = materialize(measured(docs.drop("measures", "votes", "quality", "base_failed", "kept"), text)
-                        .withColumn("votes", F.struct(*vote_columns())))
+    found = measured(docs.drop("measures", "votes", "quality", "base_failed", "kept"), text)
+    found = materialize((found if keep_text else found.drop(text)).withColumn("votes", F.struct(*vote_columns())))
     failed = (F.col("measures.n_words") < least_words) | (
         100 * F.col("measures.n_repeat_words") > 50 * F.col("measures.n_words"))
     found = found.withColumn("base_failed", failed)
