@@ -28,7 +28,7 @@ WEIGHTS = (5, 2, 1)
 BLOCK_WORDS = 64
 SHARDS = 64
 # Documents whose words are numbered together, and slots made from one row.
-BUCKET_DOCS = 20_000
+BUCKET_DOCS = 2_000
 SLOT_RUN = 10_000
 
 
@@ -123,6 +123,8 @@ class Mix:
             [(r.source, i, -(-r.docs // BUCKET_DOCS), r["size"], wanted[i], max(1, blocks[i]),
               permutation(max(1, blocks[i]), seed + i)) for i, r in enumerate(rows)],
             "name string, source_no int, buckets long, source_size long, target double, n_blocks long, keys array<long>"))
+        # Enough tasks for the slots; they come from a few rows, so nothing else tells Spark.
+        self.slot_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), sum(slots) // 1_000_000)
         self.plan = spark.createDataFrame(draw_shards(slots, shards, seed),
                                           "shard int, source_no int, first long, slots long")
 
@@ -153,7 +155,7 @@ class Mix:
         """Every slot of the mix: ``shard``, ``position`` (order in the shard),
         ``source_no`` and ``block``, the index of the block that fills it."""
         runs = self.plan.selectExpr("*", f"explode(sequence(0L, (slots - 1) div {SLOT_RUN})) as run")
-        numbers = runs.repartition("shard", "source_no", "run").selectExpr(
+        numbers = runs.repartition(self.slot_tasks, "shard", "source_no", "run").selectExpr(
             "shard", "source_no",
             f"explode(sequence(first + run * {SLOT_RUN}, first + least(slots, (run + 1) * {SLOT_RUN}) - 1)) as number")
         n = F.col("n_blocks")
