@@ -45,7 +45,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is toxic; a fifth of the labels is held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~_held_out(5, 0))
-    scored = toxicity.score_toxicity(docs, docs.join(labels, "doc_id"))
+    scored = toxicity.score_toxicity(docs, labels)
     return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
 

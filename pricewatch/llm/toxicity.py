@@ -182,26 +182,29 @@ def _score(batches, examples):
                                "evidence": pa.array(evidence, pa.list_(pa.string()))})
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, examples: int = EXAMPLES) -> DataFrame:
-    """``docs`` with ``score``, the probability that ``text`` is toxic, and
-    ``evidence``, the ids of the nearest examples; columns so named are replaced.
+def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> DataFrame:
+    """``docs`` (``doc_id``, ``text``) with ``score``, the probability that the
+    text is toxic, and ``evidence``, the ids of the nearest examples; columns
+    so named are replaced.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``toxic`` (1 or 0; null is no
-    label); some ``examples`` of each class are used, chosen by a hash.  Texts
+    ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; null is no label).  Some
+    ``examples`` documents of each class are used, chosen by a hash.  Texts
     without a telling word, null and empty ones too, get the share of toxic
     examples among such texts.  Without labels all scores are 0.
     """
     spark = docs.sparkSession
     prepare_python(spark)
     columns = [c for c in docs.columns if c not in ("score", "evidence")]
-    labelled = labelled.where("toxic in (0, 1)").select(
-        F.col("doc_id").cast("string").alias("id"), "text", (F.col("toxic") == 1).alias("toxic"))
-    sizes = {row.toxic: row["count"] for row in labelled.groupBy("toxic").count().collect()}
-    if not sizes:
-        return docs.select(*columns, F.lit(0.0).alias("score"), F.array().cast("array<string>").alias("evidence"))
+    labels = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", (F.col("toxic") == 1).alias("toxic")).distinct()
+    sizes = {row.toxic: row["count"] for row in labels.groupBy("toxic").count().collect()}
     chance = F.when(F.col("toxic"), examples / sizes.get(True, 1)).otherwise(examples / sizes.get(False, 1))
-    place = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 20)
-    rows = sorted(labelled.where(place < chance).collect(), key=lambda r: (r.id or "", r.text or ""))
+    sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20) < chance)
+    # The sample has some 2 * examples ids, so only their texts move.
+    rows = docs.select(F.col("doc_id"), "text").join(F.broadcast(sample), "doc_id").select(
+        F.col("doc_id").cast("string").alias("id"), "text", "toxic").collect() if sizes else []
+    rows.sort(key=lambda r: (r.id, r.text or "", r.toxic))
+    if not rows:
+        return docs.select(*columns, F.lit(0.0).alias("score"), F.array().cast("array<string>").alias("evidence"))
     texts, toxic = pa.array([r.text for r in rows], pa.string()), np.array([r.toxic for r in rows], bool)
     known = telling_words(texts, toxic)
     counts = docs.select("text").mapInArrow(
