@@ -6,13 +6,14 @@ word n-grams, found exactly.
    in elements, so two similar sets agree on a whole part.  The hash of each
    part is a key.  The number of parts follows the set's size band, and a
    set near a band's lower end also emits the keys of the band below.
-3. Sets that share a key fall into one candidate group.  Groups are small,
-   as unrelated texts hardly ever agree on a whole part.
-4. Candidate groups are compared in tiles of bounded size.  In a tile,
-   hashed bitmaps bound the overlap from above by bit counts, and sorted
-   arrays are intersected only for pairs that pass and aren't connected yet.
+3. Sets that share a key are compared by hashed bitmaps, whose bit counts
+   bound the overlap from above.  What passes forms candidate groups.
+4. In candidate groups the sorted arrays themselves are intersected, for
+   pairs that pass the bound and aren't connected yet.
 5. Linked sets form components, however many copies each set has.
 
+Steps 3 and 4 work on tiles: pairs of blocks of a group, of bounded size.
+
 Copies of one set are compared once.  A tile returns the links of a spanning
 forest, never all pairs of a group.
 """
@@ -34,6 +35,8 @@ from pricewatch.session import materialize, prepare_python
 
 # Sets compared in one task at a time: two blocks of half this number.
 TILE_SETS = 4096
+# A power of two.
+BITMAP_BITS = 2048
 # Ratio of the largest to the smallest set size of a band.
 BAND_RATIO = 1.5
 BAND_STARTS = [math.ceil(BAND_RATIO**k) for k in range(90)]
@@ -80,6 +83,13 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def bitmap(grams: np.ndarray) -> bytes:
+    """Bits of a set: each tells whether an odd number of elements hash to it,
+    so two bitmaps differ in no more bits than their sets do in elements."""
+    odd = np.bincount((mix(grams) >> np.uint64(64 - BITMAP_BITS.bit_length() + 1)).astype(np.int64), minlength=BITMAP_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
 def text_sets(column: pa.Array, n: int) -> list[np.ndarray]:
     """Sorted distinct hashes of the ``n``-word shingles of each text, A-Z in
     lower case; a shorter text is one shingle, one without words has none."""
@@ -103,6 +113,7 @@ def _describe(batches, n: int, percent: int):
             "row_key": batch.column("row_key"),
             "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
             "set_id": pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
+            "bits": pa.array([bitmap(s) if len(s) else None for s in sets], pa.binary()),
             "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys).view(np.int64) if keys else [], pa.int64())),
         })
 
@@ -115,42 +126,28 @@ def _candidate_sets(batches, n: int):
         keep = [i for i, (a, b) in enumerate(zip(ids, batch.column("set_id").to_pylist())) if a == b]
         yield pa.record_batch({
             "component": batch.column("component").take(pa.array(keep, pa.int64())),
-            "blocks": batch.column("blocks").take(pa.array(keep, pa.int64())),
             "set_id": pa.array([ids[i] for i in keep], pa.int64()),
+            "n_shingles": pa.array([len(sets[i]) for i in keep], pa.int64()),
+            "bits": pa.array([bitmap(sets[i]) for i in keep], pa.binary()),
             "grams": pa.array([sets[i].tobytes() for i in keep], pa.binary()),
         })
 
 
-def bitmaps(sets: list[np.ndarray], bits: int) -> np.ndarray:
-    """One row of 64-bit words per set.  A bit tells whether an odd number of
-    elements hash to it, so two rows differ in no more bits than the sets do
-    in elements."""
-    shift = np.uint64(64 - (bits - 1).bit_length())
-    odd = np.stack([np.bincount((mix(s) >> shift).astype(np.int64), minlength=bits) & 1 for s in sets])
-    return np.packbits(odd.astype(np.uint8), axis=1).view(np.uint64)
-
-
-def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs of positions of similar sets that connect all sets which links
-    connect: a spanning forest of the graph of similar sets."""
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    sets = [sets[i] for i in order]
-    sizes = np.array([len(s) for s in sets])
+def spanning_links(sizes: np.ndarray, bits: np.ndarray, percent: int, similar=None) -> list[tuple[int, int]]:
+    """Pairs of positions that connect all sets which links connect: a
+    spanning forest.  Sets come by rising size, with a row of ``bits`` each.
+    Two are linked if their bitmaps allow it and ``similar(i, j)`` holds."""
     apart = np.array([most_apart(t, percent) for t in range(2 * int(sizes[-1]) + 1)])
-    bits = min(1 << 14, max(256, 1 << (4 * int(apart[-1]) + 1).bit_length()))
-    marks = bitmaps(sets, bits)
-    group = np.arange(len(sets))
-    links = []
-    for i in range(1, len(sets)):
+    group, links = np.arange(len(sizes)), []
+    for i in range(1, len(sizes)):
         low = int(np.searchsorted(sizes[:i], -(-percent * sizes[i] // 100)))
-        differ = np.bitwise_count(marks[low:i] ^ marks[i]).sum(axis=1, dtype=np.int64)
+        differ = np.bitwise_count(bits[low:i] ^ bits[i]).sum(axis=1, dtype=np.int64)
         near = np.flatnonzero(differ <= apart[sizes[low:i] + sizes[i]]) + low
         near = near[np.argsort(differ[near - low], kind="stable")]
         while len(near):
             j = int(near[0])
-            shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
-                links.append((order[i], order[j]))
+            if similar is None or similar(i, j):
+                links.append((i, j))
                 group[group == group[j]] = group[i]
                 near = near[group[near] != group[i]]
             else:
@@ -158,12 +155,42 @@ def linked_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _compare_tile(tile: pa.Table, percent: int) -> pa.Table:
-    ids = tile.column("set_id").to_numpy()
-    _, first = np.unique(ids, return_index=True)
-    sets = [np.frombuffer(tile.column("grams")[int(i)].as_py(), np.uint64) for i in first]
-    pairs = np.array(linked_pairs(sets, percent), np.int64).reshape(-1, 2)
-    return pa.table({"a": ids[first[pairs[:, 0]]], "b": ids[first[pairs[:, 1]]]})
+def compare_tile(tile: pa.Table, percent: int) -> pa.Table:
+    """Links of a tile of sets: by their elements if it has ``grams``, or else
+    by their bitmaps alone."""
+    ids, first = np.unique(tile.column("set_id").to_numpy(), return_index=True)
+    sizes = tile.column("n_shingles").to_numpy()[first]
+    order = np.argsort(sizes, kind="stable")
+    ids, first, sizes = ids[order], first[order], sizes[order]
+    bits = np.frombuffer(b"".join(tile.column("bits").take(pa.array(first)).to_pylist()), np.uint64).reshape(len(ids), -1)
+    similar = None
+    if "grams" in tile.column_names:
+        sets = [np.frombuffer(g, np.uint64) for g in tile.column("grams").take(pa.array(first)).to_pylist()]
+
+        def similar(i: int, j: int) -> bool:
+            shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            return 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared)
+
+    pairs = np.array(spanning_links(sizes, bits, percent, similar), np.int64).reshape(-1, 2)
+    return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+
+
+def tile_links(rows: DataFrame, percent: int, tile_sets: int) -> DataFrame:
+    """Links within each ``component`` of ``rows`` of sets.  A component of up
+    to half a tile is one tile; a larger one is cut into blocks, and each
+    pair of blocks is a tile."""
+    half = tile_sets // 2
+    sizes = (rows.groupBy("component").agg(F.ceil(F.count("*") / half).cast("int").alias("blocks")))
+    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
+        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != block))
+    tiles = (rows.join(sizes, "component").withColumn("other", F.explode(others))
+             .withColumns({"i": F.least(block, "other"), "j": F.greatest(block, "other")}).drop("blocks", "other"))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return compare_tile(tile, percent)
+
+    return tiles.groupBy("component", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_sets: int = TILE_SETS) -> DataFrame:
@@ -182,33 +209,22 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_sets: i
     found = materialize(
         docs.select("row_key", "text")
         .mapInArrow(partial(_describe, n=n, percent=percent),
-                    "row_key long, n_shingles long, set_id long, keys array<long>"))
+                    "row_key long, n_shingles long, set_id long, bits binary, keys array<long>"))
 
     keyed = found.select("set_id", F.explode("keys").alias("key"))
     shared = (keyed.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last"))
               .where("a < last").select("key", "a"))
-    candidates = connected_components(
-        keyed.join(shared, "key").where("a != set_id").select("a", F.col("set_id").alias("b")))
-
-    # One row of each candidate set, and into how many blocks its group is cut.
-    half = tile_sets // 2
-    sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / half).cast("int").alias("blocks"))
+    # Each set meets the others of its keys under the smallest set of the key.
+    met = keyed.join(shared, "key").select(F.col("a").alias("component"), "set_id").distinct()
     one_row = found.where("set_id is not null").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
-    chosen = (one_row.join(candidates.withColumnRenamed("node", "set_id"), "set_id")
-              .join(sizes, "component"))
-    sets = docs.select("row_key", "text").join(chosen, "row_key").mapInArrow(
-        partial(_candidate_sets, n=n), "component long, blocks int, set_id long, grams binary")
-    # Each pair of blocks is a tile; a group of one block is one tile.
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != block))
-    tiles = sets.withColumn("other", F.explode(others)).select(
-        "component", F.least(block, "other").alias("i"), F.greatest(block, "other").alias("j"), "set_id", "grams")
+    described = found.select("row_key", "set_id", "n_shingles", "bits")
+    by_bits = described.join(one_row, ["row_key", "set_id"]).dropDuplicates(["set_id"]).drop("row_key")
+    candidates = connected_components(tile_links(met.join(by_bits, "set_id"), percent, tile_sets))
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, percent)
-
-    links = tiles.groupBy("component", "i", "j").applyInArrow(compare, "a long, b long")
+    chosen = one_row.join(candidates.withColumnRenamed("node", "set_id"), "set_id")
+    sets = docs.select("row_key", "text").join(chosen, "row_key").mapInArrow(
+        partial(_candidate_sets, n=n), "component long, set_id long, n_shingles long, bits binary, grams binary")
+    links = tile_links(materialize(sets), percent, tile_sets)
 
     groups = connected_components(links).withColumnRenamed("node", "set_id")
     rows = (docs.select("row_key", "doc_id").join(
