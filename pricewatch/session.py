@@ -7,6 +7,7 @@ import os
 import tempfile
 import uuid
 import zipfile
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -70,15 +71,45 @@ def materialize(df):
     reuse: the plan no longer grows with every reuse, the stage is computed
     once (a reliable RDD checkpoint would compute it twice), a lost executor
     never recomputes it, and later joins plan on the table's real size.
-    Stage tables go to ``<checkpoint dir>/pricewatch-stages/<id>``; they are
-    not removed, since the returned DataFrame reads them lazily.
+    Stage tables go to ``<checkpoint dir>/pricewatch-stages/<id>`` and stay
+    there, since the returned DataFrame reads them lazily; a caller that knows
+    when they are done with records them with ``stage_tables``.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/pricewatch-stages/{uuid.uuid4().hex}"
+    for tables in _recorded:
+        tables.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
+_recorded: list[list[str]] = []
+
+
+@contextmanager
+def stage_tables():
+    """Lists the stage tables that are written inside the ``with`` block."""
+    tables: list[str] = []
+    _recorded.append(tables)
+    try:
+        yield tables
+    finally:
+        # By identity: lists of nested blocks may be equal.
+        _recorded[:] = [t for t in _recorded if t is not tables]
+
+
+def drop_stage_tables(spark: SparkSession, tables: list[str], unless_read_by=None) -> list[str]:
+    """Delete ``tables``, a list from ``stage_tables``, except those that the
+    DataFrame ``unless_read_by`` still reads; returns what is left."""
+    in_use = unless_read_by.inputFiles() if unless_read_by is not None and tables else []
+    left = [t for t in tables if any(t.rpartition("/")[2] in f for f in in_use)]
+    for table in tables:
+        if table not in left:
+            path = spark._jvm.org.apache.hadoop.fs.Path(table)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return left
+
+
 def spread(df, *keys):
     """Spread rows over enough tasks for CPU-heavy Python parsing.
 
