@@ -2,11 +2,15 @@
 
 Each stage takes the documents that the stage before kept, written as Parquet
 and read again, so a lost executor or a restart costs one stage at most.  All
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``.  The tables that a stage
+writes on its way are deleted when the next one starts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +19,34 @@ from pricewatch.llm.line_dedup import remove_repeated_lines
 from pricewatch.llm.mixing import Mix
 from pricewatch.llm.quality_rules import good_documents
 from pricewatch.llm.similarity import one_per_group
-from pricewatch.session import materialize
+from pricewatch.session import drop_stage_tables, materialize, stage_tables
 from pricewatch.sources.tables import read_table
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_left: list[str] = []
+
+
+def stage(function: Stage) -> Stage:
+    """Deletes what earlier stages left, unless ``docs`` still reads it."""
+    @wraps(function)
+    def tidy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        _left[:] = drop_stage_tables(spark, _left, docs)
+        with stage_tables() as written:
+            result = function(spark, docs, tables_dir)
+        _left.extend(written)
+        return result
+    return tidy
+
+
+@stage
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     return good_documents(docs)
 
 
+@stage
 def repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages of earlier ones; those of which nothing is
     left go."""
@@ -33,16 +56,19 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return cut.select(*docs.columns)
 
 
+@stage
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles."""
     return one_per_group(docs, n=5, percent=80)
 
 
+@stage
 def benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no copy of a benchmark item."""
     return without_benchmark_copies(docs, read_table(spark, tables_dir, "benchmark"))
 
 
+@stage
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Blocks of text, mixed from all sources by weight, in shards."""
     return Mix(docs).blocks()
@@ -60,6 +86,6 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the table ``documents``."""
     docs = read_table(spark, tables_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir))
+    for _, function in STAGES:
+        docs = materialize(function(spark, docs, tables_dir))
     return docs

@@ -104,20 +104,27 @@ def set_id(grams: np.ndarray) -> int:
         return int(mix(mix(grams).sum(keepdims=True) + np.uint64(len(grams)))[0].astype(np.int64))
 
 
-def _describe(batches, n: int, percent: int):
+def _describe(batches, n: int):
     for batch in batches:
         sets = text_sets(batch.column("text"), n)
-        keys = [part_keys(s, percent) if len(s) else s for s in sets]
-        ends = np.cumsum([0] + [len(k) for k in keys])
         yield pa.record_batch({
-            "row_key": batch.column("row_key"),
+            "row_key": batch.column("row_key"), "doc_id": batch.column("doc_id"),
             "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
             "set_id": pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
             "bits": pa.array([bitmap(s) if len(s) else None for s in sets], pa.binary()),
-            "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys).view(np.int64) if keys else [], pa.int64())),
         })
 
 
+def _keys(batches, n: int, percent: int):
+    for batch in batches:
+        sets = [s for s in text_sets(batch.column("text"), n) if len(s)]
+        keys = [part_keys(s, percent) for s in sets]
+        ends = np.cumsum([0] + [len(k) for k in keys])
+        flat = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
+        yield pa.record_batch({"set_id": pa.array([set_id(s) for s in sets], pa.int64()),
+                               "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))})
+
+
 def _candidate_sets(batches, n: int):
     for batch in batches:
         sets = text_sets(batch.column("text"), n)
@@ -196,60 +203,60 @@ def tile_links(rows: DataFrame, percent: int, tile_sets: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_sets: int = TILE_SETS) -> DataFrame:
     """The group of each row of ``docs`` (``doc_id``, ``text``).
 
-    Returns ``row_key`` (hash of id and text), ``doc_id``, ``n_shingles`` and
+    Returns ``row_key`` (hash of id and text), ``doc_id``, ``n_shingles``,
     ``component_id``: the smallest ``doc_id`` that the row reaches by links
-    between texts of which at least ``percent`` of all shingles of ``n``
-    words are shared.  Texts without words link with nothing and form their
-    own group.  Rows without an id take part; a group of only such rows has a
-    null ``component_id``.  Repeated rows are in one group.
+    between texts that share at least ``percent`` of all their shingles of
+    ``n`` words, and ``first_key``, the ``row_key`` of the row with that id.
+    Texts without words link with nothing.  Rows without an id take part; a
+    group of only such rows has a null ``component_id``.  Repeated rows are in
+    one group.
     """
     spark = docs.sparkSession
     prepare_python(spark)
+    id_type = dict(docs.dtypes)["doc_id"]
     docs = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
-    found = materialize(
-        docs.select("row_key", "text")
-        .mapInArrow(partial(_describe, n=n, percent=percent),
-                    "row_key long, n_shingles long, set_id long, bits binary, keys array<long>"))
+    found = materialize(docs.mapInArrow(
+        partial(_describe, n=n), f"row_key long, doc_id {id_type}, n_shingles long, set_id long, bits binary"))
 
-    keyed = found.select("set_id", F.explode("keys").alias("key"))
+    # Computed for the count and again for the join: quicker to make than to store.
+    keyed = docs.select("text").mapInArrow(partial(_keys, n=n, percent=percent), "set_id long, keys array<long>").select(
+        "set_id", F.explode("keys").alias("key"))
     shared = (keyed.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last"))
               .where("a < last").select("key", "a"))
     # Each set meets the others of its keys under the smallest set of the key.
     met = keyed.join(shared, "key").select(F.col("a").alias("component"), "set_id").distinct()
     one_row = found.where("set_id is not null").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
-    described = found.select("row_key", "set_id", "n_shingles", "bits")
-    by_bits = described.join(one_row, ["row_key", "set_id"]).dropDuplicates(["set_id"]).drop("row_key")
-    candidates = connected_components(tile_links(met.join(by_bits, "set_id"), percent, tile_sets))
+    by_bits = (found.select("row_key", "set_id", "n_shingles", "bits").join(one_row, ["row_key", "set_id"])
+               .dropDuplicates(["set_id"]).drop("row_key"))
+    candidates = connected_components(tile_links(materialize(met).join(by_bits, "set_id"), percent, tile_sets))
 
-    chosen = one_row.join(candidates.withColumnRenamed("node", "set_id"), "set_id")
+    # Stored, so that Spark knows its size before it decides how to join the texts.
+    chosen = materialize(one_row.join(candidates.withColumnRenamed("node", "set_id"), "set_id"))
     sets = docs.select("row_key", "text").join(chosen, "row_key").mapInArrow(
         partial(_candidate_sets, n=n), "component long, set_id long, n_shingles long, bits binary, grams binary")
-    links = tile_links(materialize(sets), percent, tile_sets)
+    groups = connected_components(tile_links(materialize(sets), percent, tile_sets)).withColumnRenamed("node", "set_id")
 
-    groups = connected_components(links).withColumnRenamed("node", "set_id")
-    rows = (docs.select("row_key", "doc_id").join(
-                found.select("row_key", "n_shingles", "set_id").distinct(), "row_key")
-            .join(groups, "set_id", "left")
-            # Texts without words have no set and are groups of their own.
-            .withColumn("component", F.coalesce("component", "set_id", "row_key"))
-            .withColumn("no_words", F.col("set_id").isNull()))
-    rows = materialize(rows)
-    smallest = rows.groupBy("component", "no_words").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(smallest, ["component", "no_words"]).select("row_key", "doc_id", "n_shingles", "component_id")
+    # A text without words is a group of its own.
+    rows = (found.drop("bits").join(groups, "set_id", "left")
+            .withColumn("group", F.struct(F.col("set_id").isNull(), F.coalesce("component", "set_id", "row_key"))))
+    first = rows.groupBy("group").agg(
+        F.min("doc_id").alias("component_id"),
+        F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first_key"))
+    return rows.join(first, "group").select("row_key", "doc_id", "n_shingles", "component_id", "first_key")
 
 
 def one_per_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that with the
     smallest id.
 
-    Columns stay as they are.  Rows without an id are kept if no row of
-    their group has one and their text is the group's first by hash.  Of
-    repeated rows with the kept id, one stays.
+    Columns stay as they are.  Of several rows with that id, and in a group
+    without ids, the one with the smallest hash of id and text stays; of
+    repeated rows, one.
     """
-    groups = near_duplicates(docs, n, percent)
-    keep = (groups.where("doc_id <=> component_id").groupBy("component_id")
-            .agg(F.min("row_key").alias("row_key")).where("component_id is not null").select("row_key")
-            .unionByName(groups.where("component_id is null").select("row_key")))
-    columns = docs.columns
-    packed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.struct(*columns).alias("doc"))
-    return packed.join(keep.distinct(), "row_key", "left_semi").select("doc.*")
+    groups = materialize(near_duplicates(docs, n, percent).select("row_key", "first_key"))
+    packed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.struct(*docs.columns).alias("doc"))
+    # Both lists are short next to the texts, which then need no shuffle.
+    repeated = materialize(groups.where("row_key = first_key").groupBy("row_key").count().where("count > 1").select("row_key"))
+    gone = materialize(groups.where("row_key != first_key").select("row_key").unionByName(repeated).distinct())
+    once = packed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return packed.join(gone, "row_key", "left_anti").unionByName(once).select("doc.*")
