@@ -98,7 +98,8 @@ class TreeBuilder(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_starttag(self, tag, attrs):
-        attrs = {k: (v if v is not None else "") for k, v in attrs}
+        # Of two attributes with one name, the first counts.
+        attrs = {k: (v if v is not None else "") for k, v in reversed(attrs)}
         if tag == "image":
             tag = "img"
         self.start(tag, attrs)

@@ -112,5 +112,7 @@ def attachments(msg):
         if not is_attachment(part):
             continue
         data = part.get_payload(decode=True)
+        if data is None and part.get_content_type() == "message/rfc822":
+            data = b"".join(message.as_bytes() for message in part.get_payload())
         out.append((len(out), part.get_filename(), part.get_content_type(), data if data is not None else b""))
     return out

@@ -50,7 +50,7 @@ def clean_text(c) -> Column:
 
 def to_price(c) -> Column:
     """A number (or numeric text) as ``decimal(18,6)``, rounded half up."""
-    return F.round(col_of(c).try_cast("decimal(38,12)"), 6).try_cast(PRICE)
+    return F.round(col_of(c).try_cast("decimal(38,24)"), 6).try_cast(PRICE)
 
 
 def price_text_to_decimal(c) -> Column:

@@ -7,6 +7,7 @@ computes; the operators they chain live in :mod:`pricewatch.operators`.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -508,5 +509,7 @@ def model_extract(spark: SparkSession, root: str, model=None, store: str | None
 def _read_store(spark: SparkSession, path: str):
     try:
         return spark.read.schema(md.RESPONSE_SCHEMA).parquet(path)
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None

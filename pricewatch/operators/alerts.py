@@ -169,7 +169,7 @@ SELECT index_code AS sic,
        specification || ', ' || delivery_point AS specification,
        delivery_point, price_update_url,
        CASE WHEN isnan(last_index_price) OR isinf(last_index_price) THEN NULL
-            ELSE round(CAST(CAST(last_index_price AS VARCHAR) AS DECIMAL(38,12)), 6)::DECIMAL(18,6) END
+            ELSE round(CAST(CAST(last_index_price AS VARCHAR) AS DECIMAL(38,24)), 6)::DECIMAL(18,6) END
          AS last_index_price,
        split_part(index_price_end_date, 'T', 1) AS index_price_end_date,
        index_calculation, index_provider_code, index_provider_id.name AS provider_name

@@ -276,7 +276,7 @@ _ITEMS_SQL = f"""
 SELECT response_id, spider, batch_key, requested_at, CAST(pos - 1 AS INTEGER) AS item_pos,
        it->>'$.sic' AS sic,
        list_transform(CAST(json_extract(it, '$.most_recent_price') AS JSON[]),
-                      lambda e: round(CAST({_sql_strip("(e->>'$')")} AS DECIMAL(38,12)), 6)::DECIMAL(18,6)) AS prices,
+                      lambda e: round(CAST({_sql_strip("(e->>'$')")} AS DECIMAL(38,24)), 6)::DECIMAL(18,6)) AS prices,
        it->>'$.price_date' AS price_date_raw
 FROM (
   SELECT response_id, spider, batch_key, requested_at,

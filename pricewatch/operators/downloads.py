@@ -55,9 +55,10 @@ def latest_download(downloads: DataFrame) -> DataFrame:
 
 
 def load_text_documents(downloads: DataFrame) -> DataFrame:
-    """Text files decoded as UTF-8, line breaks untouched."""
+    """Text files decoded as UTF-8, line breaks untouched; invalid bytes
+    become U+FFFD."""
     t = downloads.where(kind_of(extension("path")) == "text")
-    return t.select("file_id", "spider", F.col("content").cast("string").alias("content"))
+    return t.select("file_id", "spider", F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
 
 
 def normalize_lines(texts: DataFrame) -> DataFrame:

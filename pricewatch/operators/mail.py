@@ -235,6 +235,10 @@ def trim_workbook_sheets(cells: DataFrame, profiles: DataFrame) -> DataFrame:
     return r.where(keep).select("spider", "message_id", "att_pos", "sheet", "row_no", "col_no", "value")
 
 
+# Fields may be as long as a file.
+csv.field_size_limit(2**31 - 1)
+
+
 def _csv_records(rec):
     text = bytes(rec["content"]).decode("utf-8", errors="replace")
     rows = list(csv.reader(io.StringIO(text, newline="")))

@@ -58,38 +58,21 @@ def line_reader_model(specs: list, content: str) -> str:
     return json.dumps({"items": items})
 
 
-# Most series sent in one request; larger batches are split into parts.
-MAX_SPECS_PER_REQUEST = 200
-
-
-def request_parts(members: DataFrame, max_specs: int = MAX_SPECS_PER_REQUEST) -> DataFrame:
-    """Requests' series lists: ``spider, batch_key, request_key, specs``.
-
-    A batch of up to ``max_specs`` series is one request keyed by its batch
-    key.  A larger batch (a whole source can hold a third of all series) is
-    split into ``ceil(n / max_specs)`` parts by a hash of the series code,
-    keyed ``<batch_key>#part<i>``; the part count comes from a partial
-    count per batch, so no step gathers a hot batch into one task before
-    the parts are formed.
-    """
-    sizes = members.groupBy("spider", "batch_key").agg(F.count(F.lit(1)).alias("_n"))
-    parts = F.ceil(F.col("_n") / F.lit(max_specs)).cast("int")
-    m = members.join(sizes, ["spider", "batch_key"]).withColumn(
-        "_part", F.when(parts > 1, F.pmod(F.xxhash64("sic"), parts)))
-    key = F.when(F.col("_part").isNull(), F.col("batch_key")).otherwise(
-        F.concat(F.col("batch_key"), F.lit("#part"), F.col("_part").cast("string")))
+def request_series(members: DataFrame) -> DataFrame:
+    """Each batch's sorted series, ``spider, batch_key, specs``: the list that
+    its one request carries."""
     pair = F.struct("sic", F.col("specification").isNull().alias("_nulls_last"), "specification")
-    g = m.withColumn("request_key", key).groupBy("spider", "batch_key", "request_key").agg(
-        F.sort_array(F.collect_list(pair)).alias("_p"))
-    return g.select("spider", "batch_key", "request_key", F.transform(
+    g = members.groupBy("spider", "batch_key").agg(F.sort_array(F.collect_list(pair)).alias("_p"))
+    return g.select("spider", "batch_key", F.transform(
         "_p", lambda p: F.struct(p["sic"].alias("sic"), p["specification"].alias("specification"))).alias("specs"))
 
 
-def model_requests(parts: DataFrame, documents: DataFrame) -> DataFrame:
-    """One request per batch part: its series and its batch's document
-    text, keyed ``spider, batch_key`` (the part's request key)."""
-    return parts.join(documents.select("spider", "batch_key", "content"), ["spider", "batch_key"]).select(
-        "spider", F.col("request_key").alias("batch_key"), "specs", "content")
+def model_requests(batches: DataFrame, documents: DataFrame) -> DataFrame:
+    """One request per batch: its series and the text of its document; of
+    several documents, all texts in order."""
+    texts = documents.where("content is not null").groupBy("spider", "batch_key").agg(
+        F.array_join(F.sort_array(F.collect_set("content")), "\n\n").alias("content"))
+    return batches.join(texts, ["spider", "batch_key"]).select("spider", "batch_key", "specs", "content")
 
 
 def pending_requests(requests: DataFrame, stored: DataFrame | None) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.operators import alerts as al
+from pricewatch.operators import categorize as cz
 from pricewatch.operators import downloads as dl
 from pricewatch.operators import extract as ex
 from pricewatch.operators import mail as ml
@@ -39,7 +40,14 @@ class Base:
     def __init__(self, t: Tables):
         self.clean = al.clean_alerts(t.alerts)
         self.enriched = al.enrich_alerts(self.clean, t.series_catalog, t.scrape_matchings)
-        self.work_list = materialize(rt.build_work_list(self.enriched, t.source_profiles, t.category_assignments))
+        labels = t.category_assignments
+        known = materialize(rt.build_work_list(self.enriched, t.source_profiles, labels, keep_batch_by=True))
+        # Series without a stored category are routed by the one that their wording suggests.
+        guessed = cz.categorize(cz.category_series(known, self.enriched), labels, t.guide_categories).where(
+            "not labelled and category is not null").select(
+            "sic", "category", F.lit("wording").alias("assigned_by"), F.lit(0).cast("timestamp").alias("assigned_at"))
+        self.work_list = materialize(rt.build_work_list(
+            self.enriched, t.source_profiles, labels.unionByName(guessed, allowMissingColumns=True)))
 
 
 def series_frequency(clean: DataFrame) -> DataFrame:
@@ -78,7 +86,7 @@ def file_quotes(files: DataFrame) -> DataFrame:
     kind = dl.kind_of(dl.extension("path"))
     texts = files.where(kind == "text").select(
         F.concat(F.lit("file:"), F.col("file_id").cast("string")).alias("doc_key"), "spider",
-        F.col("content").cast("string").alias("content"))
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
     pdf_texts = _text_of_elements(dl.load_pdf_elements(dl.pdf_files(files)))
     return ex.text_quotes(texts.unionByName(pdf_texts))
 
@@ -99,7 +107,7 @@ def web_source_extraction(t: Tables, base: Base | None = None) -> DataFrame:
     quote (date, prices and one-number price)."""
     base = base or Base(t)
     clean, wl = base.clean, base.work_list
-    members = rt.batch_members(wl).where(F.col("channel") == "web")
+    members = wl.where(F.col("routed") & (F.col("channel") == "web"))
     docs = materialize(web_batch_documents(members, t.snapshots, t.downloads))
     quotes = materialize(web_quotes(docs, t.snapshots, t.downloads))
     specs = materialize(members.join(docs, ["spider", "batch_key"], "left").join(
@@ -130,15 +138,19 @@ def file_stem(c) -> F.Column:
     return F.regexp_replace(base, r"[_-]?[0-9]+$", "")
 
 
-def mail_quotes(exported: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Quotes of kept attachments: trimmed workbook sheets, CSV cells, PDF
-    and text reports."""
-    trimmed = ml.trim_workbook_sheets(ml.load_workbook_cells(exported), profiles).select(
+def sheet_cells(exported: DataFrame) -> DataFrame:
+    """All valued cells of the kept workbooks."""
+    return ml.load_workbook_cells(exported).where("value is not null and value != ''").select(
         _att_key().alias("doc_key"), "spider", "sheet", "row_no", "col_no", "value")
-    sheets = trimmed.unionByName(ml.csv_cells(exported))
+
+
+def mail_quotes(exported: DataFrame) -> DataFrame:
+    """Quotes of kept attachments: every row of workbook sheets and CSV
+    files, PDF and text reports."""
+    sheets = sheet_cells(exported).unionByName(ml.csv_cells(exported))
     sheet_q = ex.table_quotes(ex.sheet_table_cells(sheets))
     texts = exported.where(F.col("content_type") == "text/plain").select(
-        _att_key().alias("doc_key"), "spider", F.col("content").cast("string").alias("content"))
+        _att_key().alias("doc_key"), "spider", F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
     pdfs = exported.where(F.col("content_type") == "application/pdf").select(
         _att_key().alias("doc_key"), "spider", "content")
     pdf_texts = dl.load_pdf_elements(pdfs).where(F.col("error").isNull()).groupBy("doc_key", "spider").agg(
@@ -178,17 +190,20 @@ def mail_source_extraction(t: Tables, base: Base | None = None) -> DataFrame:
     exported = materialize(ml.export_attachments(t.mail_archive, latest))
     # A sheet whose date row was trimmed away is dated by the e-mail that carried it.
     sent = latest.select(F.col("message_id").cast("string").alias("_mid"), F.to_date("received_at").alias("_sent"))
-    quotes = mail_quotes(exported, t.source_profiles).withColumn(
+    quotes = mail_quotes(exported).withColumn(
         "_mid", F.split("doc_key", ":").getItem(1)).join(sent, "_mid", "left")
     quotes = materialize(quotes.withColumn("quote_date", F.coalesce("quote_date", "_sent")).drop("_mid", "_sent"))
     docs = mail_batch_documents(members, exported, t.source_profiles)
     specs = materialize(members.select("sic", "spider", "specification", F.col("batch_key").alias("_bk")).join(
-        docs, ["sic", "spider"]).join(series_frequency(clean), ["sic", "spider"], "left"))
-    fixed = specs.where(F.col("_bk").isNotNull()).drop("_bk")
+        docs, ["sic", "spider"], "left").join(series_frequency(clean), ["sic", "spider"], "left"))
+    fixed = specs.where(F.col("_bk").isNotNull()).withColumn("batch_key", F.coalesce("batch_key", "_bk")).drop("_bk")
     by_file = specs.where(F.col("_bk").isNull()).drop("_bk")
     chosen = materialize(match_filenames(by_file, quotes).select("sic", "spider", "batch_key", "doc_key"))
-    by_file = by_file.join(chosen, ["sic", "spider", "batch_key", "doc_key"], "left_semi")
-    return _extracted(fixed.unionByName(by_file), quotes)
+    # A series that no file holds stays, without a document.
+    found = by_file.join(chosen, ["sic", "spider", "batch_key", "doc_key"], "left_semi")
+    missing = by_file.join(chosen, ["sic", "spider"], "left_anti").withColumns(
+        {"batch_key": F.lit(None).cast("string"), "doc_key": F.lit(None).cast("string")}).distinct()
+    return _extracted(fixed.unionByName(found).unionByName(missing), quotes)
 
 
 # ---- whole run -----------------------------------------------------------------------------------
@@ -226,19 +241,17 @@ def _text_of_elements(elements: DataFrame) -> DataFrame:
                      "\n").alias("content"))
 
 
-def mail_document_texts(exported: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Text of each kept attachment: trimmed sheet rows as ``a | b | c``
-    lines, CSV and text files as decoded, PDFs as their element lines."""
-    trimmed = ml.trim_workbook_sheets(ml.load_workbook_cells(exported), profiles).select(
-        _att_key().alias("doc_key"), "spider", "sheet", "row_no", "col_no", "value")
-    rows = trimmed.groupBy("doc_key", "spider", "sheet", "row_no").agg(
+def mail_document_texts(exported: DataFrame) -> DataFrame:
+    """Text of each kept attachment: all sheet rows as ``a | b | c`` lines,
+    CSV and text files as decoded, PDFs as their element lines."""
+    rows = sheet_cells(exported).groupBy("doc_key", "spider", "sheet", "row_no").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("col_no", "value"))), lambda c: c["value"]),
                      " | ").alias("line"))
     sheets = rows.groupBy("doc_key", "spider").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("sheet", "row_no", "line"))),
                                  lambda r: r["line"]), "\n").alias("content"))
     plain = exported.where(F.col("content_type").isin("text/csv", "text/plain")).select(
-        _att_key().alias("doc_key"), "spider", F.col("content").cast("string").alias("content"))
+        _att_key().alias("doc_key"), "spider", F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
     pdfs = _text_of_elements(dl.load_pdf_elements(exported.where(F.col("content_type") == "application/pdf").select(
         _att_key().alias("doc_key"), "spider", "content")))
     return sheets.unionByName(plain).unionByName(pdfs)
@@ -247,9 +260,7 @@ def mail_document_texts(exported: DataFrame, profiles: DataFrame) -> DataFrame:
 def model_requests(t: Tables) -> DataFrame:
     """One request per document batch: its sorted series and its document's
     text (web pages, downloaded reports and mail attachments)."""
-    clean = al.clean_alerts(t.alerts)
-    enriched = al.enrich_alerts(clean, t.series_catalog, t.scrape_matchings)
-    wl = materialize(rt.build_work_list(enriched, t.source_profiles, t.category_assignments))
+    wl = Base(t).work_list
     members = rt.batch_members(wl)
 
     web_docs = web_batch_documents(members.where(F.col("channel") == "web"), t.snapshots, t.downloads)
@@ -260,13 +271,13 @@ def model_requests(t: Tables) -> DataFrame:
     kind = dl.kind_of(dl.extension("path"))
     file_text = files.where(kind == "text").select(
         F.concat(F.lit("file:"), F.col("file_id").cast("string")).alias("doc_key"),
-        F.col("content").cast("string").alias("content")).unionByName(
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content")).unionByName(
         _text_of_elements(dl.load_pdf_elements(dl.pdf_files(files))).select("doc_key", "content"))
     web_texts = web_docs.join(page_text.unionByName(file_text), "doc_key").select("spider", "batch_key", "content")
 
     latest = ml.latest_source_message(ml.filter_messages(t.mail_archive, t.source_profiles))
     exported = materialize(ml.export_attachments(t.mail_archive, latest))
-    texts = mail_document_texts(exported, t.source_profiles)
+    texts = mail_document_texts(exported)
     first = ml.first_attachment(exported, t.source_profiles).select("spider", _att_key().alias("doc_key"))
     source_texts = first.join(texts.select("doc_key", "content"), "doc_key").select(
         "spider", F.col("spider").alias("batch_key"), "content")
@@ -274,7 +285,7 @@ def model_requests(t: Tables) -> DataFrame:
         .join(texts.select("doc_key", "content"), "doc_key").select("spider", "batch_key", "content")
 
     mail_members = wl.where(F.col("routed") & (F.col("channel") == "mail"))
-    quotes = materialize(mail_quotes(exported, t.source_profiles))
+    quotes = materialize(mail_quotes(exported))
     by_file = mail_batch_documents(mail_members.where(F.col("batch_key").isNull()), exported, t.source_profiles) \
         .join(mail_members.select("sic", "spider", "specification"), ["sic", "spider"]) \
         .withColumn("frequency", F.lit(None).cast("string"))
@@ -283,4 +294,4 @@ def model_requests(t: Tables) -> DataFrame:
         .select("sic", "spider", "batch_key", "specification", F.lit(True).alias("routed"))
     batch_rows = members.select("sic", "spider", "batch_key", "specification", "routed").unionByName(assigned)
     documents = web_texts.unionByName(source_texts).unionByName(file_texts)
-    return md.model_requests(md.request_parts(batch_rows), documents)
+    return md.model_requests(md.request_series(batch_rows), documents)

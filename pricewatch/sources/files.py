@@ -73,7 +73,7 @@ def read_saved_pages(spark: SparkSession, path: str, spider: str | None = None)
         F.col("modificationTime").alias("fetched_at"),
         F.col("modificationTime").alias("loaded_at"),
         F.lit(200).alias("status_code"),
-        F.col("content").cast("string").alias("html"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
     )
 
 

@@ -36,6 +36,7 @@ from pricewatch.operators import mail as ml
 from pricewatch.operators import reconcile as rc
 from pricewatch.operators.snapshots import latest_snapshot
 from pricewatch.session import checkpoint_dir
+from pricewatch.sources.tables import table_path
 
 
 # ---- locations and versioned outputs ------------------------------------------------------
@@ -88,16 +89,17 @@ def locations(spark: SparkSession, job: str, source_root: str) -> tuple[str, str
     return f"{base}/checkpoint", f"{base}/output"
 
 
-def read_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Table ``name`` of ``root`` as a file stream (its folder, or the one
-    Parquet file when the table is a single file)."""
-    folder = os.path.join(root, name)
-    single = os.path.join(root, f"{name}.parquet")
-    if not os.path.isdir(folder) and (os.path.exists(single) or "://" in root):
-        schema = spark.read.parquet(single).schema
-        return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(root)
-    schema = spark.read.parquet(folder).schema
-    return spark.readStream.schema(schema).parquet(folder)
+def read_stream(spark: SparkSession, root: str, name: str, max_files: int = 1000) -> DataFrame:
+    """Table ``name`` of ``root`` as a file stream: a folder of part files, or
+    one Parquet file.  A batch reads ``max_files`` files at most, so a
+    backlog is worked off in steps."""
+    path = table_path(root, name)
+    schema = spark.read.parquet(path).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory():
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -221,16 +221,17 @@ def test_token_chunks_preserve_text(spark, lines, budget):
             assert c.n_tokens <= budget or "\n" not in c.text
 
 
-def test_large_batches_become_bounded_request_parts(spark):
+def test_a_large_batch_is_one_request_and_done_once_answered(spark):
     from pricewatch.operators import model as md
     rows = [(f"US{i}", "big", "big", f"item {i}", True) for i in range(450)] + [("US9", "small", "k", None, True)]
     members = spark.createDataFrame(rows, "sic string, spider string, batch_key string, specification string, routed boolean")
-    parts = md.request_parts(members, max_specs=200).collect()
-    big = [p for p in parts if p.spider == "big"]
-    assert len(big) == 3 and {p.request_key for p in big} == {"big#part0", "big#part1", "big#part2"}
-    assert sum(len(p.specs) for p in big) == 450 and max(len(p.specs) for p in big) < 450
-    small = [p for p in parts if p.spider == "small"]
-    assert [(p.request_key, len(p.specs)) for p in small] == [("k", 1)]
+    texts = spark.createDataFrame([("big", "big", "page"), ("small", "k", "one"), ("small", "k", "two")],
+                                  "spider string, batch_key string, content string")
+    requests = md.model_requests(md.request_series(members), texts)
+    assert {(r.spider, r.batch_key, len(r.specs), r.content) for r in requests.collect()} == {
+        ("big", "big", 450, "page"), ("small", "k", 1, "one\n\ntwo")}
+    answers = md.model_extract(requests.where("spider = 'big'"), lambda specs, text: '{"items": []}')
+    assert [r.batch_key for r in md.pending_requests(requests, answers).collect()] == ["k"]
 
 
 def test_attachments_are_stored_partitioned_by_source(spark, mailbox, scratch_dir):
