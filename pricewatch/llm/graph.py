@@ -43,3 +43,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(_stars(edges))
     return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))
+
+
+def forest_roots(parents: DataFrame) -> DataFrame:
+    """(node, root) for every row of ``parents`` (``node``, ``parent``), in
+    which each node has one parent and nothing is its own ancestor.
+
+    Each round doubles how far a node looks up, so the longest path takes a
+    logarithm of its length, and each round is written as a table.
+    """
+    rows = materialize(parents.select("node", F.col("parent").alias("root")))
+    while True:
+        above = rows.select(F.col("node").alias("root"), F.col("root").alias("higher"))
+        rows = materialize(rows.select("node", "root").join(above, "root", "left").select(
+            "node", F.coalesce("higher", "root").alias("root"), F.col("higher").isNotNull().alias("moved")))
+        if rows.where("moved").isEmpty():
+            return rows.select("node", "root")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pricewatch.llm.graph import connected_components
+from pricewatch.llm.graph import forest_roots
 from pricewatch.session import materialize
 
 # "On Monday, A wrote:" above a quote, in some languages.
@@ -75,10 +75,10 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     parents = votes.groupBy("message_id", "sent_at").agg(
         F.max_by("original", F.struct(-F.col("level"), "n", "original")).alias("parent"))
     parents = materialize(parents)
-    roots = connected_components(parents.select(F.struct("sent_at", "message_id").alias("a"), F.col("parent").alias("b")))
+    roots = forest_roots(parents.select(F.struct("sent_at", "message_id").alias("node"), "parent"))
     own = F.filter("lines", lambda line: (line["level"] == 0) & ~line["words"].rlike(ATTRIBUTION))
     text = F.when(F.col("text").isNotNull(), F.trim(F.array_join(F.transform(own, lambda line: line["words"]), "\n")))
     return (lines.select("message_id", "sent_at", text.alias("text"))
             .join(parents.select("message_id", "sent_at", F.col("parent.message_id").alias("parent_id")), ["message_id", "sent_at"], "left")
-            .join(roots.select("node.*", F.col("component.message_id").alias("root")), ["message_id", "sent_at"], "left")
+            .join(roots.select("node.*", F.col("root.message_id").alias("root")), ["message_id", "sent_at"], "left")
             .select(F.coalesce("root", "message_id").alias("conversation_id"), "message_id", "parent_id", "sent_at", "text"))
