@@ -77,7 +77,8 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     parents = materialize(parents)
     roots = forest_roots(parents.select(F.struct("sent_at", "message_id").alias("node"), "parent"))
     own = F.filter("lines", lambda line: (line["level"] == 0) & ~line["words"].rlike(ATTRIBUTION))
-    text = F.when(F.col("text").isNotNull(), F.trim(F.array_join(F.transform(own, lambda line: line["words"]), "\n")))
+    text = F.when(F.col("text").isNotNull(), F.regexp_replace(
+        F.array_join(F.transform(own, lambda line: line["words"]), "\n"), "^\\s+|\\s+$", ""))
     return (lines.select("message_id", "sent_at", text.alias("text"))
             .join(parents.select("message_id", "sent_at", F.col("parent.message_id").alias("parent_id")), ["message_id", "sent_at"], "left")
             .join(roots.select("node.*", F.col("root.message_id").alias("root")), ["message_id", "sent_at"], "left")
