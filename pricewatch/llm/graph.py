@@ -52,10 +52,11 @@ def forest_roots(parents: DataFrame) -> DataFrame:
     Each round doubles how far a node looks up, so the longest path takes a
     logarithm of its length, and each round is written as a table.
     """
-    rows = materialize(parents.select("node", F.col("parent").alias("root")))
-    while True:
+    rows = materialize(parents.select("node", F.col("parent").alias("root"), F.lit(True).alias("moved")))
+    while not rows.where("moved").isEmpty():
         above = rows.select(F.col("node").alias("root"), F.col("root").alias("higher"))
-        rows = materialize(rows.select("node", "root").join(above, "root", "left").select(
-            "node", F.coalesce("higher", "root").alias("root"), F.col("higher").isNotNull().alias("moved")))
-        if rows.where("moved").isEmpty():
-            return rows.select("node", "root")
+        # Nodes that have found their root look no further.
+        looked = rows.where("moved").select("node", "root").join(above, "root", "left").select(
+            "node", F.coalesce("higher", "root").alias("root"), F.col("higher").isNotNull().alias("moved"))
+        rows = materialize(looked.unionByName(rows.where("not moved")))
+    return rows.select("node", "root")

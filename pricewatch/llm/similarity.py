@@ -31,10 +31,12 @@ from pyspark.sql import functions as F
 
 from pricewatch.llm.graph import connected_components
 from pricewatch.llm.words import gram_hashes, hash_words, mix
-from pricewatch.session import materialize, prepare_python
+from pricewatch.session import broadcast_small, materialize, prepare_python
 
 # Sets compared in one task at a time: two blocks of half this number.
 TILE_SETS = 4096
+# Most candidate sets, of 24 bytes each, that are broadcast.
+BROADCAST_SETS = 100_000
 # A power of two.
 BITMAP_BITS = 2048
 # Ratio of the largest to the smallest set size of a band.
@@ -224,14 +226,15 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_sets: i
     shared = (keyed.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last"))
               .where("a < last").select("key", "a"))
     # Each set meets the others of its keys under the smallest set of the key.
-    met = keyed.join(shared, "key").select(F.col("a").alias("component"), "set_id").distinct()
+    # Shared keys grow with the corpus, so they are never broadcast.
+    met = keyed.join(shared.hint("merge"), "key").select(F.col("a").alias("component"), "set_id").distinct()
     one_row = found.where("set_id is not null").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
     by_bits = (found.select("row_key", "set_id", "n_shingles", "bits").join(one_row, ["row_key", "set_id"])
                .dropDuplicates(["set_id"]).drop("row_key"))
     candidates = connected_components(tile_links(materialize(met).join(by_bits, "set_id"), percent, tile_sets))
 
-    # Stored, so that Spark knows its size before it decides how to join the texts.
-    chosen = materialize(one_row.join(candidates.withColumnRenamed("node", "set_id"), "set_id"))
+    # Up to so many rows (a few MB) go to the texts; beyond, both are shuffled.
+    chosen = broadcast_small(materialize(one_row.join(candidates.withColumnRenamed("node", "set_id"), "set_id")), BROADCAST_SETS)
     sets = docs.select("row_key", "text").join(chosen, "row_key").mapInArrow(
         partial(_candidate_sets, n=n), "component long, set_id long, n_shingles long, bits binary, grams binary")
     groups = connected_components(tile_links(materialize(sets), percent, tile_sets)).withColumnRenamed("node", "set_id")
