@@ -12,6 +12,8 @@ tokenizer.  It runs inside Spark tasks on one page at a time.
 from __future__ import annotations
 
 import html as _html
+import re
+from collections import Counter
 from html.parser import HTMLParser
 
 VOID = frozenset(
@@ -40,6 +42,11 @@ TABLE_SECTIONS = frozenset("tbody tfoot thead".split())
 TABLE_CONTEXT = frozenset("table tbody tfoot thead tr".split())
 CELL_BREAKERS = frozenset("caption col colgroup tbody td tfoot th thead tr".split())
 MARKER = None
+# Doctypes without quirks: plain ones, XHTML, HTML 4 strict, and the other
+# forms of HTML 4.01 if they name their definition's address.
+STANDARD_DOCTYPE = re.compile(
+    r"""doctype\s+html\s*($|system|public\s*["'][^"']*dtd\s"""
+    r"""(xhtml|html\s4\.01?//|html\s4\.01\s(transitional|frameset)//[^"']*["']\s*["']))""", re.IGNORECASE)
 
 
 class Node:
@@ -90,8 +97,7 @@ class TreeBuilder(HTMLParser):
 
     # -- tokenizer callbacks ------------------------------------------------
     def handle_decl(self, decl):
-        d = decl.strip().lower()
-        if d.startswith("doctype") and d.split()[1:2] == ["html"] and "public" not in d:
+        if STANDARD_DOCTYPE.match(decl.strip()):
             self.quirks = False
 
     def handle_startendtag(self, tag, attrs):
@@ -968,32 +974,34 @@ def cap_tables(doc: Node, head: int, tail: int) -> Node:
     return doc
 
 
-def serialize(node: Node) -> str:
-    """Markup of a node's children (HTML serialization)."""
-    out = []
-    _serialize_children(node, out)
-    return "".join(out)
-
-
 def _escape_text(s: str) -> str:
     return s.replace("&", "&amp;").replace("\xa0", "&nbsp;").replace("<", "&lt;").replace(">", "&gt;")
 
 
-def _serialize_children(node: Node, out):
-    raw = node.tag in ("script", "style", "xmp", "iframe", "noembed", "noframes", "plaintext")
-    for c in node.children:
-        if c.tag is None:
-            out.append(c.text if raw else _escape_text(c.text))
-            continue
-        attrs = "".join(
-            f' {k}="{v.replace("&", "&amp;").replace(chr(160), "&nbsp;").replace(chr(34), "&quot;")}"'
-            for k, v in c.attrs.items()
-        )
-        out.append(f"<{c.tag}{attrs}>")
-        if c.tag in VOID:
-            continue
-        _serialize_children(c, out)
-        out.append(f"</{c.tag}>")
+def _start_tag(node: Node) -> str:
+    attrs = "".join(
+        f' {k}="{v.replace("&", "&amp;").replace(chr(160), "&nbsp;").replace(chr(34), "&quot;")}"'
+        for k, v in node.attrs.items()
+    )
+    return f"<{node.tag}{attrs}>"
+
+
+def serialize(node: Node) -> str:
+    """Markup of a node's children (HTML serialization), however deep."""
+    raw = ("script", "style", "xmp", "iframe", "noembed", "noframes", "plaintext")
+    out, todo = [], list(reversed(node.children))
+    while todo:
+        n = todo.pop()
+        if isinstance(n, str):
+            out.append(n)
+        elif n.tag is None:
+            out.append(n.text if n.parent.tag in raw else _escape_text(n.text))
+        else:
+            out.append(_start_tag(n))
+            if n.tag not in VOID:
+                todo.append(f"</{n.tag}>")
+                todo.extend(reversed(n.children))
+    return "".join(out)
 
 
 def flatten_markup(markup: str) -> str:
@@ -1059,23 +1067,16 @@ def element_paths(doc: Node, tags=("a", "input", "button", "select", "textarea",
     the element's text nodes joined and stripped; attributes are the
     element's own as a dict.
     """
-    out = []
-    wanted = set(tags)
-
-    def walk(node, path):
-        counts, seen = {}, {}
-        for c in node.children:
-            if c.tag is not None:
-                counts[c.tag] = counts.get(c.tag, 0) + 1
-        for c in node.children:
-            if c.tag is None:
-                continue
-            seen[c.tag] = seen.get(c.tag, 0) + 1
+    out, todo = [], [(doc, "")]
+    while todo:
+        node, path = todo.pop()
+        if node.tag in tags:
+            out.append((node.tag, path, strip(" ".join(strip(t) for t in texts(node) if strip(t))), dict(node.attrs)))
+        children = [c for c in node.children if c.tag is not None]
+        counts, seen, below = Counter(c.tag for c in children), Counter(), []
+        for c in children:
+            seen[c.tag] += 1
             step = c.tag if counts[c.tag] == 1 else f"{c.tag}[{seen[c.tag]}]"
-            p = f"{path}/{step}"
-            if c.tag in wanted:
-                out.append((c.tag, p, strip(" ".join(strip(t) for t in texts(c) if strip(t))), dict(c.attrs)))
-            walk(c, p)
-
-    walk(doc, "")
+            below.append((c, f"{path}/{step}"))
+        todo.extend(reversed(below))
     return out

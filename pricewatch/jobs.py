@@ -7,6 +7,8 @@ computes; the operators they chain live in :mod:`pricewatch.operators`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -245,9 +247,10 @@ def pdf_documents(spark: SparkSession, root: str) -> DataFrame:
     return files.unionByName(att)
 
 
-def load_pdf_elements(spark: SparkSession, root: str) -> DataFrame:
-    """Ordered text elements of every PDF report (built-in text decoder)."""
-    return dl.load_pdf_elements(pdf_documents(spark, root))
+def load_pdf_elements(spark: SparkSession, root: str, pdf_decoder: dl.Decoder = dl.simple_pdf_decoder) -> DataFrame:
+    """Ordered text elements of every PDF report.  The built-in decoder reads
+    uncompressed text; here and below, callers can pass their own."""
+    return dl.load_pdf_elements(pdf_documents(spark, root), pdf_decoder)
 
 
 def concat_elements(spark: SparkSession, root: str) -> DataFrame:
@@ -303,9 +306,15 @@ def _exported(spark: SparkSession, root: str) -> DataFrame:
     return ml.export_attachments(Tables(spark, root).mail_archive, _latest_messages(spark, root))
 
 
-def export_attachments(spark: SparkSession, root: str) -> DataFrame:
-    """Usable attachments of each mail source's latest message."""
-    return _exported(spark, root).drop("content")
+def export_attachments(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Usable attachments of each mail source's latest message, stored for
+    reading in the new folder ``store``, partitioned by source: workbooks as
+    their trimmed sheet cells, other files as bytes.  Without ``store`` they go
+    to a new folder under the session's checkpoint folder."""
+    exported = materialize(_exported(spark, root))
+    cells = ml.trim_workbook_sheets(ml.load_workbook_cells(exported), Tables(spark, root).source_profiles)
+    ml.write_attachments(exported, cells, store or f"{checkpoint_dir(spark).rstrip('/')}/pricewatch-attachments/{uuid.uuid4().hex}")
+    return exported.drop("content")
 
 
 def first_attachment(spark: SparkSession, root: str) -> DataFrame:
@@ -384,29 +393,32 @@ def stream_reconcile_report(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- extraction and the whole run ---------------------------------------------------
 
-def table_quotes(spark: SparkSession, root: str) -> DataFrame:
+def table_quotes(spark: SparkSession, root: str,
+                 pdf_decoder: dl.Decoder = dl.simple_pdf_decoder) -> DataFrame:
     """Item, date and price fields of every tabulated document: good pages
     of web sources, text and PDF downloads, and kept mail attachments."""
     t = Tables(spark, root)
     web = t.source_profiles.where(pg.web_modes()).select("spider")
     pages = t.snapshots.where(F.col("status_code") == 200).join(broadcast_small(web), "spider", "left_semi")
     page_q = audit.page_quotes(pages)
-    file_q = audit.file_quotes(t.downloads)
+    file_q = audit.file_quotes(audit.download_files(t.downloads), pdf_decoder)
     latest = ml.latest_source_message(ml.filter_messages(t.mail_archive, t.source_profiles))
-    mail_q = audit.mail_quotes(ml.export_attachments(t.mail_archive, latest), t.source_profiles)
+    mail_q = audit.file_quotes(audit.attached_files(ml.export_attachments(t.mail_archive, latest)), pdf_decoder)
     return page_q.unionByName(file_q).unionByName(mail_q)
 
 
-def web_source_extraction(spark: SparkSession, root: str) -> DataFrame:
+def web_source_extraction(spark: SparkSession, root: str,
+                          pdf_decoder: dl.Decoder = dl.simple_pdf_decoder) -> DataFrame:
     """Latest published price and date of every web series, read from its
     batch's saved page or downloaded report."""
-    return audit.web_source_extraction(Tables(spark, root))
+    return audit.web_source_extraction(Tables(spark, root), pdf_decoder=pdf_decoder)
 
 
-def mail_source_extraction(spark: SparkSession, root: str) -> DataFrame:
+def mail_source_extraction(spark: SparkSession, root: str,
+                           pdf_decoder: dl.Decoder = dl.simple_pdf_decoder) -> DataFrame:
     """Latest published price and date of every mail series, read from its
     source's latest report e-mail."""
-    return audit.mail_source_extraction(Tables(spark, root))
+    return audit.mail_source_extraction(Tables(spark, root), pdf_decoder=pdf_decoder)
 
 
 def match_specifications(spark: SparkSession, root: str) -> DataFrame:
@@ -429,10 +441,11 @@ def match_filenames(spark: SparkSession, root: str) -> DataFrame:
         "left_semi").select("sic", "spider", F.col("batch_key").alias("file_stem"), "doc_key", "item", "score")
 
 
-def commodity_price_audit(spark: SparkSession, root: str) -> DataFrame:
+def commodity_price_audit(spark: SparkSession, root: str,
+                          pdf_decoder: dl.Decoder = dl.simple_pdf_decoder) -> DataFrame:
     """The whole run: the ranked discrepancy report of stored versus latest
     published prices, from the alert list and the collected documents."""
-    return audit.commodity_price_audit(Tables(spark, root))
+    return audit.commodity_price_audit(Tables(spark, root), pdf_decoder)
 
 
 def categorize_specs(spark: SparkSession, root: str) -> DataFrame:
@@ -442,7 +455,8 @@ def categorize_specs(spark: SparkSession, root: str) -> DataFrame:
     clean = al.clean_alerts(t.alerts)
     enriched = al.enrich_alerts(clean, t.series_catalog, t.scrape_matchings)
     wl = rt.build_work_list(enriched, t.source_profiles, t.category_assignments, keep_batch_by=True)
-    return cz.categorize(cz.category_series(wl, enriched), t.category_assignments, t.guide_categories)
+    return cz.categorize(cz.category_series(wl, enriched), t.category_assignments, t.guide_categories,
+                         wordings=cz.catalog_wordings(t.series_catalog))
 
 
 # ---- element search and token budgets ---------------------------------------------------
@@ -488,7 +502,8 @@ def chunk_by_tokens(spark: SparkSession, root: str) -> DataFrame:
     return tk.chunk_by_tokens(tk.count_tokens(docs), docs)
 
 
-def model_extract(spark: SparkSession, root: str, model=None, store: str | None = None) -> DataFrame:
+def model_extract(spark: SparkSession, root: str, model=None, store: str | None = None,
+                  pdf_decoder: dl.Decoder = dl.simple_pdf_decoder) -> DataFrame:
     """Answers of an extraction model for every document batch, stored one
     per batch.  Batches already answered in the store are not requested
     again.  Without a ``model`` the built-in line reader answers; without a
@@ -500,7 +515,7 @@ def model_extract(spark: SparkSession, root: str, model=None, store: str | None
         key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
         store = f"{checkpoint_dir(spark).rstrip('/')}/pricewatch-model/{key}/responses"
     stored = _read_store(spark, store)
-    requests = md.pending_requests(audit.model_requests(t), stored)
+    requests = md.pending_requests(audit.model_requests(t, pdf_decoder), stored)
     answers = md.model_extract(requests, model or md.line_reader_model)
     md.store_responses(answers, store)
     return spark.read.schema(md.RESPONSE_SCHEMA).parquet(store)

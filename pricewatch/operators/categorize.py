@@ -19,19 +19,19 @@ the place rule then picks the variant.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pricewatch.operators.routing import latest_category
 
-# Places outside the USA that price guides quote (lower-case words).
-FOREIGN_PLACES = (
-    "argentina", "brazil", "rotterdam", "europe", "eu", "canada", "mexico", "china", "india",
-    "malaysia", "indonesia", "ukraine", "hamburg", "antwerp", "netherlands", "germany", "france",
-    "spain", "uk", "australia", "thailand", "vietnam", "philippines", "paraguay", "uruguay", "chile",
-    "peru", "russia", "black", "asia",
-)
+# Regions, ports and short names outside the USA that price guides quote,
+# besides the names of countries.
+FOREIGN_PLACES = ("africa", "antwerp", "asia", "black sea", "eu", "europe", "hamburg", "rotterdam", "south america", "uk")
+# Countries whose names also mean a place in the USA, a product or the USA itself.
+AMBIGUOUS_COUNTRIES = ("american samoa", "georgia", "guam", "guinea", "jersey", "puerto rico", "turkey", "united states")
 # Products the guide files under animal fats whatever their wording says.
 ANIMAL_FAT_PRODUCTS = ("used cooking oil", "distillers corn oil")
 ORGANIC_PATTERN = r"\borganic\b|\bnon[- ]?gmo\b"
@@ -42,11 +42,25 @@ def words(c) -> F.Column:
     return F.array_distinct(F.filter(F.split(F.lower(c), r"[^a-z]+"), lambda w: F.length(w) > 1))
 
 
+def foreign_place(spark: SparkSession) -> str:
+    """A pattern for places outside the USA in lower-case text, with the
+    countries that Java knows."""
+    locale = spark._jvm.java.util.Locale
+    countries = {locale("", code).getDisplayCountry(locale.ENGLISH).lower() for code in locale.getISOCountries()}
+    names = sorted({c for c in countries if not c.startswith("u.s.")} - set(AMBIGUOUS_COUNTRIES) | set(FOREIGN_PLACES))
+    return r"(?<!\bnew )\b(" + "|".join(re.escape(name) for name in names) + r")(?!\w)"
+
+
+def catalog_wordings(catalog: DataFrame) -> DataFrame:
+    """(sic, text) of every series of the catalog."""
+    return catalog.select(F.col("index_code").alias("sic"), F.col("specification").alias("text"))
+
+
 def guide_structure(categories: DataFrame) -> DataFrame:
     """Per category: its base category (itself unless international) and
     flags for the organic and animal-fat categories, from the titles."""
     intl = categories.where(F.col("international")).select(
-        "category", F.lower(F.regexp_replace("title", r",?\s*international$", "")).alias("_prefix"))
+        "category", F.regexp_replace(F.lower("title"), r",?\s*international$", "").alias("_prefix"))
     local = categories.where(~F.col("international")).select(
         F.col("category").alias("base"), F.lower("title").alias("_t"))
     bases = intl.join(local, F.col("_t").startswith(F.col("_prefix"))).groupBy("category").agg(
@@ -54,14 +68,16 @@ def guide_structure(categories: DataFrame) -> DataFrame:
     return categories.join(bases, "category", "left").select(
         "category", F.coalesce("base", "category").alias("base"), "international",
         F.lower("title").contains("organic").alias("is_organic"),
-        F.lower("title").startswith("animal fats").alias("is_animal_fats"),
+        F.lower("title").startswith("animal fats").alias("is_animal_fats"), "title",
     )
 
 
 def categorize(series: DataFrame, assignments: DataFrame, categories: DataFrame,
-               smoothing: float = 1.0) -> DataFrame:
+               smoothing: float = 1.0, wordings: DataFrame | None = None) -> DataFrame:
     """One category per series (``sic, text``), learned from the latest
-    labels in ``assignments``.  Returns ``sic, category, labelled``."""
+    labels in ``assignments`` and the guide's own titles.  ``wordings`` (also
+    ``sic, text``) adds labelled series that aren't in ``series``.  Returns
+    ``sic, category, labelled``."""
     guide = guide_structure(categories)
     labels = latest_category(assignments).select("sic", "category")
     s = series.select("sic", "text").withColumn("_w", words(F.coalesce("text", F.lit(""))))
@@ -69,12 +85,16 @@ def categorize(series: DataFrame, assignments: DataFrame, categories: DataFrame,
     animal = F.lit(False)
     for product in ANIMAL_FAT_PRODUCTS:
         animal = animal | F.coalesce(F.lower("text").contains(product), F.lit(False))
-    foreign = F.arrays_overlap("_w", F.array(*[F.lit(p) for p in FOREIGN_PLACES]))
+    foreign = F.coalesce(F.lower("text").rlike(foreign_place(series.sparkSession)), F.lit(False))
     s = s.withColumn("_organic", organic).withColumn("_animal", animal).withColumn("_foreign", foreign)
 
     # Training rows: labelled series with a product category (organic labels say nothing of the product).
-    train = s.join(labels, "sic").join(guide.select("category", "base", "is_organic"), "category") \
-        .where(~F.col("is_organic"))
+    known = s.select("sic", "_w")
+    if wordings is not None:
+        known = known.unionByName(wordings.join(s, "sic", "left_anti").select("sic", words(F.coalesce("text", F.lit(""))).alias("_w")))
+    train = known.join(labels, "sic").join(guide.select("category", "base", "is_organic"), "category") \
+        .where(~F.col("is_organic")).select("base", "_w").unionByName(
+            guide.where(~F.col("is_organic") & ~F.col("international")).select("base", words("title").alias("_w")))
     tokens = train.select("base", F.explode("_w").alias("w"))
     n_class = train.groupBy("base").agg(F.count(F.lit(1)).alias("n_docs"))
     tok_class = tokens.groupBy("base").agg(F.count(F.lit(1)).alias("n_tok"))

@@ -8,6 +8,8 @@ expressions; PDFs go through a decoder the caller supplies, run per file in
 
 from __future__ import annotations
 
+import csv
+import io
 from typing import Callable, Iterable
 
 import pandas as pd
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pricewatch.functions.text import head_tail_lines as head_tail_expr
 from pricewatch.functions.text import normalize_lines as normalize_expr
+from pricewatch.functions.workbook import read_cells
 from pricewatch.session import prepare_python, spread
 
 # Reader kind per lower-cased file extension; anything else is unsupported.
@@ -75,6 +78,49 @@ def head_tail_lines(normalized: DataFrame) -> DataFrame:
     return normalized.select("file_id", head_tail_expr("content").alias("content"))
 
 
+# ---- workbook and CSV cells -------------------------------------------------------------------
+
+# Fields may be as long as a file.
+csv.field_size_limit(2**31 - 1)
+
+FILE_CELL_SCHEMA = ("doc_key string, spider string, sheet_pos int, sheet string, row_no int, col_no int, "
+                    "value string")
+
+
+def read_csv(data: bytes):
+    """Rows of a CSV file; invalid bytes become U+FFFD."""
+    return csv.reader(io.StringIO(bytes(data).decode("utf-8", errors="replace"), newline=""))
+
+
+def _file_cells(kind: str, name: str, content: bytes):
+    if kind == "workbook":
+        return [(pos, sheet, row, col, value) for sheet, pos, row, col, value in read_cells(content)]
+    return [(0, name, row, col, value) for row, values in enumerate(read_csv(content), start=1)
+            for col, value in enumerate(values, start=1)]
+
+
+def load_cells(files: DataFrame) -> DataFrame:
+    """Every non-blank cell of workbook and CSV files (``doc_key, spider,
+    kind, name, content`` rows), rows and columns counted from 1.  A CSV file
+    is one sheet; a file that cannot be read gives no cells."""
+    prepare_python(files.sparkSession)
+    columns = [f.split(" ")[0] for f in FILE_CELL_SCHEMA.split(", ")]
+
+    def run(batches):
+        for b in batches:
+            out = []
+            for key, spider, kind, name, content in zip(b["doc_key"], b["spider"], b["kind"], b["name"], b["content"]):
+                try:
+                    cells = _file_cells(kind, name, content)
+                except Exception:
+                    continue
+                out.extend((key, spider, *cell) for cell in cells if cell[-1] is not None and cell[-1].strip() != "")
+            yield pd.DataFrame.from_records(out, columns=columns)
+
+    tables = files.where(F.col("kind").isin("workbook", "csv")).select("doc_key", "spider", "kind", "name", "content")
+    return spread(tables, "doc_key").mapInPandas(run, FILE_CELL_SCHEMA)
+
+
 # ---- PDF elements ---------------------------------------------------------------------------
 
 ELEMENT_SCHEMA = "doc_key string, spider string, pos int, kind string, text string, error string"

@@ -9,9 +9,6 @@ table selects before any attachment is decoded.
 
 from __future__ import annotations
 
-import csv
-import io
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +16,8 @@ from pyspark.sql.window import Window
 
 from pricewatch.functions import mail as M
 from pricewatch.functions.workbook import read_cells
-from pricewatch.session import BROADCAST_ROWS, broadcast_small, prepare_python, spread
+from pricewatch.operators.downloads import read_csv
+from pricewatch.session import broadcast_small, prepare_python, spread
 
 # Media types of attachments worth reading.
 KEPT_TYPES = (
@@ -96,9 +94,7 @@ def filter_messages(archive: DataFrame, profiles: DataFrame) -> DataFrame:
     texts = _map(archive, _search, "message_id bigint, received_at timestamp, subject string, text string",
                  ["message_id", "received_at", "raw"])
     keys = profiles.where(F.col("mail_keyword").isNotNull()).select("spider", F.lower("mail_keyword").alias("_kw"))
-    if keys.count() > BROADCAST_ROWS:
-        raise ValueError(f"more than {BROADCAST_ROWS} mail keywords; match them in batches of sources")
-    keys = F.broadcast(keys)
+    keys = broadcast_small(keys)
     return texts.join(keys, F.instr(texts["text"], keys["_kw"]) > 0).select(
         "spider", "message_id", "received_at", "subject"
     )
@@ -235,13 +231,8 @@ def trim_workbook_sheets(cells: DataFrame, profiles: DataFrame) -> DataFrame:
     return r.where(keep).select("spider", "message_id", "att_pos", "sheet", "row_no", "col_no", "value")
 
 
-# Fields may be as long as a file.
-csv.field_size_limit(2**31 - 1)
-
-
 def _csv_records(rec):
-    text = bytes(rec["content"]).decode("utf-8", errors="replace")
-    rows = list(csv.reader(io.StringIO(text, newline="")))
+    rows = list(read_csv(rec["content"]))
     if not rows:
         return []
     header = [h.strip() for h in rows[0]]
@@ -267,29 +258,10 @@ def kept_attachment_files(archive: DataFrame, profiles: DataFrame) -> DataFrame:
     return export_attachments(archive, latest)
 
 
-def write_attachments(exported: DataFrame, trimmed_cells: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_attachments(exported: DataFrame, trimmed_cells: DataFrame, path: str) -> None:
     """Store kept attachments for reading, partitioned by source: workbooks
     as their trimmed sheet cells (``path/sheet_cells``), other files as bytes
-    (``path/files``)."""
+    (``path/files``).  Fails if ``path`` has them already."""
     files = exported.where(F.col("content_type") != WORKBOOK_TYPE)
-    files.write.mode(mode).partitionBy("spider").parquet(f"{path}/files")
-    trimmed_cells.write.mode(mode).partitionBy("spider").parquet(f"{path}/sheet_cells")
-
-
-def _csv_cells(rec):
-    text = bytes(rec["content"]).decode("utf-8", errors="replace")
-    key = f"mail:{rec['message_id']}:{rec['att_pos']}"
-    out = []
-    for r, row in enumerate(csv.reader(io.StringIO(text, newline="")), start=1):
-        for c, value in enumerate(row, start=1):
-            if value.strip() != "":
-                out.append((key, rec["spider"], rec["filename"], r, c, value))
-    return out
-
-
-def csv_cells(exported: DataFrame) -> DataFrame:
-    """Kept CSV attachments as long cells (1-based row and column), so they
-    are read like workbook sheets."""
-    c = exported.where(F.col("content_type") == "text/csv")
-    return _map(c, _csv_cells, "doc_key string, spider string, sheet string, row_no int, col_no int, value string",
-                ["spider", "message_id", "att_pos", "filename", "content"])
+    files.write.partitionBy("spider").parquet(f"{path}/files")
+    trimmed_cells.write.partitionBy("spider").parquet(f"{path}/sheet_cells")

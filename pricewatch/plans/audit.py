@@ -43,7 +43,8 @@ class Base:
         labels = t.category_assignments
         known = materialize(rt.build_work_list(self.enriched, t.source_profiles, labels, keep_batch_by=True))
         # Series without a stored category are routed by the one that their wording suggests.
-        guessed = cz.categorize(cz.category_series(known, self.enriched), labels, t.guide_categories).where(
+        guessed = cz.categorize(cz.category_series(known, self.enriched), labels, t.guide_categories,
+                                wordings=cz.catalog_wordings(t.series_catalog)).where(
             "not labelled and category is not null").select(
             "sic", "category", F.lit("wording").alias("assigned_by"), F.lit(0).cast("timestamp").alias("assigned_at"))
         self.work_list = materialize(rt.build_work_list(
@@ -80,18 +81,38 @@ def page_quotes(pages: DataFrame) -> DataFrame:
     return ex.table_quotes(ex.page_cells(pages))
 
 
-def file_quotes(files: DataFrame) -> DataFrame:
-    """Quotes of downloaded report files: text exports as they are, PDFs as
-    their text lines."""
-    kind = dl.kind_of(dl.extension("path"))
-    texts = files.where(kind == "text").select(
+def download_files(downloads: DataFrame) -> DataFrame:
+    """Downloads as report files: ``doc_key, spider, kind, name, content``."""
+    return downloads.select(
         F.concat(F.lit("file:"), F.col("file_id").cast("string")).alias("doc_key"), "spider",
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
-    pdf_texts = _text_of_elements(dl.load_pdf_elements(dl.pdf_files(files)))
-    return ex.text_quotes(texts.unionByName(pdf_texts))
+        dl.kind_of(dl.extension("path")).alias("kind"), F.col("path").alias("name"), "content")
 
 
-def web_quotes(docs: DataFrame, snapshots: DataFrame, downloads: DataFrame) -> DataFrame:
+def attached_files(exported: DataFrame) -> DataFrame:
+    """Kept attachments as report files, like ``download_files``."""
+    kind = F.when(F.col("content_type") == ml.WORKBOOK_TYPE, "workbook").when(
+        F.col("content_type") == "text/csv", "csv").when(F.col("content_type") == "application/pdf", "pdf").otherwise("text")
+    return exported.select(_att_key().alias("doc_key"), "spider", kind.alias("kind"), F.col("filename").alias("name"), "content")
+
+
+def file_lines(files: DataFrame, pdf_decoder: dl.Decoder) -> DataFrame:
+    """Text of the text and PDF files (``doc_key, spider, content``)."""
+    texts = files.where("kind = 'text'").select(
+        "doc_key", "spider", F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
+    elements = dl.load_pdf_elements(files.where("kind = 'pdf'"), pdf_decoder).where("error is null")
+    return texts.unionByName(elements.groupBy("doc_key", "spider").agg(F.array_join(
+        F.transform(F.sort_array(F.collect_list(F.struct("pos", "text"))), lambda e: e["text"]), "\n").alias("content")))
+
+
+def file_quotes(files: DataFrame, pdf_decoder: dl.Decoder = dl.simple_pdf_decoder) -> DataFrame:
+    """Quotes of report files: every row of workbook sheets and CSV files, the
+    lines of text files and PDFs."""
+    return ex.table_quotes(ex.sheet_table_cells(dl.load_cells(files))).unionByName(
+        ex.text_quotes(file_lines(files, pdf_decoder)))
+
+
+def web_quotes(docs: DataFrame, snapshots: DataFrame, downloads: DataFrame,
+               pdf_decoder: dl.Decoder = dl.simple_pdf_decoder) -> DataFrame:
     """Quotes of the chosen web documents only."""
     page_ids = docs.where(F.col("doc_key").startswith("page:")).select(
         F.substring_index("doc_key", ":", -1).cast("bigint").alias("snapshot_id")).distinct()
@@ -99,17 +120,18 @@ def web_quotes(docs: DataFrame, snapshots: DataFrame, downloads: DataFrame) -> D
     file_ids = docs.where(F.col("doc_key").startswith("file:")).select(
         F.substring_index("doc_key", ":", -1).cast("bigint").alias("file_id")).distinct()
     files = downloads.join(file_ids, "file_id", "left_semi")
-    return page_quotes(pages).unionByName(file_quotes(files))
+    return page_quotes(pages).unionByName(file_quotes(download_files(files), pdf_decoder))
 
 
-def web_source_extraction(t: Tables, base: Base | None = None) -> DataFrame:
+def web_source_extraction(t: Tables, base: Base | None = None,
+                          pdf_decoder: dl.Decoder = dl.simple_pdf_decoder) -> DataFrame:
     """Per web series: the batch's document, the matched item and its latest
     quote (date, prices and one-number price)."""
     base = base or Base(t)
     clean, wl = base.clean, base.work_list
     members = wl.where(F.col("routed") & (F.col("channel") == "web"))
     docs = materialize(web_batch_documents(members, t.snapshots, t.downloads))
-    quotes = materialize(web_quotes(docs, t.snapshots, t.downloads))
+    quotes = materialize(web_quotes(docs, t.snapshots, t.downloads, pdf_decoder))
     specs = materialize(members.join(docs, ["spider", "batch_key"], "left").join(
         series_frequency(clean), ["sic", "spider"], "left"))
     return _extracted(specs, quotes)
@@ -138,27 +160,6 @@ def file_stem(c) -> F.Column:
     return F.regexp_replace(base, r"[_-]?[0-9]+$", "")
 
 
-def sheet_cells(exported: DataFrame) -> DataFrame:
-    """All valued cells of the kept workbooks."""
-    return ml.load_workbook_cells(exported).where("value is not null and value != ''").select(
-        _att_key().alias("doc_key"), "spider", "sheet", "row_no", "col_no", "value")
-
-
-def mail_quotes(exported: DataFrame) -> DataFrame:
-    """Quotes of kept attachments: every row of workbook sheets and CSV
-    files, PDF and text reports."""
-    sheets = sheet_cells(exported).unionByName(ml.csv_cells(exported))
-    sheet_q = ex.table_quotes(ex.sheet_table_cells(sheets))
-    texts = exported.where(F.col("content_type") == "text/plain").select(
-        _att_key().alias("doc_key"), "spider", F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
-    pdfs = exported.where(F.col("content_type") == "application/pdf").select(
-        _att_key().alias("doc_key"), "spider", "content")
-    pdf_texts = dl.load_pdf_elements(pdfs).where(F.col("error").isNull()).groupBy("doc_key", "spider").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("pos", "text"))), lambda e: e["text"]),
-                     "\n").alias("content"))
-    return sheet_q.unionByName(ex.text_quotes(texts.unionByName(pdf_texts)))
-
-
 def mail_batch_documents(members: DataFrame, exported: DataFrame, profiles: DataFrame) -> DataFrame:
     """Documents of mail series: a whole-source batch reads its first kept
     attachment; a file-name source offers every kept attachment, and
@@ -180,7 +181,8 @@ def match_filenames(specs_by_file: DataFrame, quotes: DataFrame) -> DataFrame:
     ).select("sic", "spider", "_f.batch_key", "_f.doc_key", "_f.item", "_f.score")
 
 
-def mail_source_extraction(t: Tables, base: Base | None = None) -> DataFrame:
+def mail_source_extraction(t: Tables, base: Base | None = None,
+                           pdf_decoder: dl.Decoder = dl.simple_pdf_decoder) -> DataFrame:
     """Per mail series: the attachment read, the matched item and its latest
     quote."""
     base = base or Base(t)
@@ -190,7 +192,7 @@ def mail_source_extraction(t: Tables, base: Base | None = None) -> DataFrame:
     exported = materialize(ml.export_attachments(t.mail_archive, latest))
     # A sheet whose date row was trimmed away is dated by the e-mail that carried it.
     sent = latest.select(F.col("message_id").cast("string").alias("_mid"), F.to_date("received_at").alias("_sent"))
-    quotes = mail_quotes(exported).withColumn(
+    quotes = file_quotes(attached_files(exported), pdf_decoder).withColumn(
         "_mid", F.split("doc_key", ":").getItem(1)).join(sent, "_mid", "left")
     quotes = materialize(quotes.withColumn("quote_date", F.coalesce("quote_date", "_sent")).drop("_mid", "_sent"))
     docs = mail_batch_documents(members, exported, t.source_profiles)
@@ -208,23 +210,24 @@ def mail_source_extraction(t: Tables, base: Base | None = None) -> DataFrame:
 
 # ---- whole run -----------------------------------------------------------------------------------
 
-def all_extractions(t: Tables, base: Base | None = None) -> DataFrame:
+def all_extractions(t: Tables, base: Base | None = None,
+                    pdf_decoder: dl.Decoder = dl.simple_pdf_decoder) -> DataFrame:
     """Web and mail extraction together.  They are independent chains of
     stage writes; built from two threads, their Spark jobs run side by side
     in one application."""
     base = base or Base(t)
     with ThreadPoolExecutor(max_workers=2) as pool:
-        web = pool.submit(web_source_extraction, t, base)
-        mail = pool.submit(mail_source_extraction, t, base)
+        web = pool.submit(web_source_extraction, t, base, pdf_decoder)
+        mail = pool.submit(mail_source_extraction, t, base, pdf_decoder)
         return web.result().unionByName(mail.result())
 
 
-def commodity_price_audit(t: Tables) -> DataFrame:
+def commodity_price_audit(t: Tables, pdf_decoder: dl.Decoder = dl.simple_pdf_decoder) -> DataFrame:
     """The ranked discrepancy report: every alert against the latest price
     and date published for its series, read from the collected documents."""
     base = Base(t)
     clean = base.clean
-    found = all_extractions(t, base).where(F.col("prices").isNotNull())
+    found = all_extractions(t, base, pdf_decoder).where(F.col("prices").isNotNull())
     extracted = found.select(
         "sic", "price", F.col("quote_date").alias("price_date"),
         F.lit(None).cast("string").alias("price_date_raw"), "doc_key", "item",
@@ -235,29 +238,20 @@ def commodity_price_audit(t: Tables) -> DataFrame:
 
 # ---- model requests ----------------------------------------------------------------------------------
 
-def _text_of_elements(elements: DataFrame) -> DataFrame:
-    return elements.where(F.col("error").isNull()).groupBy("doc_key", "spider").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("pos", "text"))), lambda e: e["text"]),
-                     "\n").alias("content"))
-
-
-def mail_document_texts(exported: DataFrame) -> DataFrame:
-    """Text of each kept attachment: all sheet rows as ``a | b | c`` lines,
-    CSV and text files as decoded, PDFs as their element lines."""
-    rows = sheet_cells(exported).groupBy("doc_key", "spider", "sheet", "row_no").agg(
+def file_texts(files: DataFrame, pdf_decoder: dl.Decoder) -> DataFrame:
+    """Text of report files: all sheet rows as ``a | b | c`` lines, CSV and
+    text files as decoded, PDFs as their element lines."""
+    rows = dl.load_cells(files.where("kind = 'workbook'")).groupBy("doc_key", "spider", "sheet_pos", "row_no").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("col_no", "value"))), lambda c: c["value"]),
                      " | ").alias("line"))
     sheets = rows.groupBy("doc_key", "spider").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("sheet", "row_no", "line"))),
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("sheet_pos", "row_no", "line"))),
                                  lambda r: r["line"]), "\n").alias("content"))
-    plain = exported.where(F.col("content_type").isin("text/csv", "text/plain")).select(
-        _att_key().alias("doc_key"), "spider", F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
-    pdfs = _text_of_elements(dl.load_pdf_elements(exported.where(F.col("content_type") == "application/pdf").select(
-        _att_key().alias("doc_key"), "spider", "content")))
-    return sheets.unionByName(plain).unionByName(pdfs)
+    as_text = files.withColumn("kind", F.when(F.col("kind") == "csv", "text").otherwise(F.col("kind")))
+    return sheets.unionByName(file_lines(as_text, pdf_decoder))
 
 
-def model_requests(t: Tables) -> DataFrame:
+def model_requests(t: Tables, pdf_decoder: dl.Decoder = dl.simple_pdf_decoder) -> DataFrame:
     """One request per document batch: its sorted series and its document's
     text (web pages, downloaded reports and mail attachments)."""
     wl = Base(t).work_list
@@ -268,16 +262,12 @@ def model_requests(t: Tables) -> DataFrame:
         F.concat(F.lit("page:"), F.col("snapshot_id").cast("string")).alias("doc_key"), "content")
     files = t.downloads.join(web_docs.where(F.col("doc_key").startswith("file:")).select(
         F.substring_index("doc_key", ":", -1).cast("bigint").alias("file_id")), "file_id", "left_semi")
-    kind = dl.kind_of(dl.extension("path"))
-    file_text = files.where(kind == "text").select(
-        F.concat(F.lit("file:"), F.col("file_id").cast("string")).alias("doc_key"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content")).unionByName(
-        _text_of_elements(dl.load_pdf_elements(dl.pdf_files(files))).select("doc_key", "content"))
+    file_text = file_texts(download_files(files), pdf_decoder).select("doc_key", "content")
     web_texts = web_docs.join(page_text.unionByName(file_text), "doc_key").select("spider", "batch_key", "content")
 
     latest = ml.latest_source_message(ml.filter_messages(t.mail_archive, t.source_profiles))
     exported = materialize(ml.export_attachments(t.mail_archive, latest))
-    texts = mail_document_texts(exported)
+    texts = file_texts(attached_files(exported), pdf_decoder)
     first = ml.first_attachment(exported, t.source_profiles).select("spider", _att_key().alias("doc_key"))
     source_texts = first.join(texts.select("doc_key", "content"), "doc_key").select(
         "spider", F.col("spider").alias("batch_key"), "content")
@@ -285,7 +275,7 @@ def model_requests(t: Tables) -> DataFrame:
         .join(texts.select("doc_key", "content"), "doc_key").select("spider", "batch_key", "content")
 
     mail_members = wl.where(F.col("routed") & (F.col("channel") == "mail"))
-    quotes = materialize(mail_quotes(exported))
+    quotes = materialize(file_quotes(attached_files(exported), pdf_decoder))
     by_file = mail_batch_documents(mail_members.where(F.col("batch_key").isNull()), exported, t.source_profiles) \
         .join(mail_members.select("sic", "spider", "specification"), ["sic", "spider"]) \
         .withColumn("frequency", F.lit(None).cast("string"))

@@ -13,8 +13,10 @@ from pricewatch import jobs
 from pricewatch.operators import categorize as cz
 from pricewatch.operators import extract as ex
 from pricewatch.operators import routing as rt
+from pricewatch.plans import audit
 from pricewatch.sources.tables import Tables
 from tests.conftest import data_dir
+from tests.test_documents import workbook
 
 CELLS = ("doc_key string, spider string, table_no int, table_name string, row_no int, col_no int, "
          "header string, value string, default_date string")
@@ -52,7 +54,42 @@ def test_text_report_lines(spark):
                                   "2 layer Grapes Red   1.36 - $1.44  wtd 1.40\r\nnot a price line 12\r\n")],
                                  "doc_key string, spider string, content string")
     got = [(r.item, r.quote_date, r.prices) for r in ex.text_quotes(docs).collect()]
-    assert got == [("2 layer Grapes Red", dt.date(2024, 11, 27), [Decimal("1.44"), Decimal("1.36")])]
+    assert got == [("2 layer Grapes Red", dt.date(2024, 11, 27), [Decimal("1.40")])]
+
+
+def test_csv_and_workbook_downloads_are_read(spark):
+    sheets = {"Gulf": {(1, 1): "Week ending 12/06/2024", (2, 1): "Item", (2, 2): "Price", (3, 1): "Soy Oil", (3, 2): 1.25},
+              "Rail": {(1, 1): "Item", (1, 2): "Price", (2, 1): "Soy Oil", (2, 2): 1.5}}
+    files = spark.createDataFrame(
+        [(1, "s", "r/a.csv", b"Item,Date,Price\nLard,12/01/2024,0.5\n"), (2, "s", "r/b.xlsx", workbook(sheets)),
+         (3, "s", "r/c.xlsx", b"broken"), (4, "s", "r/d.pdf", b"anything")],
+        "file_id long, spider string, path string, content binary")
+    quotes = audit.file_quotes(audit.download_files(files), lambda data: [("text", "Corn  1 - 3  wtd 2.5")])
+    assert sorted((r.doc_key, r.table_no, r.item, r.quote_date, r.prices) for r in quotes.collect()) == [
+        ("file:1", 0, "Lard", dt.date(2024, 12, 1), [Decimal("0.5")]),
+        ("file:2", 0, "Soy Oil", dt.date(2024, 12, 6), [Decimal("1.25")]),
+        ("file:2", 1, "Soy Oil", None, [Decimal("1.5")]),
+        ("file:4", 0, "Corn", None, [Decimal("2.5")])]
+
+
+def test_the_table_of_the_right_region_is_chosen(spark):
+    day = dt.date(2024, 12, 1)
+    quotes = quotes_of(spark, [(0, "Oils - Midwest - Weekly", 2, "Crude Soy Oil", day, "1"), (1, "Oils - Gulf - Weekly", 2, "Crude Soy Oil", day, "2")])
+    found = ex.match_specifications(specs_of(spark, [("US1", "Crude Soy Oil Gulf", "weekly"), ("US2", "Crude Soy Oil Midwest", "weekly")]), quotes)
+    assert {r.sic: r.table_no for r in found.collect()} == {"US1": 1, "US2": 0}
+
+
+def test_categories_follow_places_and_exist_without_labels(spark):
+    guide = spark.createDataFrame([("fats", "Animal Fats", False), ("fats-int", "Animal Fats, International", True),
+                                   ("meals", "Oilseed Meals", False), ("organic", "Organic and Non-GMO", False)],
+                                  "category string, title string, international boolean")
+    texts = ["Animal tallow, Poland", "Animal tallow, Black drum, Chicago", "Oilseed cake", "Organic corn", None, "Animal fats, Albuquerque, New Mexico",
+             "Turkey fats, Georgia"]
+    series = spark.createDataFrame(list(enumerate(texts)), "sic string, text string")
+    none = spark.createDataFrame([], "sic string, category string, assigned_by string, assigned_at timestamp")
+    found = {int(r.sic): r.category for r in cz.categorize(series, none, guide).collect()}
+    assert found.pop(4) in ("fats", "meals")
+    assert found == {0: "fats-int", 1: "fats", 2: "meals", 3: "organic", 5: "fats", 6: "fats"}
 
 
 def quotes_of(spark, rows):

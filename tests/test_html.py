@@ -44,6 +44,10 @@ def test_text_directly_in_a_table_is_fostered_before_it():
 def test_table_closes_paragraph_only_without_quirks():
     assert shape("<!DOCTYPE html><p>a<table><tr><td>t</td></tr></table>").startswith("p('a'),table")
     assert shape("<p>a<table><tr><td>t</td></tr></table>").startswith("p('a',table")
+    for doctype, closes in [('"-//W3C//DTD XHTML 1.0 Transitional//EN" "http://www.w3.org/TR/xhtml1/DTD/xhtml1-transitional.dtd"', True),
+                            ('"-//W3C//DTD HTML 4.01 Transitional//EN" "http://www.w3.org/TR/html4/loose.dtd"', True),
+                            ('"-//W3C//DTD HTML 4.01 Transitional//EN"', False), ('"-//W3C//DTD HTML 3.2 Final//EN"', False)]:
+        assert shape(f"<!DOCTYPE html PUBLIC {doctype}><p>a<table></table>") == ("p('a'),table" if closes else "p('a',table)")
 
 
 def test_bold_does_not_leak_into_cells_but_returns_after_the_table():
@@ -143,3 +147,10 @@ def test_element_paths_count_same_named_siblings():
     paths = {p: (tag, text) for tag, p, text, _ in H.element_paths(H.parse(m))}
     assert paths["/html/body/div[1]/a"] == ("a", "x")
     assert paths["/html/body/div[2]/input"] == ("input", "")
+
+
+def test_very_deep_pages_are_read():
+    deep = "<div>" * 3000 + "<a>x</a>" + "</div>" * 3000
+    doc = H.prune(H.parse(f"<!DOCTYPE html><body>{deep}</body>"))
+    assert deep in H.serialize(doc)
+    assert [(tag, path.count("/div"), text) for tag, path, text, _ in H.element_paths(doc)] == [("a", 3000, "x")]

@@ -65,3 +65,16 @@ def test_attached_messages_keep_their_content():
            "Content-Disposition: attachment; filename=a.eml\n\nSubject: inner\n\nhello\n--x--\n")
     (_, name, kind, content), = attachments(email.message_from_string(raw))
     assert (name, kind) == ("a.eml", "message/rfc822") and b"Subject: inner" in content and b"hello" in content
+
+
+def test_quotes_come_from_pages_files_and_mails(spark):
+    quotes = jobs.table_quotes(spark, data_dir("sf0.001"))
+    assert {r[0] for r in quotes.select(F.substring_index("doc_key", ":", 1)).distinct().collect()} == {"page", "file", "mail"}
+
+
+def test_exported_attachments_are_stored(spark, scratch_dir):
+    store = f"{scratch_dir}/exported"
+    kept = jobs.export_attachments(spark, data_dir("sf0.01"), store)
+    books = kept.where(F.col("content_type").endswith("sheet")).count()
+    assert 0 < spark.read.parquet(f"{store}/files").count() == kept.count() - books
+    assert spark.read.parquet(f"{store}/sheet_cells").select("message_id", "att_pos").distinct().count() <= books
