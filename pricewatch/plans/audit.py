@@ -238,7 +238,7 @@ def commodity_price_audit(t: Tables, pdf_decoder: dl.Decoder = dl.simple_pdf_dec
 
 # ---- model requests ----------------------------------------------------------------------------------
 
-def file_texts(files: DataFrame, pdf_decoder: dl.Decoder) -> DataFrame:
+def readable_texts(files: DataFrame, pdf_decoder: dl.Decoder) -> DataFrame:
     """Text of report files: all sheet rows as ``a | b | c`` lines, CSV and
     text files as decoded, PDFs as their element lines."""
     rows = dl.load_cells(files.where("kind = 'workbook'")).groupBy("doc_key", "spider", "sheet_pos", "row_no").agg(
@@ -262,12 +262,12 @@ def model_requests(t: Tables, pdf_decoder: dl.Decoder = dl.simple_pdf_decoder) -
         F.concat(F.lit("page:"), F.col("snapshot_id").cast("string")).alias("doc_key"), "content")
     files = t.downloads.join(web_docs.where(F.col("doc_key").startswith("file:")).select(
         F.substring_index("doc_key", ":", -1).cast("bigint").alias("file_id")), "file_id", "left_semi")
-    file_text = file_texts(download_files(files), pdf_decoder).select("doc_key", "content")
+    file_text = readable_texts(download_files(files), pdf_decoder).select("doc_key", "content")
     web_texts = web_docs.join(page_text.unionByName(file_text), "doc_key").select("spider", "batch_key", "content")
 
     latest = ml.latest_source_message(ml.filter_messages(t.mail_archive, t.source_profiles))
     exported = materialize(ml.export_attachments(t.mail_archive, latest))
-    texts = file_texts(attached_files(exported), pdf_decoder)
+    texts = readable_texts(attached_files(exported), pdf_decoder)
     first = ml.first_attachment(exported, t.source_profiles).select("spider", _att_key().alias("doc_key"))
     source_texts = first.join(texts.select("doc_key", "content"), "doc_key").select(
         "spider", F.col("spider").alias("batch_key"), "content")
