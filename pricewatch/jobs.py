@@ -26,7 +26,7 @@ from pricewatch.operators import mail as ml
 from pricewatch.operators import pages as pg
 from pricewatch.operators import snapshots as sn
 from pricewatch.operators import tokens as tk
-from pricewatch.plans import audit
+from pricewatch.plans import archive, audit
 from pricewatch.session import broadcast_small, checkpoint_dir, materialize
 from pricewatch.sources.tables import Tables
 from pricewatch.streaming import incremental as st
@@ -528,3 +528,25 @@ def _read_store(spark: SparkSession, path: str):
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
+
+
+# ---- the archive of documents ----------------------------------------------
+
+def verify_stored_answers(spark: SparkSession, root: str) -> DataFrame:
+    """How many prices of each model answer stand on the page it was asked about."""
+    t = Tables(spark, root)
+    return archive.verify_stored_answers(t.model_responses, t.snapshots)
+
+
+def refresh_outdated_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Answered batches whose page has since published different quotes."""
+    t = Tables(spark, root)
+    return archive.refresh_outdated_answers(pair_batches_with_snapshots(spark, root), t.model_responses, t.snapshots)
+
+
+def series_price_history(spark: SparkSession, root: str,
+                         pdf_decoder: dl.Decoder = dl.simple_pdf_decoder) -> DataFrame:
+    """Every published price of each series, from all archived documents."""
+    t = Tables(spark, root)
+    return archive.series_price_history(_work_list(spark, root), t.source_profiles, t.snapshots, t.downloads,
+                                        t.mail_archive, pdf_decoder)

@@ -10,6 +10,7 @@ runs.
 
 from __future__ import annotations
 
+import re
 from typing import Callable, Iterator
 
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.functions import html as H
-from pricewatch.functions.text import price_text_to_decimal, strip_ws
+from pricewatch.functions.text import price_text_to_decimal, strip_ws, to_price
 from pricewatch.session import broadcast_small, prepare_python, spread
 
 PAGE_INPUT = ("snapshot_id", "spider", "html", "extra_drop_tags", "cap_rows", "content_mode")
@@ -281,3 +282,16 @@ def request_texts(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
     (pruning formatting can remove a whole page)."""
     rows = page_rows(snapshots, profiles, web_modes())
     return _map_pages(rows, _request_text, "snapshot_id bigint, spider string, content string")
+
+
+def _cell_numbers(rec):
+    cells = (n for n in H.iter_nodes(H.parse(rec["html"])) if n.tag in ("td", "th"))
+    found = {re.sub(r"[$,\s]", "", "".join(H.texts(cell))) for cell in cells}
+    return [(rec["snapshot_id"], sorted(t for t in found if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", t)))]
+
+
+def cell_numbers(pages: DataFrame) -> DataFrame:
+    """Per page (``snapshot_id``, ``html``), the different ``numbers`` that
+    fill a table cell, ``$``, ``,`` and white space aside."""
+    rows = _map_pages(pages.select("snapshot_id", "html"), _cell_numbers, "snapshot_id bigint, numbers array<string>")
+    return rows.select("snapshot_id", F.transform("numbers", to_price).alias("numbers"))
