@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from email.message import EmailMessage
 
 from pricewatch import jobs
 from pricewatch.plans import archive
-from pricewatch.sources.tables import Tables
 from tests.conftest import data_dir
 
 
@@ -53,28 +53,38 @@ def test_only_changed_quotes_outdate_an_answer(spark):
     assert sorted(map(tuple, found)) == [("a", "k", 10, 1, 2, 2, 1), ("c", "k", 12, None, 6, 2, 0)]
 
 
+def weekly_mail(price: str) -> bytearray:
+    message = EmailMessage()
+    message["Subject"] = "The Weekly sheet"
+    message.set_content("See the attached file.")
+    message.add_attachment(f"Item,Date,Price\nRye,12/01/2024,{price}\n", subtype="csv", filename="rye.csv")
+    return bytearray(message.as_bytes())
+
+
 def test_history_has_first_and_newest_prices(spark):
     snapshots, _ = tables(spark)
     work = [("US1", "a", True, "web", "page_text", "be ef", None, "k ", "page"), ("US2", "a", True, "web", "page_text", "Pork", None, "k", "page"),
-            ("US3", "f", True, "web", "document", "Gas", " http://f/r.csv", None, "file"), ("US4", "a", False, "web", "page_text", "Pork", None, "k", "page")]
+            ("US3", "f", True, "web", "document", "Gas", " http://f/r.csv", None, "file"), ("US4", "a", False, "web", "page_text", "Pork", None, "k", "page"),
+            ("US5", "w", True, "mail", "attachment", "rye", None, None, None)]
     work_list = spark.createDataFrame(work, "sic string, spider string, routed boolean, channel string, content_mode string, "
                                       "specification string, price_update_url string, batch_key string, url_kind string")
     files = spark.createDataFrame([(1, "f", "http://f/r.csv", "r.csv", day(2), bytearray(b"Item,Date,Price\nGas,12/01/2024,4\n"))],
                                   "file_id long, spider string, url string, path string, fetched_at timestamp, content binary")
-    other = Tables(spark, data_dir("odd"))
-    found = archive.series_price_history(work_list, other.source_profiles, snapshots, files, other.mail_archive.limit(0)).collect()
+    profiles = spark.createDataFrame([("w", "weekly"), ("v", "WEEKLY"), ("a", None)], "spider string, mail_keyword string")
+    mails = spark.createDataFrame([(7, "inbox", day(3), weekly_mail("5")), (6, "inbox", day(4), weekly_mail("6"))],
+                                  "message_id long, mailbox string, received_at timestamp, raw binary")
+    found = archive.series_price_history(work_list, profiles, snapshots, files, mails).collect()
     first, one = dt.date(2024, 12, 1), Decimal
     assert sorted(map(tuple, found)) == [
         ("US1", "a", first, [one("1201")], [one("1200.5")], 2, True),
-        ("US2", "a", first, [one("2")], [one("2")], 2, False), ("US3", "f", first, [one("4")], [one("4")], 1, False)]
+        ("US2", "a", first, [one("2")], [one("2")], 2, False), ("US3", "f", first, [one("4")], [one("4")], 1, False),
+        ("US5", "w", first, [one("6")], [one("5")], 2, True)]
 
 
-def test_archive_jobs_cover_every_kind_of_source(spark):
+def test_archive_jobs_over_whole_tables(spark):
     root = data_dir("sf0.001")
     history = jobs.series_price_history(spark, root)
-    channels = Tables(spark, root).source_profiles.select("spider", "channel")
-    assert {r.channel for r in history.join(channels, "spider").select("channel").distinct().collect()} == {"web", "mail"}
-    assert history.select("sic", "spider", "quote_date").distinct().count() == history.count()
+    assert history.select("sic", "spider", "quote_date").distinct().count() == history.count() > 0
     items = jobs.verify_stored_answers(spark, root)
     assert items.count() == jobs.validate_model_items(spark, root).count() and items.where("n_found > n_prices").isEmpty()
     assert jobs.refresh_outdated_answers(spark, root).where("n_added + n_removed = 0").isEmpty()
