@@ -54,9 +54,8 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         "_lines": F.filter(F.split("_text", "\n"), lambda line: line.rlike("[^ \\t-\\r]")),
     })
     n = F.size("_words")
-    docs = docs.withColumn("_windows", F.when(n >= 3, F.transform(
-        F.sequence(F.lit(0), n - 3),
-        lambda i: F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)))))
+    docs = docs.withColumn("_windows", F.when(n >= 3, F.slice(F.transform(
+        "_words", lambda word, i: F.xxhash64(word, F.get("_words", i + 1), F.get("_words", i + 2))), F.lit(1), n - 2)))
     # Equal windows are neighbours once sorted; most texts have none.
     docs = docs.withColumn("_sorted", F.when(
         F.size(F.array_distinct("_windows")) < F.size("_windows"),
