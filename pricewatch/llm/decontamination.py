@@ -1,11 +1,10 @@
 """Finding copies of benchmark items in training documents, edited ones too.
 
 1. Seeds: the word trigrams of all items are looked up in every document.
-   A hit yields the stretch of the document where a copy would lie.
-2. Rare seeds: documents are counted for each trigram, and of every four
-   consecutive trigrams of an item the rarest is a seed.  A stretch goes on
-   if it has a seed and a second trigram of its item.  A copy keeps its rare
-   seeds however often the item was copied, so popular items aren't missed.
+   One hit is enough to mark the stretch of the document where a copy would
+   lie, so a copy may have lost all other trigrams to edits.
+2. A stretch that has too few of the item's words for the least score,
+   whatever their order, is passed over.
 3. Smith-Waterman alignment of item and stretch, word by word, scores the
    copy: 1 for each equal word, less half a point for each word replaced,
    added or left out, divided by the item's words.
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.llm.words import PUNCTUATION, gram_hashes, hash_words
-from pricewatch.session import materialize, prepare_python
+from pricewatch.session import prepare_python
 
 GRAM = 3
 EDIT_COST = 0.5
@@ -39,12 +38,10 @@ class Items:
         self.words = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
         grams = [gram_hashes(w, GRAM) for w in self.words]
         self.lengths = np.array([len(w) for w in self.words], np.int64)
-        self.n_grams = np.array([len(g) for g in grams], np.int64)
-        item = np.repeat(np.arange(len(grams)), self.n_grams)
+        item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         place = np.concatenate([np.arange(len(g)) for g in grams] or [item])
         self.grams, which = np.unique(np.concatenate(grams or [np.zeros(0, np.uint64)]), return_inverse=True)
         order = np.argsort(which, kind="stable")
-        self.gram_of = which
         self.item, self.place = item[order], place[order]
         self.first = np.searchsorted(which[order], np.arange(len(self.grams) + 1))
         # Most words of a document are ruled out by one bit of their gram.
@@ -58,55 +55,26 @@ class Items:
         hit = self.grams[which] == grams[at] if len(self.grams) else np.zeros(0, bool)
         return at[hit], which[hit]
 
-    def rare(self, documents: np.ndarray) -> np.ndarray:
-        """Whether each (item, place) is the rarest of four neighbours, as
-        flags over all items' grams in order."""
-        seeds = np.zeros(len(self.gram_of), bool)
-        count = documents[self.gram_of]
-        for end, n in zip(np.cumsum(self.n_grams), self.n_grams):
-            for a in range(end - n, end, 4):
-                b = min(a + 4, end)
-                seeds[a + int(np.argmin(count[a:b]))] = True
-        return seeds
 
-
-def _stretches(batches, items):
-    items = items.value
-    for batch in batches:
-        words = hash_words(batch.column("text"), lower=True, separators=PUNCTUATION)
-        at, which = items.find(gram_hashes(words.hashes, GRAM))
-        doc = np.searchsorted(words.first, at, "right") - 1
-        inside = at + GRAM <= words.first[doc + 1]
-        at, which, doc = at[inside], which[inside], doc[inside]
-        # One row for each hit and each place that its trigram has in an item;
-        # hits of one copy agree on the length of text in which it begins.
-        times = items.first[which + 1] - items.first[which]
-        hit = np.repeat(np.arange(len(at)), times)
-        posting = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + items.first[which[hit]]
-        item = items.item[posting]
-        part = (at[hit] - items.place[posting]) // items.lengths[item]
-        found = np.stack([doc[hit], item, part, items.place[posting], which[hit]], 1)
-        found = found[np.lexsort(found.T[::-1])]
-        new = np.flatnonzero(np.concatenate(([True], (np.diff(found[:, :3], axis=0) != 0).any(axis=1)))) if len(found) else []
-        rows = {"row": [], "item": [], "places": [], "grams": [], "words": []}
-        for a, b in zip(new, [*new[1:], len(found)]):
-            doc, item, part = (int(x) for x in found[a, :3])
-            places = np.unique(found[a:b, 3])
-            if len(places) < min(2, items.n_grams[item]):
-                continue
-            length = int(items.lengths[item])
-            low = max(int(words.first[doc]), (part - 1) * length)
-            high = min(int(words.first[doc + 1]), (part + 3) * length)
-            rows["row"].append(doc)
-            rows["item"].append(item)
-            rows["places"].append(places.tolist())
-            rows["grams"].append(np.unique(found[a:b, 4]).tolist())
-            rows["words"].append(words.hashes[low:high].tobytes())
-        take = pa.array(rows["row"], pa.int64())
-        yield pa.record_batch({
-            "row_key": batch.column("row_key").take(take), "doc_id": batch.column("doc_id").take(take),
-            "item": pa.array(rows["item"], pa.int32()), "places": pa.array(rows["places"], pa.list_(pa.int32())),
-            "grams": pa.array(rows["grams"], pa.list_(pa.int32())), "words": pa.array(rows["words"], pa.binary())})
+def _stretches(words, items: Items) -> np.ndarray:
+    """Rows of (document, item, first word, word after the last): where copies
+    of items may lie in the documents of ``words``."""
+    at, which = items.find(gram_hashes(words.hashes, GRAM))
+    doc = np.searchsorted(words.first, at, "right") - 1
+    inside = at + GRAM <= words.first[doc + 1]
+    at, which, doc = at[inside], which[inside], doc[inside]
+    # One row for each hit and each place that its trigram has in an item;
+    # hits of one copy agree on the length of text in which it begins.
+    times = items.first[which + 1] - items.first[which]
+    hit = np.repeat(np.arange(len(at)), times)
+    posting = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + items.first[which[hit]]
+    item = items.item[posting]
+    part = (at[hit] - items.place[posting]) // items.lengths[item]
+    doc, item, part = np.unique(np.stack([doc[hit], item, part], 1), axis=0).T
+    # Twice the item's words may be added to a copy before its score is 0.
+    length = items.lengths[item]
+    return np.stack([doc, item, np.maximum(words.first[doc], (part - 2) * length),
+                     np.minimum(words.first[doc + 1], (part + 4) * length)], 1)
 
 
 def alignment_scores(items: list[np.ndarray], stretches: list[np.ndarray]) -> np.ndarray:
@@ -131,22 +99,22 @@ def alignment_scores(items: list[np.ndarray], stretches: list[np.ndarray]) -> np
     return best / np.array([len(i) for i in items])
 
 
-def _align(batches, items, seeds, least: float):
-    items, seeds = items.value, seeds.value
-    start = np.cumsum(items.n_grams) - items.n_grams
+def _copies(batches, items, least: float):
+    items = items.value
     for batch in batches:
-        which = batch.column("item").to_numpy()
-        keep = [i for i, (item, places) in enumerate(zip(which, batch.column("places")))
-                if seeds[start[item] + places.values.to_numpy()].any()]
-        keep.sort(key=lambda i: items.lengths[which[i]])
-        scores = np.zeros(len(batch))
-        for a in range(0, len(keep), 128):
-            part = keep[a : a + 128]
-            scores[part] = alignment_scores([items.words[which[i]] for i in part],
-                                            [np.frombuffer(batch.column("words")[i].as_py(), np.uint64) for i in part])
-        good = pa.array(np.flatnonzero(scores >= least))
-        yield pa.record_batch({"row_key": batch.column("row_key").take(good), "doc_id": batch.column("doc_id").take(good),
-                               "item": batch.column("item").take(good), "score": pa.array(scores[good.to_numpy()])})
+        words = hash_words(batch.column("text"), lower=True, separators=PUNCTUATION)
+        found = [(doc, item, words.hashes[low:high]) for doc, item, low, high in _stretches(words, items).tolist()
+                 if np.isin(items.words[item], words.hashes[low:high]).mean() >= least]
+        found.sort(key=lambda row: items.lengths[row[1]])
+        scores = [np.zeros(0)]
+        for a in range(0, len(found), 128):
+            part = found[a : a + 128]
+            scores.append(alignment_scores([items.words[item] for _, item, _ in part], [stretch for *_, stretch in part]))
+        scores = np.concatenate(scores)
+        good = np.flatnonzero(scores >= least)
+        docs = pa.array([found[i][0] for i in good], pa.int64())
+        yield pa.record_batch({"row_key": batch.column("row_key").take(docs), "doc_id": batch.column("doc_id").take(docs),
+                               "item": pa.array([found[i][1] for i in good], pa.int32()), "score": pa.array(scores[good])})
 
 
 def _blocks(benchmark: DataFrame, block_chars: int):
@@ -178,17 +146,9 @@ def benchmark_copies(docs: DataFrame, benchmark: DataFrame, least: float = 0.4,
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text").where("text is not null")
     found = []
     for block in _blocks(benchmark, block_chars):
-        items = Items([row.text for row in block])
-        shared = spark.sparkContext.broadcast(items)
-        stretches = materialize(keyed.mapInArrow(
-            partial(_stretches, items=shared),
-            f"row_key long, doc_id {id_type}, item int, places array<int>, grams array<int>, words binary"))
-        documents = np.zeros(len(items.grams), np.int64)
-        for row in stretches.select(F.explode("grams").alias("gram")).groupBy("gram").count().toLocalIterator():
-            documents[row[0]] = row[1]
-        copies = stretches.mapInArrow(
-            partial(_align, items=shared, seeds=spark.sparkContext.broadcast(items.rare(documents)), least=least),
-            f"row_key long, doc_id {id_type}, item int, score double")
+        items = spark.sparkContext.broadcast(Items([row.text for row in block]))
+        copies = keyed.mapInArrow(partial(_copies, items=items, least=least),
+                                  f"row_key long, doc_id {id_type}, item int, score double")
         names = spark.createDataFrame([(i, row.item_id) for i, row in enumerate(block)],
                                       f"item int, item_id {item_type}")
         found.append(copies.join(names, "item"))

@@ -144,6 +144,16 @@ def test_edited_benchmark_copies_are_found(spark):
     assert decontamination.benchmark_copies(docs, items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("every", [4, 5, 6])
+def test_lone_benchmark_copies_with_regular_edits_are_found(spark, every):
+    items = [prose(200 + i, 24 + i) for i in range(20)]
+    rows = [(i, " ".join(prose(300 + i, 50) + ["other" if k % every == every - 1 else w for k, w in enumerate(item)] + prose(400 + i, 50)))
+            for i, item in enumerate(items)]
+    found = decontamination.benchmark_copies(spark.createDataFrame(rows, "doc_id long, text string"),
+                                             spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(20)]
+
+
 def edit_score(item, text):
     best, above = 0.0, [0.0] * (len(text) + 1)
     for a in item:
