@@ -131,6 +131,27 @@ def test_later_copies_of_a_passage_are_cut(spark):
     assert line_dedup.remove_repeated_lines(empty(spark)).count() == 0
 
 
+def test_cuts_match_brute_force(spark):
+    """Passages that begin and end inside sentences, around a sentence that
+    several older documents have."""
+    common, n = sentences(600, 20).split(), 32
+    texts = [sentences(610 + i, 40).split() + common + sentences(620 + i, 40).split() for i in range(5)]
+    for i in range(12):
+        passage = sentences(630 + i, 6 + i).split() + common[: 20 - i % 3] + sentences(650 + i, 5 + i).split()
+        texts += [sentences(700 + 2 * i + k, 47 + i).split() + passage + sentences(750 + 2 * i + k, 45).split() for k in range(2)]
+    texts += [["again"] * 100, texts[0][:31], texts[6][20:90] + texts[8]]
+    seen, expected = set(), []
+    for text in texts:
+        windows = [tuple(text[i:i + n]) for i in range(len(text) - n + 1)]
+        cut = {i + k for i, w in enumerate(windows) if w in seen or w in windows[:max(0, i - n + 1)] for k in range(n)}
+        seen.update(windows)
+        expected.append([w for i, w in enumerate(text) if i not in cut])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert [found[i].text.split() for i in range(len(texts))] == expected
+    assert [found[i].words_removed for i in range(len(texts))] == [len(t) - len(e) for t, e in zip(texts, expected)]
+
+
 def test_edited_benchmark_copies_are_found(spark):
     item = prose(3, 40)
     edited = [w if i % 7 else "other" for i, w in enumerate(item)]
