@@ -51,7 +51,7 @@ def line_reader_model(specs: list, content: str) -> str:
                 continue
             rest = line[pos + len(wording):]
             date = _DATE.search(rest)
-            numbers = [n.replace(",", "") for n in _NUMBER.findall(_DATE.sub(" ", rest))][:3]
+            numbers = [n.replace(",", "") for n in _NUMBER.findall(_DATE.sub(" ", rest))]
             items.append({"sic": spec["sic"], "most_recent_price": [float(n) for n in numbers],
                           "price_date": date.group(1) if date else doc_date})
             break

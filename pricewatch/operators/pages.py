@@ -270,16 +270,16 @@ def select_prices(cells: DataFrame) -> DataFrame:
 
 
 def _request_text(rec):
-    content = clean_content(rec)[0][3]
+    content = clean_content(rec)[0][3] if rec["content_mode"] == "named_tables" else None
     if not content:
-        content = H.all_tables_text(H.parse(rec["html"]))
+        content = H.page_text(H.prune(H.parse(rec["html"]), drop=("script", "style"), chart_div_id=None))
     return [(rec["snapshot_id"], rec["spider"], content)]
 
 
 def request_texts(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Text a model request carries for each good page: the source recipe's
-    content, or the unpruned tables' text when the recipe leaves nothing
-    (pruning formatting can remove a whole page)."""
+    """Text a model request carries for each good page: all of its visible
+    text, since any row may hold a series that is asked for.  Pages of named
+    tables give one line per table record, or all text when they have none."""
     rows = page_rows(snapshots, profiles, web_modes())
     return _map_pages(rows, _request_text, "snapshot_id bigint, spider string, content string")
 
