@@ -94,9 +94,8 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(column: pa.Array, lower: bool = False, separators: np.ndarray = WHITE_SPACE) -> Words:
-    """Every word of every text (null: none); ``lower`` folds A-Z."""
-    data, offsets = text_bytes(column)
+def word_spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte (exclusive) of every word; no word spans two texts."""
     inside = np.zeros(len(data) + 1, bool)
     np.logical_not(separators[data], out=inside[:-1])
     opens = inside[:-1].copy()
@@ -106,7 +105,23 @@ def hash_words(column: pa.Array, lower: bool = False, separators: np.ndarray = W
     closes = inside[:-1] & ~inside[1:]
     last = offsets[1:][offsets[1:] > 0] - 1
     closes[last] = inside[last]
-    starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
+def distinct_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                   separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, pa.Array]:
+    """The distinct words among the spans of ``word_spans`` and, for each span,
+    the index of its word."""
+    offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int64)
+    body = data[~separators[data]]
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(body)).dictionary_encode()
+    return words.indices.to_numpy(zero_copy_only=False), words.dictionary
+
+
+def hash_words(column: pa.Array, lower: bool = False, separators: np.ndarray = WHITE_SPACE) -> Words:
+    """Every word of every text (null: none); ``lower`` folds A-Z."""
+    data, offsets = text_bytes(column)
+    starts, ends = word_spans(data, offsets, separators)
     table = LOWER_BYTE_VALUES if lower else BYTE_VALUES
     hashes = np.empty(len(starts), np.uint64)
     lo = 0
