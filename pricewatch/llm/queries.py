@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewatch.llm import (decontamination, language, line_dedup, mixing, quality_rules, similarity, toxicity,
+from pricewatch.llm import (collocations, decontamination, language, line_dedup, mixing, packing, quality_rules, similarity, toxicity,
                             url_filter, web_archive)
 from pricewatch.sources.tables import read_table
 
@@ -72,3 +74,15 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     found = language.identify_language(docs.select("doc_id", "text"), docs.where(~_held_out(3, 1)))
     return found.select("doc_id", _held_out(3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed sequences."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_sequences(read_table(spark, tables_dir, "documents"), tokenizer, end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source")
+
+
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
