@@ -17,9 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -32,10 +34,9 @@ SEQUENCE_TOKENS = 2048
 PARTITION_TOKENS = 1 << 22
 # A queue that is owed less waits for the next sequence, so pieces don't get tiny.
 LEAST_PIECE = 32
-# Rows whose places in the queues are counted together, as a power of two.
-RUN_BITS = 15
-# Words whose ids a task remembers.
-REMEMBERED = 1 << 20
+# Text that a task looks up at once, and words of it that it encodes at once.
+CHUNK_BYTES = 1 << 24
+ENCODED_AT_ONCE = 1 << 15
 
 
 class WordIds:
@@ -45,46 +46,63 @@ class WordIds:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.by_word = self._encode(["a b\n c"])[0] == sum(self._encode(["a", "b", "c"]), [])
-        self.known: dict[str, np.ndarray] = {}
+        whole, words = self._encode(["a b\n c"]), self._encode(["a", "b", "c"])
+        self.by_word = whole[0].tolist() == words[0].tolist()
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after another, and how many each has."""
+        flat, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for at in range(0, len(texts), ENCODED_AT_ONCE):
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts[at : at + ENCODED_AT_ONCE], add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            flat.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes[-1].sum())))
+        return np.concatenate(flat), np.concatenate(sizes)
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, one after another, and how many each has."""
+        """As ``_encode``, for a column of texts (null: empty)."""
         if not self.by_word:
-            ids = self._encode([text or "" for text in column.to_pylist()])
-            return np.concatenate([np.array(i, np.uint32) for i in [*ids, []]]), np.array([len(i) for i in ids], np.int64)
+            return self._encode(pc.fill_null(column, "").to_pylist())
         data, offsets = text_bytes(column)
         starts, ends = word_spans(data, offsets)
         codes, words = distinct_words(data, starts, ends)
-        words = words.to_pylist()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        self.known.update((w, np.array(ids, np.uint32)) for w, ids in zip(new, self._encode(new)))
-        found = [self.known[w] for w in words]
-        flat = np.concatenate([*found, np.zeros(0, np.uint32)])
-        sizes = np.array([len(ids) for ids in found], np.int64)
+        flat, sizes = self._encode(words.to_pylist())
         size = sizes[codes]
         after = np.concatenate(([0], np.cumsum(size)))
         first = (np.cumsum(sizes) - sizes)[codes]
-        ids = flat[np.repeat(first - after[:-1], size) + np.arange(after[-1])]
-        return ids, np.diff(after[np.searchsorted(starts, offsets)])
+        return flat[np.repeat(first - after[:-1], size) + np.arange(after[-1])], np.diff(after[np.searchsorted(starts, offsets)])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of ``batches`` in larger tables, so fewer words come up twice."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= CHUNK_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    """Rows with their token ids, and ``before``, the tokens that this task has
+    met in the same queue."""
     word_ids = WordIds(path)
     kind = np.dtype("<u2" if max(word_ids.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
-    for batch in batches:
-        ids, sizes = word_ids(batch.column("text"))
+    met: dict[int, int] = {}
+    for rows in _chunks(batches):
+        ids, sizes = word_ids(rows.column("text"))
         ids = np.insert(ids.astype(kind), np.cumsum(sizes), end_id)
         sizes += 1
         offsets = (np.concatenate(([0], np.cumsum(sizes))) * kind.itemsize).astype(np.int32)
+        before = []
+        for queue, size in zip(rows.column("queue").to_pylist(), sizes.tolist()):
+            before.append(met.get(queue, 0))
+            met[queue] = before[-1] + size
         packed = pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
-        yield pa.record_batch([batch.column("doc_id"), batch.column("source"), pa.array(sizes), packed],
-                              ["doc_id", "source", "doc_tokens", "ids"])
+        yield from (rows.drop_columns("text").append_column("doc_tokens", pa.array(sizes)).append_column("before", pa.array(before, pa.int64()))
+                    .append_column("ids", packed).combine_chunks().to_batches())
 
 
 def fill_sequences(sizes: np.ndarray, weights: np.ndarray, owed: np.ndarray, length: int, least: int = 1) -> np.ndarray:
@@ -163,24 +181,18 @@ def pack_sequences(docs: DataFrame, tokenizer: str, end_id: int, weights: dict[s
     packed as often as they stand there.
     """
     prepare_python(docs.sparkSession)
-    rows = docs.select("doc_id", "source", "text")
+    rows = docs.select("doc_id", "source", F.xxhash64("source").alias("queue"), "text")
     types = {f.name: f.dataType.simpleString() for f in rows.schema}
     tokens = materialize(rows.mapInArrow(
         partial(_tokenize, path=tokenizer, end_id=end_id),
-        f"doc_id {types['doc_id']}, source {types['source']}, doc_tokens long, ids binary",
-    ).select("*", F.monotonically_increasing_id().alias("row"), F.xxhash64("source").alias("queue")))
-
-    # Places in the queues: sums over runs of rows, then within each run.
-    run = F.shiftright("row", RUN_BITS).alias("run")
-    before = Window.partitionBy("queue").orderBy("run")
-    runs = tokens.groupBy("queue", run).agg(F.sum("doc_tokens").alias("size"))
-    runs = runs.select("queue", "run", (F.sum("size").over(before) - F.col("size")).alias("run_place"),
-                       F.sum("size").over(Window.partitionBy("queue")).alias("total"))
-    in_run = Window.partitionBy("queue", "run").orderBy("row")
-    places = (tokens.select("queue", run, "row", "doc_tokens")
-              .withColumn("place", F.sum("doc_tokens").over(in_run) - F.col("doc_tokens"))
-              .join(runs, ["queue", "run"]).select("row", "total", (F.col("run_place") + F.col("place")).alias("place")))
-
+        f"doc_id {types['doc_id']}, source {types['source']}, queue long, doc_tokens long, before long, ids binary",
+    ).withColumn("task", F.shiftright(F.monotonically_increasing_id(), 33)))
+
+    # A document's place in its queue: what earlier tasks have, and its own task before it.
+    earlier = Window.partitionBy("queue").orderBy("task")
+    tasks = tokens.groupBy("queue", "task").agg(F.sum("doc_tokens").alias("size"))
+    tasks = materialize(tasks.select("queue", "task", (F.sum("size").over(earlier) - F.col("size")).alias("earlier"),
+                                     F.sum("size").over(Window.partitionBy("queue")).alias("total")))
     all_tokens = tokens.agg(F.sum("doc_tokens")).first()[0] or 0
     n = max(1, -(-all_tokens // PARTITION_TOKENS))
     weight = F.col("total").cast("double")
@@ -190,7 +202,7 @@ def pack_sequences(docs: DataFrame, tokenizer: str, end_id: int, weights: dict[s
     # Partition p holds the tokens from p * total / n to (p + 1) * total / n of each queue.
     big = "cast({} as decimal(20,0))"
     border = f"cast({big.format('partition + {}')} * total div {n} as bigint)"
-    parts = (tokens.join(places, "row").withColumn("weight", weight)
+    parts = (tokens.join(tasks, ["queue", "task"]).withColumn("place", F.col("earlier") + F.col("before")).withColumn("weight", weight)
              .selectExpr("*", f"""explode(sequence(({big.format('place + 1')} * {n} - 1) div total,
                                                    ({big.format('place + doc_tokens')} * {n} - 1) div total)) as partition""")
              .withColumn("from", F.greatest("place", F.expr(border.format(0))))
