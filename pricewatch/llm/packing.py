@@ -15,9 +15,9 @@ nothing is padded.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +34,9 @@ SEQUENCE_TOKENS = 2048
 PARTITION_TOKENS = 1 << 22
 # A queue that is owed less waits for the next sequence, so pieces don't get tiny.
 LEAST_PIECE = 32
-# Text that a task looks up at once, and words of it that it encodes at once.
+# Text whose distinct words are encoded together, and words in one call.
 CHUNK_BYTES = 1 << 24
-ENCODED_AT_ONCE = 1 << 15
+WORDS_A_CALL = 256
 
 
 class WordIds:
@@ -44,18 +44,27 @@ class WordIds:
     space are asked once for each distinct word; others get whole texts."""
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        whole, words = self._encode(["a b\n c"]), self._encode(["a", "b", "c"])
-        self.by_word = whole[0].tolist() == words[0].tolist()
+        self.by_word = self._encode(["a b\n c"])[0].tolist() == self._encode(["a", "b", "c"])[0].tolist()
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and how many each has."""
+        ids = [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32) for text in texts]
+        return np.concatenate([*ids, np.zeros(0, np.uint32)]), np.array([len(i) for i in ids], np.int64)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words: many in one call, told apart by where each id's
+        characters stand."""
         flat, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        for at in range(0, len(texts), ENCODED_AT_ONCE):
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts[at : at + ENCODED_AT_ONCE], add_special_tokens=False)]
-            sizes.append(np.fromiter(map(len, ids), np.int64, len(ids)))
-            flat.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes[-1].sum())))
+        for at in range(0, len(words), WORDS_A_CALL):
+            part = words[at : at + WORDS_A_CALL]
+            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            ends = np.cumsum(np.fromiter(map(len, part), np.int64, len(part)) + 1)
+            starts = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+            flat.append(np.array(found.ids, np.uint32))
+            sizes.append(np.bincount(np.searchsorted(ends, starts, "right"), minlength=len(part)))
         return np.concatenate(flat), np.concatenate(sizes)
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +74,7 @@ class WordIds:
         data, offsets = text_bytes(column)
         starts, ends = word_spans(data, offsets)
         codes, words = distinct_words(data, starts, ends)
-        flat, sizes = self._encode(words.to_pylist())
+        flat, sizes = self._encode_words(words.to_pylist())
         size = sizes[codes]
         after = np.concatenate(([0], np.cumsum(size)))
         first = (np.cumsum(sizes) - sizes)[codes]
