@@ -75,10 +75,9 @@ class WordIds:
         starts, ends = word_spans(data, offsets)
         codes, words = distinct_words(data, starts, ends)
         flat, sizes = self._encode_words(words.to_pylist())
-        size = sizes[codes]
-        after = np.concatenate(([0], np.cumsum(size)))
-        first = (np.cumsum(sizes) - sizes)[codes]
-        return flat[np.repeat(first - after[:-1], size) + np.arange(after[-1])], np.diff(after[np.searchsorted(starts, offsets)])
+        ids_of = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), flat)
+        after = np.concatenate(([0], np.cumsum(sizes[codes])))
+        return ids_of.take(pa.array(codes)).flatten().to_numpy(), np.diff(after[np.searchsorted(starts, offsets)])
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
