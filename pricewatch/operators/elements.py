@@ -2,7 +2,7 @@
 
 Navigation needs the path of a few described elements per page (sign-in
 fields, buttons, the report-date link).  Candidate elements are exploded
-from each page once (``mapInPandas``); each target is an equi-join on the
+from each page once; each target is an equi-join on the
 element's tag plus a test of its attributes, and candidates are ranked by
 normalized Levenshtein similarity between their text and the target's
 expected text.  A target without candidates is reported as
@@ -11,13 +11,15 @@ expected text.  A target without candidates is reported as
 
 from __future__ import annotations
 
-import pandas as pd
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pricewatch.functions import html as H
-from pricewatch.session import broadcast_small, prepare_python, spread
+from pricewatch.functions import markup as M
+from pricewatch.operators.pages import map_pages
+from pricewatch.session import broadcast_small
 
 NOT_FOUND = "Element not found"
 
@@ -33,33 +35,21 @@ TARGETS = (
     ("next page link", "a", "", False, "next"),
 )
 
-ELEMENT_SCHEMA = "snapshot_id bigint, spider string, tag string, path string, text string, attrs map<string,string>, in_table boolean"
-
-
-def _elements(rec):
-    doc = H.parse(rec["html"])
-    return [(rec["snapshot_id"], rec["spider"], tag, path, text, {k: (v or "") for k, v in attrs.items()},
-             "/table" in path)
-            for tag, path, text, attrs in H.element_paths(doc)]
+SEARCHED = frozenset(("a", "input", "button", "select", "textarea", "form"))
+ELEMENTS = "array<struct<tag string, path string, text string, attrs map<string,string>, in_table boolean>>"
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
     """Candidate elements (links, inputs, buttons, forms) of each page."""
-    prepare_python(pages.sparkSession)
-    cols = [f.split(" ")[0] for f in ELEMENT_SCHEMA.split(", ")]
-
-    def run(batches):
-        seen = set()
-        for b in batches:
-            out = []
-            for rec in b.to_dict("records"):
-                if rec["snapshot_id"] in seen:
-                    continue
-                seen.add(rec["snapshot_id"])
-                out.extend(_elements(rec))
-            yield pd.DataFrame.from_records(out, columns=cols)
+    def read(row: dict) -> str:
+        markup = M.lines_joined(row["html"])
+        nodes = M.parse(markup, as_browsers=True)
+        return json.dumps([{"tag": nodes[no].tag, "path": path, "attrs": M.attributes(markup, nodes[no]), "in_table": nodes[no].table >= 0,
+                            "text": " ".join(filter(None, (n.text.strip() for n in nodes[no : nodes[no].last + 1])))}
+                           for no, path in M.paths(nodes, SEARCHED).items()])
 
-    return spread(pages.select("snapshot_id", "spider", "html"), "snapshot_id").mapInPandas(run, ELEMENT_SCHEMA)
+    found = map_pages(pages.select("snapshot_id", "spider", "html"), read, "found", "string")
+    return found.select("snapshot_id", "spider", F.explode(F.from_json("found", ELEMENTS)).alias("element")).select("snapshot_id", "spider", "element.*")
 
 
 def targets(spark: SparkSession) -> DataFrame:
@@ -89,7 +79,7 @@ def locate_elements(elements: DataFrame, pages: DataFrame, wanted: DataFrame) ->
     cand = e.where(attr_ok & placed).select(
         "e.snapshot_id", "e.spider", "t.target", "e.path", "e.text",
         _similarity(F.col("e.text"), F.col("t.expected")).alias("score"))
-    names = F.array(*[F.lit(x[0]) for x in TARGETS])
+    names = F.array(*[F.lit(r.target) for r in wanted.select("target").distinct().collect()])
     markers = pages.select("snapshot_id", "spider").distinct().select(
         "snapshot_id", "spider", F.explode(names).alias("target"), F.lit(NOT_FOUND).alias("path"),
         F.lit(None).cast("string").alias("text"), F.lit(0.0).alias("score"))

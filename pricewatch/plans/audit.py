@@ -258,7 +258,9 @@ def model_requests(t: Tables, pdf_decoder: dl.Decoder = dl.simple_pdf_decoder) -
     members = rt.batch_members(wl)
 
     web_docs = web_batch_documents(members.where(F.col("channel") == "web"), t.snapshots, t.downloads)
-    page_text = pg.request_texts(t.snapshots, t.source_profiles).select(
+    read = web_docs.where(F.col("doc_key").startswith("page:")).select(
+        F.substring_index("doc_key", ":", -1).cast("bigint").alias("snapshot_id")).distinct()
+    page_text = pg.request_texts(t.snapshots.where("status_code = 200").join(read, "snapshot_id", "left_semi")).select(
         F.concat(F.lit("page:"), F.col("snapshot_id").cast("string")).alias("doc_key"), "content")
     files = t.downloads.join(web_docs.where(F.col("doc_key").startswith("file:")).select(
         F.substring_index("doc_key", ":", -1).cast("bigint").alias("file_id")), "file_id", "left_semi")

@@ -70,7 +70,7 @@ def test_requests_carry_whole_pages_and_all_prices(spark):
     from pricewatch.operators import model as md
     rows = "".join(f"<tr><td>item {i}</td></tr>" for i in range(60))
     page = f"<!DOCTYPE html><script>code</script><table>{rows}</table><table><tr><td><b>last</b></td></tr></table>"
-    found = pg.request_texts(snapshots(spark, [("csvish", 200, page), ("first", 200, page), ("text", 200, page)]), profiles(spark)).collect()
+    found = pg.request_texts(snapshots(spark, [("csvish", 200, page), ("first", 200, page), ("text", 200, page)])).collect()
     assert [r.content.split("\n") for r in found] == [[f"item {i}" for i in range(60)] + ["last"]] * 3
     assert '"most_recent_price": [1.0, 2.0, 3.0, 4.0]' in md.line_reader_model([{"sic": "a", "specification": "Corn"}], "corn 1 2 3 4")
 
