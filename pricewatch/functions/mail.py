@@ -9,8 +9,11 @@ from __future__ import annotations
 import email
 import email.policy
 import email.utils
+from collections.abc import Iterable
 from datetime import timezone
+from functools import lru_cache
 
+import ahocorasick
 import pandas as pd
 
 
@@ -93,6 +96,23 @@ def searchable_text(msg) -> str:
     return "\n".join(pieces).lower()
 
 
+@lru_cache(maxsize=4)
+def _finder(keywords: tuple[str, ...]) -> ahocorasick.Automaton:
+    finder = ahocorasick.Automaton()
+    for keyword in filter(None, keywords):
+        finder.add_word(keyword, keyword)
+    finder.make_automaton()
+    return finder
+
+
+def mentioned(text: str, keywords: Iterable[str]) -> set[str]:
+    """Which ``keywords`` occur in ``text``, found in one pass over it however
+    many they are.  An empty keyword occurs in every text."""
+    finder = _finder(tuple(keywords))
+    found = {keyword for _, keyword in finder.iter(text)} if len(finder) else set()
+    return found | {keyword for keyword in keywords if not keyword}
+
+
 def plain_body(msg):
     """First immediate text/plain sub-part of a multipart message (null when
     there is none); the whole decoded payload of a single-part message."""

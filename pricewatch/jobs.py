@@ -7,6 +7,8 @@ computes; the operators they chain live in :mod:`pricewatch.operators`.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -438,14 +440,15 @@ def match_filenames(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return audit.mail_source_extraction(t).join(
         broadcast_small(t.source_profiles.where(F.col("batch_by") == "file_name").select("spider")), "spider",
-        "left_semi").select("sic", "spider", F.col("batch_key").alias("file_stem"), "doc_key", "item", "score")
+        "left_semi").select("sic", "spider", "file_name", F.col("batch_key").alias("file_stem"), "doc_key", "item", "score")
 
 
-def commodity_price_audit(spark: SparkSession, root: str,
-                          pdf_decoder: dl.Decoder = dl.simple_pdf_decoder) -> DataFrame:
+def commodity_price_audit(spark: SparkSession, root: str, pdf_decoder: dl.Decoder = dl.simple_pdf_decoder,
+                          least_score: float = 0.0) -> DataFrame:
     """The whole run: the ranked discrepancy report of stored versus latest
-    published prices, from the alert list and the collected documents."""
-    return audit.commodity_price_audit(Tables(spark, root), pdf_decoder)
+    published prices, from the alert list and the collected documents.  Only
+    items that match their series better than ``least_score`` (0 to 1) count."""
+    return audit.commodity_price_audit(Tables(spark, root), pdf_decoder, least_score)
 
 
 def categorize_specs(spark: SparkSession, root: str) -> DataFrame:
@@ -497,28 +500,23 @@ def count_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def chunk_by_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Saved pages' markup packed into chunks of at most 5,800 tokens."""
-    t = Tables(spark, root)
-    docs = materialize(_token_docs(t).where(F.col("doc_key").startswith("page:")))
-    return tk.chunk_by_tokens(tk.count_tokens(docs), docs)
+    return tk.chunk_by_tokens(_token_docs(Tables(spark, root)).where(F.col("doc_key").startswith("page:")))
 
 
 def model_extract(spark: SparkSession, root: str, model=None, store: str | None = None,
-                  pdf_decoder: dl.Decoder = dl.simple_pdf_decoder) -> DataFrame:
+                  pdf_decoder: dl.Decoder = dl.simple_pdf_decoder, slice_requests: int = md.SLICE_REQUESTS) -> DataFrame:
     """Answers of an extraction model for every document batch, stored one
-    per batch.  Batches already answered in the store are not requested
-    again.  Without a ``model`` the built-in line reader answers; without a
+    per batch.  Answers are stored after every ``slice_requests`` requests, and
+    batches already answered in the store are not requested again, so a stopped
+    run goes on where it was.  Without a ``model`` the built-in line reader answers; without a
     ``store`` answers go under the session's checkpoint folder."""
-    import hashlib
-    import os
     t = Tables(spark, root)
     if store is None:
         key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
         store = f"{checkpoint_dir(spark).rstrip('/')}/pricewatch-model/{key}/responses"
-    stored = _read_store(spark, store)
-    requests = md.pending_requests(audit.model_requests(t, pdf_decoder), stored)
-    answers = md.model_extract(requests, model or md.line_reader_model)
-    md.store_responses(answers, store)
-    return spark.read.schema(md.RESPONSE_SCHEMA).parquet(store)
+    requests = md.pending_requests(audit.model_requests(t, pdf_decoder), _read_store(spark, store))
+    md.answer_in_slices(requests, store, model or md.line_reader_model, slice_requests)
+    return _read_store(spark, store)
 
 
 def _read_store(spark: SparkSession, path: str):

@@ -56,11 +56,6 @@ def _headers(rec):
     )]
 
 
-def _search(rec):
-    msg = M.parse_message(rec["raw"])
-    return [(rec["message_id"], rec["received_at"], M.subject(msg), M.searchable_text(msg))]
-
-
 def _body(rec):
     return [(rec["message_id"], M.plain_body(M.parse_message(rec["raw"])))]
 
@@ -88,16 +83,20 @@ def filter_messages(archive: DataFrame, profiles: DataFrame) -> DataFrame:
     """(source, message) pairs where the source's keyword occurs, in any
     case, in the subject or a non-attachment text part of the message.
 
-    The keyword list comes from the profile table; after a size check it is
-    broadcast and each message is tested against each keyword with
-    ``instr`` (a substring test, so no equi-join can replace it)."""
-    texts = _map(archive, _search, "message_id bigint, received_at timestamp, subject string, text string",
-                 ["message_id", "received_at", "raw"])
-    keys = profiles.where(F.col("mail_keyword").isNotNull()).select("spider", F.lower("mail_keyword").alias("_kw"))
-    keys = broadcast_small(keys)
-    return texts.join(keys, F.instr(texts["text"], keys["_kw"]) > 0).select(
-        "spider", "message_id", "received_at", "subject"
-    )
+    All keywords are looked for in one pass over each message, where it is
+    parsed; its text stays there.  The keyword list is the profile table's, one
+    short text per source."""
+    sources: dict[str, list[str]] = {}
+    for row in profiles.where("mail_keyword is not null").select("spider", "mail_keyword").collect():
+        sources.setdefault(row.mail_keyword.lower(), []).append(row.spider)
+
+    def search(rec: dict) -> list[tuple]:
+        msg = M.parse_message(rec["raw"])
+        return [(spider, rec["message_id"], rec["received_at"], M.subject(msg))
+                for keyword in M.mentioned(M.searchable_text(msg), sources) for spider in sources[keyword]]
+
+    return _map(archive, search, "spider string, message_id bigint, received_at timestamp, subject string",
+                ["message_id", "received_at", "raw"])
 
 
 def latest_source_message(matches: DataFrame) -> DataFrame:

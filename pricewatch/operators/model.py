@@ -1,12 +1,11 @@
 """Batch requests to a caller-supplied extraction model.
 
-Each document batch becomes one request (large batches become parts of at
-most ``MAX_SPECS_PER_REQUEST`` series): its series (code and publisher
-wording) and its document's text.  Requests are spread over tasks by key
-and the callable runs inside ``mapInPandas``; every answer is appended
-to a response store before the batch counts as done, and batches with an
-accepted stored answer are never requested again, so a stopped run resumes
-where it left off.  A failing call becomes a response with an ``error``.
+Each document batch becomes one request: its series (code and publisher
+wording) and its document's text.  Requests are made in slices, each spread
+over tasks.  A slice's answers are appended to a response store before the next
+one begins, and batches with an accepted stored answer are never requested
+again, so a stopped run loses one slice at most.  A failing call becomes a
+response with an ``error``.
 """
 
 from __future__ import annotations
@@ -21,10 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewatch.operators.answers import checked_responses
-from pricewatch.session import prepare_python
+from pricewatch.session import materialize, prepare_python
 
 Model = Callable[[list, str], str]
 
+# Requests whose answers are stored together.
+SLICE_REQUESTS = 10_000
+
 RESPONSE_SCHEMA = (
     "response_id bigint, spider string, batch_key string, requested_at timestamp, model string, "
     "body string, error string"
@@ -112,6 +114,11 @@ def model_extract(requests: DataFrame, model: Model = line_reader_model, model_n
     )
 
 
-def store_responses(responses: DataFrame, path: str) -> None:
-    """Append new responses to the response store (Parquet)."""
-    responses.write.mode("append").parquet(path)
+def answer_in_slices(requests: DataFrame, store: str, model: Model = line_reader_model, slice_requests: int = SLICE_REQUESTS) -> None:
+    """Answer all ``requests`` and append the answers to ``store`` (Parquet),
+    some ``slice_requests`` at a time."""
+    waiting = materialize(requests)
+    slices = -(-waiting.count() // slice_requests) or 1
+    for number in range(slices):
+        part = waiting.where(F.pmod(F.xxhash64("spider", "batch_key"), F.lit(slices)) == number)
+        model_extract(part, model).write.mode("append").parquet(store)

@@ -141,9 +141,11 @@ def _extracted(specs: DataFrame, quotes: DataFrame) -> DataFrame:
     matches = ex.match_specifications(
         specs.select("sic", "spider", "batch_key", "doc_key", "specification", "frequency"), quotes)
     latest = ex.latest_quote(matches, quotes)
-    return specs.select("sic", "spider", "batch_key", "doc_key", "specification").join(
+    if "file_name" not in specs.columns:
+        specs = specs.withColumn("file_name", F.lit(None).cast("string"))
+    return specs.select("sic", "spider", "batch_key", "doc_key", "file_name", "specification").join(
         latest.drop("doc_key"), ["sic", "spider", "batch_key"], "left"
-    ).select("spider", "batch_key", "sic", "specification", "doc_key", "item", "table_name", "score",
+    ).select("spider", "batch_key", "sic", "specification", "doc_key", "file_name", "item", "table_name", "score",
              "quote_date", "prices", "price")
 
 
@@ -164,20 +166,26 @@ def mail_batch_documents(members: DataFrame, exported: DataFrame, profiles: Data
     """Documents of mail series: a whole-source batch reads its first kept
     attachment; a file-name source offers every kept attachment, and
     matching later picks the file holding each series."""
-    first = ml.first_attachment(exported, profiles).select("spider", _att_key().alias("doc_key"))
+    first = ml.first_attachment(exported, profiles).select("spider", _att_key().alias("doc_key"), F.col("filename").alias("file_name"))
     by_source = members.where(F.col("batch_key").isNotNull()).select("sic", "spider", "batch_key").join(first, "spider")
     by_file = members.where(F.col("batch_key").isNull()).select("sic", "spider").join(
-        exported.select("spider", _att_key().alias("doc_key"), file_stem("filename").alias("batch_key")), "spider")
+        exported.select("spider", _att_key().alias("doc_key"), F.col("filename").alias("file_name"), file_stem("filename").alias("batch_key")), "spider")
     return by_source.unionByName(by_file)
 
 
 def match_filenames(specs_by_file: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each series of a file-batched source gets the attachment whose items
     match it best (``HFCS`` read as high fructose corn syrup); its batch key
-    is the file's stem."""
+    is the file's stem.
+
+    Of files that match a series equally well, the one that matches all series
+    of the source best together is taken, then the first by stem and key."""
     m = ex.match_specifications(specs_by_file, quotes)
-    return m.groupBy("sic", "spider").agg(
-        F.max_by(F.struct("batch_key", "doc_key", "item", "score"), F.struct("score", "batch_key")).alias("_f")
+    # One row for each file.
+    files = m.groupBy("spider", "doc_key").agg(F.round(F.sum("score"), 6).alias("evidence"))
+    first = F.struct(-F.col("score"), -F.col("evidence"), "batch_key", "doc_key")
+    return m.join(files, ["spider", "doc_key"]).groupBy("sic", "spider").agg(
+        F.min_by(F.struct("batch_key", "doc_key", "item", "score"), first).alias("_f")
     ).select("sic", "spider", "_f.batch_key", "_f.doc_key", "_f.item", "_f.score")
 
 
@@ -204,7 +212,7 @@ def mail_source_extraction(t: Tables, base: Base | None = None,
     # A series that no file holds stays, without a document.
     found = by_file.join(chosen, ["sic", "spider", "batch_key", "doc_key"], "left_semi")
     missing = by_file.join(chosen, ["sic", "spider"], "left_anti").withColumns(
-        {"batch_key": F.lit(None).cast("string"), "doc_key": F.lit(None).cast("string")}).distinct()
+        {c: F.lit(None).cast("string") for c in ("batch_key", "doc_key", "file_name")}).distinct()
     return _extracted(fixed.unionByName(found).unionByName(missing), quotes)
 
 
@@ -222,12 +230,14 @@ def all_extractions(t: Tables, base: Base | None = None,
         return web.result().unionByName(mail.result())
 
 
-def commodity_price_audit(t: Tables, pdf_decoder: dl.Decoder = dl.simple_pdf_decoder) -> DataFrame:
+def commodity_price_audit(t: Tables, pdf_decoder: dl.Decoder = dl.simple_pdf_decoder, least_score: float = 0.0) -> DataFrame:
     """The ranked discrepancy report: every alert against the latest price
-    and date published for its series, read from the collected documents."""
+    and date published for its series, read from the collected documents.
+    Items that score no more than ``least_score`` count as not published; at 0
+    these are the ones that share no word with the series."""
     base = Base(t)
     clean = base.clean
-    found = all_extractions(t, base, pdf_decoder).where(F.col("prices").isNotNull())
+    found = all_extractions(t, base, pdf_decoder).where(F.col("prices").isNotNull() & (F.col("score") > least_score))
     extracted = found.select(
         "sic", "price", F.col("quote_date").alias("price_date"),
         F.lit(None).cast("string").alias("price_date_raw"), "doc_key", "item",

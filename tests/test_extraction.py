@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from pricewatch import jobs
+from pricewatch.functions.closest import Item, Items
 from pricewatch.operators import categorize as cz
 from pricewatch.operators import extract as ex
 from pricewatch.operators import routing as rt
@@ -123,7 +124,9 @@ def test_matching_honours_qualifiers_tables_and_dates(spark):
         ("US5", "Unlisted Product", "daily"),
         ("US6", None, "daily"),
     ])
-    m = ex.match_specifications(specs, quotes)
+    every = {r.sic: r.score for r in ex.match_specifications(specs, quotes).collect()}
+    assert every.keys() == {"US1", "US2", "US3", "US4", "US5"} and every["US5"] == 0 < every["US4"] <= 0.5
+    m = ex.match_specifications(specs, quotes, least_score=0.6)
     latest = {r.sic: (r.item, r.quote_date, r.price) for r in ex.latest_quote(m, quotes).collect()}
     assert latest["US1"][1:] == (d2, Decimal("2"))
     assert latest["US2"][2] == Decimal("3")
@@ -132,28 +135,30 @@ def test_matching_honours_qualifiers_tables_and_dates(spark):
     assert "US5" not in latest and "US6" not in latest
 
 
-def test_fuzzy_match_is_exact_for_its_threshold(spark):
-    """Prefix filtering must find every pair a brute-force comparison finds."""
+def test_every_series_gets_its_closest_item(spark, monkeypatch):
+    """The search must find what a comparison with all items finds, with few comparisons."""
+    monkeypatch.setattr(ex, "WORDINGS_A_TASK", 7)
     rnd = random.Random(7)
-    vocab = ["soy", "oil", "crude", "gulf", "meal", "corn", "yellow", "grease", "rail", "truck", "lard", "tallow"]
-    items = [" ".join(rnd.sample(vocab, rnd.randint(2, 5))) for _ in range(40)]
-    specs = [" ".join(rnd.sample(vocab, rnd.randint(2, 5))) for _ in range(30)]
-    quotes = quotes_of(spark, [(0, None, i, it, dt.date(2024, 1, 1), "1") for i, it in enumerate(items)])
-    sp = specs_of(spark, [(f"US{i}", s, None) for i, s in enumerate(specs)])
-    t = 0.6
-    got = {(r.sic, r.item) for r in ex._similar(
-        sp.withColumn("_norm", ex.normalized("specification")),
-        quotes.select("doc_key", "table_no", "table_name", "item").withColumn("_norm", ex.normalized("item")),
-        t).collect()}
-    assert got
-    want = set()
-    for i, s in enumerate(specs):
-        a = set(s.split())
-        for it in items:
-            b = set(it.split())
-            if len(a & b) / len(a | b) >= t:
-                want.add((f"US{i}", it))
-    assert got == want
+    vocab = ["soy", "oil", "crude", "gulf", "meal", "corn", "yellow", "grease", "rail", "truck", "lard", "fzn", "bulk"]
+    texts = [" ".join(rnd.choices(vocab, k=rnd.randint(1, 6))) for _ in range(120)]
+    quotes = quotes_of(spark, [(i % 3, rnd.choice([None, "Gulf - Daily", "Rail - Weekly"]), i, text, dt.date(2024, 1, 1), "1")
+                               for i, text in enumerate(texts[:60])])
+    specs = specs_of(spark, [(f"US{i}", text, rnd.choice([None, "daily", "Weekly"])) for i, text in enumerate([*texts[40:], "unknown words", "%", "Soy-Oil,"])])
+    found = {r.sic: r for r in ex.match_specifications(specs, quotes).collect()}
+    items = quotes.groupBy("table_no", ex.normalized("item").alias("key")).agg(F.max("table_name").alias("name")).collect()
+    index = Items([Item(r.table_no, r.name, r.key) for r in items])
+    assert len(found) == specs.count()
+    for r in specs.select("sic", ex.normalized("specification").alias("key"), F.lower("frequency").alias("frequency")).collect():
+        words = frozenset(r.key.split())
+        best = max((index._rank(i, r.key, words, r.frequency or ""), i) for i in range(len(items)))
+        got = found[r.sic]
+        assert (got.score, got.table_no, got.item_key) == (best[0][0], -best[0][4], best[0][5])
+
+
+def test_the_search_for_the_closest_item_ends_early():
+    items = Items([Item(0, None, f"corn grade{i} lot{i % 50}") for i in range(5000)])
+    assert items.closest("corn grade77 lot27") == (1.0, Item(0, None, "corn grade77 lot27"))
+    assert items.compared <= 200
 
 
 def test_categories_hold_out_accuracy(spark):
