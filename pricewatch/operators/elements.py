@@ -4,8 +4,7 @@ Navigation needs the path of a few described elements per page (sign-in
 fields, buttons, the report-date link).  Candidate elements are exploded
 from each page once; each target is an equi-join on the
 element's tag plus a test of its attributes, and candidates are ranked by
-normalized Levenshtein similarity between their text and the target's
-expected text.  A target without candidates is reported as
+how well their text, or a part of it, fits the target's expected text.  A target without candidates is reported as
 ``Element not found``.
 """
 
@@ -13,7 +12,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -56,12 +55,28 @@ def targets(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(TARGETS), "target string, tag string, attr string, in_table boolean, expected string")
 
 
-def _similarity(a, b) -> F.Column:
-    """1 - Levenshtein distance / longer length, on lower-case digit-masked text."""
-    a = F.regexp_replace(F.lower(a), "[0-9]", "0")
-    b = F.regexp_replace(F.lower(b), "[0-9]", "0")
-    longest = F.greatest(F.length(a), F.length(b), F.lit(1))
-    return F.lit(1.0) - F.levenshtein(a, b) / longest
+# What a match counts when words are in another order, and when the wanted text is only a part.
+REORDERED, PARTIAL = 0.95, 0.9
+
+
+def similarity(text: Column, wanted: Column) -> Column:
+    """How well an element's text fits the wanted one, from 0 to 1: the best of
+    the whole texts, their words in alphabetical order, and any run of as many
+    words as the wanted text has.  Case is ignored and digits are alike."""
+    def words(c: Column) -> Column:
+        return F.filter(F.split(F.regexp_replace(F.regexp_replace(F.lower(F.coalesce(c, F.lit(""))), "[0-9]", "0"), r"[^\p{L}\p{N}/]+", " "), " "), lambda w: w != "")
+
+    def ratio(a: Column, b: Column) -> Column:
+        return 1.0 - F.levenshtein(a, b) / F.greatest(F.length(a), F.length(b), F.lit(1))
+
+    def joined(c: Column) -> Column:
+        return F.array_join(c, " ")
+
+    found, sought = words(text), words(wanted)
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(found) - F.size(sought) + 1, F.lit(1))),
+                       lambda i: ratio(joined(F.slice(found, i, F.size(sought))), joined(sought)))
+    part = F.when(F.size(sought) > 0, F.array_max(runs) * PARTIAL)
+    return F.greatest(ratio(joined(found), joined(sought)), ratio(joined(F.array_sort(found)), joined(F.array_sort(sought))) * REORDERED, part)
 
 
 def locate_elements(elements: DataFrame, pages: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -78,7 +93,7 @@ def locate_elements(elements: DataFrame, pages: DataFrame, wanted: DataFrame) ->
     placed = ~F.col("t.in_table") | F.col("e.in_table")
     cand = e.where(attr_ok & placed).select(
         "e.snapshot_id", "e.spider", "t.target", "e.path", "e.text",
-        _similarity(F.col("e.text"), F.col("t.expected")).alias("score"))
+        similarity(F.col("e.text"), F.col("t.expected")).alias("score"))
     names = F.array(*[F.lit(r.target) for r in wanted.select("target").distinct().collect()])
     markers = pages.select("snapshot_id", "spider").distinct().select(
         "snapshot_id", "spider", F.explode(names).alias("target"), F.lit(NOT_FOUND).alias("path"),

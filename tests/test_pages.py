@@ -92,3 +92,22 @@ def test_element_search_ranks_candidates_and_reports_missing_ones(spark):
     assert (1, "email field") in missing
     assert {t for s, t in missing if s == 2} == {t[0] for t in el.TARGETS}
     assert not any(s == 2 for s, _ in best)
+
+
+def test_a_wanted_text_is_found_inside_longer_labels(spark):
+    from pyspark.sql import functions as F
+    from pricewatch.operators.elements import similarity
+    labels = ["Sign in", "in sign", "Please sign in to your account", "Sign out", "Signing", "Assign him", "Subscribe to the daily market newsletter", "", None]
+    rows = spark.createDataFrame([(i, label) for i, label in enumerate(labels)], "no int, label string")
+    scores = [r[0] for r in rows.orderBy("no").select(similarity(F.col("label"), F.lit("sign in"))).collect()]
+    assert scores[:3] == [1.0, 0.95, 0.9] and max(scores[3:]) < 0.9
+    assert scores[6] < scores[3] and scores[7] == scores[8] == 0
+
+
+def test_targets_of_the_caller_are_reported_as_missing(spark):
+    from pricewatch.operators import elements as el
+    page = snapshots(spark, [("first", 200, "<a>News</a>")])
+    wanted = spark.createDataFrame([("archive link", "a", "", True, "archive"), ("news link", "a", "", False, "news")],
+                                   "target string, tag string, attr string, in_table boolean, expected string")
+    found = {(r.target, r.path) for r in el.locate_elements(el.page_elements(page), page, wanted).collect()}
+    assert found == {("archive link", "Element not found"), ("news link", "/html/body/a")}
