@@ -28,7 +28,7 @@ from pricewatch.operators import mail as ml
 from pricewatch.operators import pages as pg
 from pricewatch.operators import snapshots as sn
 from pricewatch.operators import tokens as tk
-from pricewatch.plans import archive, audit
+from pricewatch.plans import archive, audit, failures
 from pricewatch.session import broadcast_small, checkpoint_dir, materialize
 from pricewatch.sources.tables import Tables
 from pricewatch.streaming import incremental as st
@@ -451,6 +451,13 @@ def commodity_price_audit(spark: SparkSession, root: str, pdf_decoder: dl.Decode
     return audit.commodity_price_audit(Tables(spark, root), pdf_decoder, least_score)
 
 
+def extraction_failures(spark: SparkSession, root: str,
+                        pdf_decoder: dl.Decoder = dl.simple_pdf_decoder) -> DataFrame:
+    """Series that got no price because their document is missing, broken or
+    empty, with the last good document to fall back on."""
+    return failures.extraction_failures(Tables(spark, root), pdf_decoder)
+
+
 def categorize_specs(spark: SparkSession, root: str) -> DataFrame:
     """A guide category for every series of category-batched sources,
     learned from past labels under the guide's rules."""

@@ -121,6 +121,28 @@ def load_cells(files: DataFrame) -> DataFrame:
     return spread(tables, "doc_key").mapInPandas(run, FILE_CELL_SCHEMA)
 
 
+def unreadable_files(files: DataFrame, pdf_decoder: Decoder) -> DataFrame:
+    """``doc_key`` and ``error`` of the workbooks, CSV files and PDFs among
+    ``files`` (as for ``load_cells``) that can't be read."""
+    prepare_python(files.sparkSession)
+
+    def error_of(kind: str, name: str, content: bytes) -> str | None:
+        try:
+            for _ in pdf_decoder(bytes(content)) if kind == "pdf" else _file_cells(kind, name, content):
+                pass
+        except Exception as exc:
+            return f"{type(exc).__name__}: {exc}"
+        return None
+
+    def run(batches):
+        for b in batches:
+            errors = [error_of(*row) for row in zip(b["kind"], b["name"], b["content"])]
+            yield pd.DataFrame({"doc_key": b["doc_key"], "error": pd.Series(errors, index=b.index, dtype=object)})
+
+    known = files.where(F.col("kind").isin("workbook", "csv", "pdf")).select("doc_key", "kind", "name", "content")
+    return spread(known, "doc_key").mapInPandas(run, "doc_key string, error string").where("error is not null")
+
+
 # ---- PDF elements ---------------------------------------------------------------------------
 
 ELEMENT_SCHEMA = "doc_key string, spider string, pos int, kind string, text string, error string"
