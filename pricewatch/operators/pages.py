@@ -152,18 +152,18 @@ def page_tables(pages: DataFrame) -> DataFrame:
     ``table_no`` from 0 and its ``rows``.  A row says whether it is the table's
     ``own`` or a nested one's, and has its ``cells``: ``head`` (a ``th``) and
     ``text``, all its texts stripped and joined."""
-    nodes, inner = F.col("nodes"), F.col("inner")
-    tables = pages.withColumn("tables", F.transform(tagged(nodes, "table"), lambda t: F.struct(t["no"].alias("no"), content(nodes, t).alias("inner"))))
-    others = [c for c in pages.columns if c != "nodes"]
-    tables = tables.select(*others, F.posexplode("tables").alias("table_no", "found")).select(*others, "table_no", "found.*")
+    nodes = F.col("nodes")
 
     def cells(row: Column) -> Column:
-        own = F.filter(content(inner, row), lambda n: n["tag"].isin("td", "th") & (n["table"] == row["table"]))
+        own = F.filter(content(nodes, row), lambda n: n["tag"].isin("td", "th") & (n["table"] == row["table"]))
         return F.transform(own, lambda c: F.struct((c["tag"] == "th").alias("head"), F.array_join(
-            F.transform(texts(content(inner, c)), strip_ws), "").alias("text")))
+            F.transform(texts(content(nodes, c)), strip_ws), "").alias("text")))
 
-    return tables.select(*others, "table_no", F.transform(tagged(inner, "tr"), lambda r: F.struct(
-        (r["table"] == F.col("no")).alias("own"), cells(r).alias("cells"))).alias("rows"))
+    # Built inside the exploded list, so later steps read the rows and don't build them again.
+    tables = F.transform(tagged(nodes, "table"), lambda t: F.struct(F.transform(tagged(content(nodes, t), "tr"), lambda r: F.struct(
+        (r["table"] == t["no"]).alias("own"), cells(r).alias("cells"))).alias("rows")))
+    others = [c for c in pages.columns if c != "nodes"]
+    return pages.select(*others, F.posexplode(tables).alias("table_no", "table")).select(*others, "table_no", "table.rows")
 
 
 # ---- jobs --------------------------------------------------------------------------------
