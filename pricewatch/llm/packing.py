@@ -39,6 +39,11 @@ CHUNK_BYTES = 1 << 24
 WORDS_A_CALL = 256
 
 
+# Letters and digits in ASCII, and its other visible signs.
+LETTERS = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+MARKS = np.array([32 < b < 127 for b in range(256)]) & ~LETTERS
+
+
 class WordIds:
     """Token ids of texts.  Tokenizers that never join characters across white
     space are asked once for each distinct word; others get whole texts."""
@@ -47,7 +52,15 @@ class WordIds:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.by_word = self._encode(["a b\n c"])[0].tolist() == self._encode(["a", "b", "c"])[0].tolist()
+        self.by_word = self._same(["a b\n c"], ["a", "b", "c"])
+        # Whether a mark behind a letter or digit always begins a token, so words can be looked up without it.
+        self.marks_apart = self._same(["it's 1.5 (end)."], ["it", "'s", "1", ".5", "(end", ").", ""])
+
+        # Added tokens stand for themselves wherever their text occurs.
+        self.whole = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def _same(self, texts: list[str], parts: list[str]) -> bool:
+        return self._encode(texts)[0].tolist() == self._encode(parts)[0].tolist()
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and how many each has."""
@@ -73,6 +86,11 @@ class WordIds:
             return self._encode(pc.fill_null(column, "").to_pylist())
         data, offsets = text_bytes(column)
         starts, ends = word_spans(data, offsets)
+        if self.marks_apart and len(data) and not any(pc.any(pc.match_substring(column, token)).as_py() for token in self.whole):
+            borders = np.zeros((2, len(data) + 1), bool)
+            borders[:, 1:-1] = MARKS[data[1:]] & LETTERS[data[:-1]]
+            borders[0, starts] = borders[1, ends] = True
+            starts, ends = map(np.flatnonzero, borders)
         codes, words = distinct_words(data, starts, ends)
         flat, sizes = self._encode_words(words.to_pylist())
         ids_of = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), flat)
