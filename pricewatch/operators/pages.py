@@ -211,7 +211,7 @@ def named_cells(pages: DataFrame, skip: int = 3) -> DataFrame:
     tables = (page_tables(dated).where((F.col("table_no") >= skip) & (F.size("rows") >= 2))
               .withColumns({"table_name": F.get(values(F.get(rows, 0), True), 0), "headers": values(F.get(rows, 1), True),
                             "data": F.transform(F.slice("rows", 3, F.size("rows")), lambda r: values(r, False))})
-              .where(F.col("table_name").isNotNull() & F.forall("data", lambda r: F.size(r) <= F.size("headers"))).drop("rows"))
+              .where(F.col("table_name").isNotNull() & (F.size("headers") >= F.coalesce(F.array_max(F.transform("data", F.size)), F.lit(0)))).drop("rows"))
     found = tables.select("*", F.posexplode("data").alias("row", "row_values")).select("*", F.posexplode("headers").alias("col_no", "header"))
     return found.withColumns({"row_no": F.col("row") + 2, "value": F.get("row_values", F.col("col_no"))}).drop("headers", "data", "row", "row_values")
 
