@@ -23,7 +23,6 @@ from pricewatch.operators import categorize as cz
 from pricewatch.operators import downloads as dl
 from pricewatch.operators import elements as el
 from pricewatch.operators import model as md
-from pricewatch.operators import extract as ex
 from pricewatch.operators import mail as ml
 from pricewatch.operators import pages as pg
 from pricewatch.operators import snapshots as sn
