@@ -3,16 +3,20 @@ word n-grams, found exactly.
 
 1. Each text becomes a sorted array of distinct n-gram hashes.
 2. The hash range is cut into more parts than two similar sets can differ
-   in elements, so two similar sets agree on a whole part.  The hash of each
-   part is a key.  The number of parts follows the set's size band, and a
-   set near a band's lower end also emits the keys of the band below.
+   in elements and leave empty, so two similar sets agree on a part that has
+   elements.  The hash of each such part is a key.  The number of parts
+   follows the set's size band, and a set also emits the keys of each higher
+   band in which similar sets can lie.  Sets with more empty parts than
+   planned, mostly tiny ones, add pairs of their smallest hashes as keys.
 3. Sets that share a key are compared by hashed bitmaps, whose bit counts
-   bound the overlap from above.  What passes forms candidate groups.
+   bound the overlap from above.  What passes forms candidate groups.  Bitmaps
+   grow with the sets, so they tell long texts apart as well as short ones.
 4. In candidate groups the sorted arrays themselves are intersected, for
    pairs that pass the bound and aren't connected yet.
 5. Linked sets form components, however many copies each set has.
 
-Steps 3 and 4 work on tiles: pairs of blocks of a group, of bounded size.
+Steps 3 and 4 work on tiles: pairs of blocks of a group, bounded in sets and
+in elements.
 
 Copies of one set are compared once.  A tile returns the links of a spanning
 forest, never all pairs of a group.
@@ -33,65 +37,104 @@ from pricewatch.llm.graph import connected_components
 from pricewatch.llm.words import gram_hashes, hash_words, mix
 from pricewatch.session import broadcast_small, materialize, prepare_python
 
-# Sets compared in one task at a time: two blocks of half this number.
+# Sets, and elements of 8 bytes in them, that are compared in one task at a
+# time: two blocks of half these numbers.
 TILE_SETS = 4096
+TILE_SHINGLES = 8_000_000
 # Most candidate sets, of 24 bytes each, that are broadcast.
 BROADCAST_SETS = 100_000
-# A power of two.
-BITMAP_BITS = 2048
+# Least similarity for which parts hold enough elements to tell sets apart.
+LEAST_PERCENT = 75
 # Ratio of the largest to the smallest set size of a band.
 BAND_RATIO = 1.5
 BAND_STARTS = [math.ceil(BAND_RATIO**k) for k in range(90)]
 
 
-def most_apart(total: int, percent: int) -> int:
+def most_apart(total, percent: int):
     """Most elements in which two sets can differ whose sizes add up to
-    ``total`` and whose Jaccard similarity is ``percent`` or more."""
+    ``total`` (a number or an array) and whose Jaccard similarity is
+    ``percent`` or more."""
     shared = -(-percent * total // (100 + percent))
     return total - 2 * shared
 
 
-@lru_cache(maxsize=1 << 16)
-def band_of(size: int, percent: int) -> tuple[tuple[int, int, int], ...]:
-    """(band, parts, spare) for each band in which a set of ``size`` meets
-    similar sets: its own, and the next if a larger partner can be there.
+@lru_cache(maxsize=1024)
+def band_parts(band: int, percent: int) -> tuple[int, int]:
+    """(parts, spare) of a band.  Two similar sets that meet in it agree on
+    more than ``spare`` parts, so on one with elements unless both have more
+    than ``spare`` empty parts."""
+    largest = BAND_STARTS[band + 1] - 1
+    smallest = -(-percent * BAND_STARTS[band] // 100)
+    apart = max(most_apart(2 * largest, percent), most_apart(2 * largest - 1, percent))
+    for spare in range(apart + 2):
+        parts = apart + 1 + spare
+        empty = parts * (1 - 1 / parts) ** smallest
+        if spare >= empty + 4 * math.sqrt(empty):
+            break
+    return parts, spare
 
-    Two similar sets agree on more than ``spare`` parts, so a set with no
-    more than ``spare`` empty parts needs no keys for those.
-    """
-    own = bisect_right(BAND_STARTS, size) - 1
-    out = []
-    for band in (own, own + 1):
-        low, largest = BAND_STARTS[band], BAND_STARTS[band + 1] - 1
-        if band == own or 100 * size >= percent * low:
-            apart = max(most_apart(2 * largest, percent), most_apart(2 * largest - 1, percent))
-            spare = int(2 * (apart + 1) * math.exp(-low / (apart + 1))) + 2 if apart > 8 else 0
-            out.append((band, apart + 1 + spare, spare))
-    return tuple(out)
+
+def prefix_pairs(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of all pairs among the smallest elements of a set.  The two
+    smallest elements that similar sets share are always among them."""
+    first = grams[: len(grams) - -(-percent * len(grams) // 100) + 2]
+    i, j = np.triu_indices(len(first), 1)
+    return mix(mix(first[i]) + first[j])
 
 
 def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys of one sorted set of hashes; similar sets share at least one."""
-    keys = []
+    keys, sparse = [], False
     sums = np.zeros(len(grams) + 1, np.uint64)
     np.cumsum(mix(grams), out=sums[1:])
-    for band, parts, spare in band_of(len(grams), percent):
+    band = bisect_right(BAND_STARTS, len(grams)) - 1
+    while 100 * len(grams) >= percent * BAND_STARTS[band]:
+        parts, spare = band_parts(band, percent)
         edges = np.arange(1, parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts)
         cuts = np.concatenate(([0], np.searchsorted(grams, edges), [len(grams)]))
         names = mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40))
-        band_keys = mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ names)
         filled = cuts[1:] > cuts[:-1]
-        keys.append(band_keys[filled] if parts - filled.sum() <= spare else band_keys)
+        keys.append(mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ names)[filled])
+        sparse |= parts - int(filled.sum()) > spare
+        band += 1
+    if sparse:
+        keys.append(prefix_pairs(grams, percent))
     return np.concatenate(keys)
 
 
 def bitmap(grams: np.ndarray) -> bytes:
-    """Bits of a set: each tells whether an odd number of elements hash to it,
-    so two bitmaps differ in no more bits than their sets do in elements."""
-    odd = np.bincount((mix(grams) >> np.uint64(64 - BITMAP_BITS.bit_length() + 1)).astype(np.int64), minlength=BITMAP_BITS) & 1
+    """Bits of a set, two to four for each element: each tells whether an odd
+    number of elements hash to it, so two bitmaps of one length differ in no
+    more bits than their sets do in elements."""
+    bits = 1 << max(6, (2 * len(grams) - 1).bit_length())
+    odd = np.bincount((mix(grams) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
+def by_length(bitmaps: list[bytes]) -> list[tuple[int, np.ndarray]]:
+    """Runs of bitmaps of one length, which only rises: the place of the first
+    of each run, and all of the run as rows."""
+    lengths = np.array([len(b) for b in bitmaps])
+    first = np.flatnonzero(np.diff(lengths, prepend=0)).tolist()
+    return [(a, np.frombuffer(b"".join(bitmaps[a:b]), np.uint64).reshape(b - a, -1)) for a, b in zip(first, first[1:] + [len(bitmaps)])]
+
+
+def bits_apart(runs: list[tuple[int, np.ndarray]], i: int, low: int) -> np.ndarray:
+    """In how many bits set ``i`` differs from each set from ``low`` up to it.
+    A bitmap shrinks to half its length by adding its halves without carry."""
+    own, found = None, []
+    for start, rows in reversed(runs):
+        if start > i:
+            continue
+        own = rows[i - start] if own is None else own
+        while len(own) > rows.shape[1]:
+            own = own[: len(own) // 2] ^ own[len(own) // 2 :]
+        found.append(np.bitwise_count(rows[max(0, low - start) : i - start] ^ own).sum(axis=1, dtype=np.int64))
+        if start <= low:
+            break
+    return np.concatenate(found[::-1])
+
+
 def text_sets(column: pa.Array, n: int) -> list[np.ndarray]:
     """Sorted distinct hashes of the ``n``-word shingles of each text, A-Z in
     lower case; a shorter text is one shingle, one without words has none."""
@@ -142,16 +185,15 @@ def _candidate_sets(batches, n: int):
         })
 
 
-def spanning_links(sizes: np.ndarray, bits: np.ndarray, percent: int, similar=None) -> list[tuple[int, int]]:
+def spanning_links(sizes: np.ndarray, bitmaps: list[bytes], percent: int, similar=None) -> list[tuple[int, int]]:
     """Pairs of positions that connect all sets which links connect: a
-    spanning forest.  Sets come by rising size, with a row of ``bits`` each.
+    spanning forest.  Sets come by rising size, each with its bitmap.
     Two are linked if their bitmaps allow it and ``similar(i, j)`` holds."""
-    apart = np.array([most_apart(t, percent) for t in range(2 * int(sizes[-1]) + 1)])
-    group, links = np.arange(len(sizes)), []
+    group, links, runs = np.arange(len(sizes)), [], by_length(bitmaps)
     for i in range(1, len(sizes)):
         low = int(np.searchsorted(sizes[:i], -(-percent * sizes[i] // 100)))
-        differ = np.bitwise_count(bits[low:i] ^ bits[i]).sum(axis=1, dtype=np.int64)
-        near = np.flatnonzero(differ <= apart[sizes[low:i] + sizes[i]]) + low
+        differ = bits_apart(runs, i, low)
+        near = np.flatnonzero(differ <= most_apart(sizes[low:i] + sizes[i], percent)) + low
         near = near[np.argsort(differ[near - low], kind="stable")]
         while len(near):
             j = int(near[0])
@@ -171,7 +213,7 @@ def compare_tile(tile: pa.Table, percent: int) -> pa.Table:
     sizes = tile.column("n_shingles").to_numpy()[first]
     order = np.argsort(sizes, kind="stable")
     ids, first, sizes = ids[order], first[order], sizes[order]
-    bits = np.frombuffer(b"".join(tile.column("bits").take(pa.array(first)).to_pylist()), np.uint64).reshape(len(ids), -1)
+    bitmaps = tile.column("bits").take(pa.array(first)).to_pylist()
     similar = None
     if "grams" in tile.column_names:
         sets = [np.frombuffer(g, np.uint64) for g in tile.column("grams").take(pa.array(first)).to_pylist()]
@@ -180,7 +222,7 @@ def compare_tile(tile: pa.Table, percent: int) -> pa.Table:
             shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
             return 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared)
 
-    pairs = np.array(spanning_links(sizes, bits, percent, similar), np.int64).reshape(-1, 2)
+    pairs = np.array(spanning_links(sizes, bitmaps, percent, similar), np.int64).reshape(-1, 2)
     return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
 
@@ -188,8 +230,8 @@ def tile_links(rows: DataFrame, percent: int, tile_sets: int) -> DataFrame:
     """Links within each ``component`` of ``rows`` of sets.  A component of up
     to half a tile is one tile; a larger one is cut into blocks, and each
     pair of blocks is a tile."""
-    half = tile_sets // 2
-    sizes = (rows.groupBy("component").agg(F.ceil(F.count("*") / half).cast("int").alias("blocks")))
+    halves = F.greatest(F.count("*") / (tile_sets // 2), F.sum("n_shingles") / (TILE_SHINGLES // 2))
+    sizes = rows.groupBy("component").agg(F.ceil(halves).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != block))
@@ -211,8 +253,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_sets: i
     ``n`` words, and ``first_key``, the ``row_key`` of the row with that id.
     Texts without words link with nothing.  Rows without an id take part; a
     group of only such rows has a null ``component_id``.  Repeated rows are in
-    one group.
+    one group.  ``percent`` is ``LEAST_PERCENT`` or more.
     """
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must lie between {LEAST_PERCENT} and 100, not {percent}")
     spark = docs.sparkSession
     prepare_python(spark)
     id_type = dict(docs.dtypes)["doc_id"]

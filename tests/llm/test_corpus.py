@@ -80,6 +80,34 @@ def test_near_duplicates_match_brute_force(spark, docs, n, percent):
     assert similarity.near_duplicates(empty(spark)).count() == 0
 
 
+@pytest.mark.parametrize("percent", [75, 80, 90])
+def test_similar_sets_share_a_key(percent):
+    pick = np.random.default_rng(percent)
+    for size in [*range(1, 60), 78, 99, 160, 395, 790, 985, 1240, 6000]:
+        for _ in range(4):
+            # Of both sets, as many elements as the limit allows are their own.
+            own = int(size * (100 - percent) / percent)
+            pool = pick.integers(0, 1 << 64, size + own, np.uint64)
+            cut = pick.integers(0, own + 1)
+            a, b = np.unique(pool[: size + cut]), np.unique(np.concatenate([pool[:size], pool[size + cut :]]))
+            assert 100 * size >= percent * (size + own)
+            assert np.isin(similarity.part_keys(a, percent), similarity.part_keys(b, percent)).any(), (size, cut)
+            assert similarity.bits_apart(similarity.by_length([similarity.bitmap(s) for s in sorted([a, b], key=len)]), 1, 0)[0] <= own
+
+
+@pytest.mark.parametrize("size", [800, 6000])
+def test_unrelated_long_texts_are_not_compared(size):
+    pick = np.random.default_rng(size)
+    sets = [np.unique(pick.integers(0, 1 << 64, size + i % 7, np.uint64)) for i in range(2000)]
+    keys = np.concatenate([similarity.part_keys(s, 80) for s in sets])
+    assert len(np.unique(keys)) == len(keys)
+    # Even if a common passage brings them together, bitmaps tell them apart.
+    sets, compared = sorted(sets[:400], key=len), []
+    similarity.spanning_links(np.array([len(s) for s in sets]), [similarity.bitmap(s) for s in sets], 80,
+                              lambda i, j: compared.append((i, j)))
+    assert not compared
+
+
 def test_one_row_of_each_group_stays(docs):
     kept = similarity.one_per_group(docs)
     assert kept.columns == docs.columns
