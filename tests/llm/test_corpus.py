@@ -193,7 +193,7 @@ def test_edited_benchmark_copies_are_found(spark):
     assert decontamination.benchmark_copies(docs, items.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("every", [4, 5, 6])
+@pytest.mark.parametrize("every", [3, 4, 5, 6])
 def test_lone_benchmark_copies_with_regular_edits_are_found(spark, every):
     items = [prose(200 + i, 24 + i) for i in range(20)]
     rows = [(i, " ".join(prose(300 + i, 50) + ["other" if k % every == every - 1 else w for k, w in enumerate(item)] + prose(400 + i, 50)))
@@ -213,6 +213,25 @@ def edit_score(item, text):
     return best / len(item)
 
 
+def test_copies_match_brute_force(spark):
+    """Words replaced, added and left out at random, in texts of few words."""
+    pick, common = random.Random(4), prose(500, 12)
+    items = [[pick.choice(common) if pick.random() < 0.4 else w for w in prose(510 + i, 3 + 2 * i)] for i in range(16)]
+    texts = []
+    for i in range(160):
+        copy, edits = [], pick.uniform(0, 0.7)
+        for w in items[i % 16]:
+            kind = pick.choice("ral") if pick.random() < edits else ""
+            copy += {"": [w], "r": ["other"], "a": [w, "more"], "l": []}[kind]
+        texts.append([pick.choice(common) for _ in range(30)] + copy + prose(600 + i, 20))
+    # A word added after each word leaves no two neighbours.
+    texts.append([x for w in items[9] for x in (w, "more")])
+    expected = {(i, j) for i, text in enumerate(texts) for j, item in enumerate(items) if edit_score(item, text) >= 0.4}
+    found = decontamination.benchmark_copies(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"),
+                                             spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and 60 < len(expected)
+
+
 def test_alignment_matches_the_plain_recurrence():
     pick = np.random.default_rng(1)
     pairs = [(pick.integers(2, 6, n).astype(np.uint64), pick.integers(2, 6, m).astype(np.uint64)) for n, m in [(5, 9), (12, 7), (3, 30), (8, 8)]]
