@@ -1,13 +1,14 @@
 """From raw documents to a training mix.
 
 Each stage takes the documents that the stage before kept, written as Parquet
-and read again, so a lost executor or a restart costs one stage at most.  All
-but the last return the columns of ``documents``.  The tables that a stage
-writes on its way are deleted when the next one starts.
+and read again, so a lost executor costs no earlier stage.  All but the last
+return the columns of ``documents``.  ``run`` can keep the stages' documents
+in a folder and go on from there after a stop.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from functools import wraps
 
@@ -25,17 +26,14 @@ from pricewatch.sources.tables import read_table
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-_left: list[str] = []
-
-
 def stage(function: Stage) -> Stage:
-    """Deletes what earlier stages left, unless ``docs`` still reads it."""
+    """Deletes the tables that a stage wrote on its way, except those that its
+    result reads."""
     @wraps(function)
     def tidy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-        _left[:] = drop_stage_tables(spark, _left, docs)
         with stage_tables() as written:
             result = function(spark, docs, tables_dir)
-        _left.extend(written)
+        drop_stage_tables(spark, written, result)
         return result
     return tidy
 
@@ -83,9 +81,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the table ``documents``."""
+def _finished(spark: SparkSession, folder: str) -> str | None:
+    """A table in ``folder`` that was written to its end."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return min((f.getPath().getParent().toString() for f in found or []), default=None)
+
+
+def run(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """All stages over the table ``documents``.
+
+    ``work_dir``, a shared folder for this run alone, keeps what each stage
+    returned; a later call with the same folder skips the stages that have
+    finished.  Without it, a stage's documents are deleted once the next
+    stage has written its own.
+    """
     docs = read_table(spark, tables_dir, "documents")
-    for _, function in STAGES:
-        docs = materialize(function(spark, docs, tables_dir))
+    with stage_tables() as written:
+        for number, (name, function) in enumerate(STAGES, 1):
+            if work_dir is None:
+                docs = materialize(function(spark, docs, tables_dir))
+            else:
+                folder = f"{work_dir.rstrip('/')}/{number}-{name.replace(' ', '-')}"
+                path = _finished(spark, folder)
+                if path is None:
+                    path = f"{folder}/{uuid.uuid4().hex}"
+                    function(spark, docs, tables_dir).write.parquet(path)
+                docs = spark.read.parquet(path)
+            written[:] = drop_stage_tables(spark, written, docs)
     return docs
