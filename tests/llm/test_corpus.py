@@ -346,3 +346,29 @@ def test_pipeline_stages_take_odd_tables(spark, docs):
         out = stage(spark, stage_docs, root)
         assert out.columns == docs.columns and stage(spark, empty(spark), root).count() == 0, name
     assert corpus_pipeline.run(spark, root).count() > 0
+
+
+def test_stage_results_outlive_later_stages(spark, docs):
+    root = data_dir("odd")
+    results = [stage(spark, docs, root) for _, stage in corpus_pipeline.STAGES]
+    assert all(r.count() > 0 for r in results[1:])
+
+
+def test_a_stopped_run_skips_finished_stages(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def counted(name, stage, fails=False):
+        def call(*args):
+            calls.append(name)
+            if fails:
+                raise RuntimeError("stopped")
+            return stage(*args)
+        return name, call
+
+    stages = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [counted(n, s, n == "near duplicates") for n, s in stages])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, data_dir("odd"), str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [counted(n, s) for n, s in stages])
+    assert corpus_pipeline.run(spark, data_dir("odd"), str(tmp_path)).count() > 0
+    assert calls == ["quality rules", "line dedup", "near duplicates", "near duplicates", "benchmark decontamination", "source mix"]
