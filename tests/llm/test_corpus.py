@@ -340,6 +340,23 @@ def test_replies_are_linked_by_their_quotes(spark):
     assert (found[2].text, found[3].text, found[5].text) == ("Monday is fine.", "Good!", None)
 
 
+def test_common_lines_do_not_link(spark):
+    """Made-up mail with greetings, short answers and interleaved threads."""
+    rows = [(1, 1, "Hi Anna,\nthe red boxes are late.\nBest, Tom"), (2, 2, "Hi Anna,\nwho has the key?"),
+            (3, 3, "Hi Anna,\nlunch at noon?"), (4, 4, "Why?\n> Hi Anna,\n> the red boxes are late."),
+            (5, 5, "Thanks!\n\nOn Monday, A wrote:\n> Hi Anna,\n> who has the key?"),
+            (6, 6, "Thanks!\n\nOn Monday, A wrote:\n> Hi Anna,\n> lunch at noon?"),
+            (7, 7, "Welcome\n> Thanks!\n>\n> On Monday, A wrote:\n> > Hi Anna,\n> > who has the key?"),
+            (8, 8, "x " * 200_000 + "\n" + "> " * 3000 + "Thanks!"), (9, 8, "> Thanks!")]
+    messages = spark.createDataFrame(rows, "message_id long, sent_at long, text string").withColumn("level", F.lit("mine"))
+    found = {r.message_id: r for r in threads.link_conversations(messages).collect()}
+    assert {k: r.parent_id for k, r in found.items()} == {1: None, 2: None, 3: None, 4: 1, 5: 2, 6: 3, 7: 5, 8: 6, 9: 6}
+    assert found[7].conversation_id == 2 and found[9].conversation_id == 3
+    repeated = threads.link_conversations(messages.unionByName(messages)).collect()
+    assert {(r.message_id, r.parent_id) for r in repeated} == {(k, r.parent_id) for k, r in found.items()}
+    assert threads.link_conversations(messages.limit(0)).count() == 0
+
+
 def test_pipeline_stages_take_odd_tables(spark, docs):
     root, stage_docs = data_dir("odd"), docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
