@@ -2,7 +2,9 @@
 
 The model is a set of gradient-boosted trees over lexical features: lengths,
 depth, digits, entropy, parameters, and how often labelled URLs with the same
-host suffix are blocked.  URLs that rules decide, or any others with a label,
+host suffix are blocked.  What a labelled URL learns from is counted over the
+others only, in folds, so the trees don't see its label in its own features.
+URLs that rules decide, or any others with a label,
 train it; it never sees a page.
 """
 
@@ -19,6 +21,9 @@ from pricewatch.session import broadcast_small
 # (host, start of path, verdict); a host stands for its subdomains too.
 Rule = tuple[str, str, str]
 
+# Parts of the labelled URLs; the suffixes of one are counted over the others.
+FOLDS = 5
+
 # Labelled URLs that the trees learn from.
 TRAINING_URLS = 20_000
 
@@ -88,21 +93,31 @@ def judge_urls(pages: DataFrame, rules: list[Rule], labelled: DataFrame | None =
     totals = labelled.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     rate = totals[1] / totals[0] if totals[0] else 0.0
 
-    def with_statistics(rows: DataFrame) -> DataFrame:
+    fold = F.pmod(F.xxhash64("url", F.lit("fold")), F.lit(FOLDS))
+
+    def with_statistics(rows: DataFrame, own_fold: bool) -> DataFrame:
+        """``rows`` with what is known of their suffixes; labelled rows don't
+        count those of their own fold."""
         for name in ("suffix", "site"):
-            seen = labelled.groupBy(name).agg(F.sum("label").alias("blocked"), F.count("*").alias("seen"))
-            rows = rows.join(broadcast_small(seen), name, "left").withColumns({
-                f"{name}_blocked": (F.coalesce("blocked", F.lit(0.0)) + 2 * rate) / (F.coalesce("seen", F.lit(0)) + 2),
-                f"{name}_seen": F.log1p(F.coalesce("seen", F.lit(0)).cast("double"))}).drop("blocked", "seen")
+            seen = labelled.groupBy(name, fold.alias("fold")).agg(F.sum("label").alias("blocked"), F.count("*").alias("seen"))
+            totals = seen.groupBy(name).agg(F.sum("blocked").alias("blocked"), F.sum("seen").alias("seen"))
+            rows = rows.join(broadcast_small(totals), name, "left")
+            blocked, known = F.coalesce("blocked", F.lit(0.0)), F.coalesce("seen", F.lit(0))
+            if own_fold:
+                own = seen.select(name, "fold", F.col("blocked").alias("own_blocked"), F.col("seen").alias("own_seen"))
+                rows = rows.withColumn("fold", fold).join(broadcast_small(own), [name, "fold"], "left")
+                blocked, known = blocked - F.coalesce("own_blocked", F.lit(0.0)), known - F.coalesce("own_seen", F.lit(0))
+            rows = rows.withColumns({f"{name}_blocked": (blocked + 2 * rate) / (known + 2), f"{name}_seen": F.log1p(known.cast("double"))}).drop(
+                "blocked", "seen", "fold", "own_blocked", "own_seen")
         return rows
 
     if 0 < rate < 1:
         assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
         place = F.pmod(F.xxhash64("url"), F.lit(1 << 20)) / (1 << 20)
-        sample = with_statistics(labelled.where(place < training_urls / totals[0]))
+        sample = with_statistics(labelled.where(place < training_urls / totals[0]), own_fold=True)
         model = GBTClassifier(maxIter=10, maxDepth=4, seed=1, featuresCol="features", labelCol="label").fit(
             assembler.transform(sample).select("features", "label"))
-        judged = model.transform(assembler.transform(with_statistics(_features(urls))))
+        judged = model.transform(assembler.transform(with_statistics(_features(urls), own_fold=False)))
         chance = vector_to_array("probability")[1]
     else:
         judged, chance = urls, F.lit(rate)

@@ -330,6 +330,25 @@ def test_url_rules_and_model(spark):
     assert url_filter.judge_urls(pages.limit(0), queries.URL_RULES).count() == 0
 
 
+def test_model_judges_held_out_urls_by_more_than_their_domain(spark):
+    """Made-up URLs: trackers have long numbers and parameters, on all domains;
+    some sites only have trackers."""
+    pick, rows = random.Random(8), []
+    for i in range(1500):
+        blocked = pick.random() < 0.5
+        site = f"{'bad' if blocked and i % 3 == 0 else 'site'}{pick.randint(1, 40)}.{pick.choice(['com', 'org', 'net'])}"
+        numbers = "&".join(f"k{k}={pick.randint(10**6, 10**9)}" for k in range(pick.randint(2, 4)))
+        path = "/".join(prose(2000 + i, pick.randint(1, 4)))
+        rows.append((i, f"https://{site}/{path}" + (f"?{numbers}" if blocked else ""), int(blocked), "mine", "mine"))
+    urls = spark.createDataFrame(rows, "page_id long, url string, blocked int, host string, suffix string")
+    labelled, held_out = urls.where("page_id % 3 > 0"), urls.where("page_id % 3 = 0")
+    judged = url_filter.judge_urls(held_out.unionByName(held_out.limit(5)), [], labelled).cache()
+    assert judged.count() == 505 and {r.suffix for r in judged.select("suffix").distinct().collect()} == {"mine"}
+    assert judged.where("(verdict = 'block') = (blocked = 1)").count() > 0.95 * 505
+    long_url = spark.createDataFrame([(1, "http://a.org/" + "x/" * 100_000)], "page_id long, url string")
+    assert url_filter.judge_urls(long_url, [], labelled).count() == 1
+
+
 def test_replies_are_linked_by_their_quotes(spark):
     rows = [(1, 1, "Shall we meet on Monday?\nOr on Tuesday"), (2, 2, "Monday is fine.\n\nOn Sunday, A wrote:\n> Shall we meet on Monday?"),
             (3, 3, "Good!\n> Monday is fine.\n> > Shall we meet on Monday?"), (4, 4, "Unrelated"), (5, 5, None), (6, 6, "> never written"),
