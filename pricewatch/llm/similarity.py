@@ -32,6 +32,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pricewatch.llm.graph import connected_components
 from pricewatch.llm.words import gram_hashes, hash_words, mix
@@ -161,12 +162,16 @@ def _describe(batches, n: int):
 
 
 def _keys(batches, n: int, percent: int):
+    """Keys of each different set of a task; copies add none."""
+    seen: set[int] = set()
     for batch in batches:
-        sets = [s for s in text_sets(batch.column("text"), n) if len(s)]
-        keys = [part_keys(s, percent) for s in sets]
+        found = {set_id(s): s for s in text_sets(batch.column("text"), n) if len(s)}
+        ids = [i for i in found if i not in seen]
+        seen.update(ids)
+        keys = [part_keys(found[i], percent) for i in ids]
         ends = np.cumsum([0] + [len(k) for k in keys])
         flat = np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
-        yield pa.record_batch({"set_id": pa.array([set_id(s) for s in sets], pa.int64()),
+        yield pa.record_batch({"set_id": pa.array(ids, pa.int64()),
                                "keys": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))})
 
 
@@ -264,14 +269,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, tile_sets: i
     found = materialize(docs.mapInArrow(
         partial(_describe, n=n), f"row_key long, doc_id {id_type}, n_shingles long, set_id long, bits binary"))
 
-    # Computed for the count and again for the join: quicker to make than to store.
+    # Each set meets the others of its keys under the smallest set of the key.  Keys
+    # take more room than the texts, so they are shuffled once and never stored.
     keyed = docs.select("text").mapInArrow(partial(_keys, n=n, percent=percent), "set_id long, keys array<long>").select(
         "set_id", F.explode("keys").alias("key"))
-    shared = (keyed.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last"))
-              .where("a < last").select("key", "a"))
-    # Each set meets the others of its keys under the smallest set of the key.
-    # Shared keys grow with the corpus, so they are never broadcast.
-    met = keyed.join(shared.hint("merge"), "key").select(F.col("a").alias("component"), "set_id").distinct()
+    same_key = Window.partitionBy("key")
+    met = (keyed.withColumns({"component": F.min("set_id").over(same_key), "last": F.max("set_id").over(same_key)})
+           .where("component < last").select("component", "set_id").distinct())
     one_row = found.where("set_id is not null").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
     by_bits = (found.select("row_key", "set_id", "n_shingles", "bits").join(one_row, ["row_key", "set_id"])
                .dropDuplicates(["set_id"]).drop("row_key"))

@@ -64,6 +64,13 @@ def shingles(text, n):
     return {tuple(found[i:i + n]) for i in range(max(1, len(found) - n + 1))} if found else set()
 
 
+def test_copies_add_no_near_duplicate_keys():
+    batches = [pa.record_batch({"text": ["a b c d e f", "A b c  d e f", "", None]}), pa.record_batch({"text": ["a b c d e f", "g h i j k l"]})]
+    first, second = similarity._keys(batches, 5, 80)
+    assert (first.num_rows, second.num_rows) == (1, 1)
+    assert first.column("keys") != second.column("keys")
+
+
 @pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
 def test_near_duplicates_match_brute_force(spark, docs, n, percent):
     rows = docs.select("doc_id", "text").collect()
