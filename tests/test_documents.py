@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import os
+import random
 import zipfile
 from email.message import EmailMessage
 
@@ -15,6 +16,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pricewatch.functions.workbook import read_cells
 from pricewatch.operators import downloads as dl
@@ -300,3 +302,22 @@ def test_all_keywords_are_found_in_one_pass():
     from pricewatch.functions.mail import mentioned
     assert mentioned("weekly soybean oil report", ["soy", "soybean oil", "oil", "corn", "weekly s", ""]) == {"soy", "soybean oil", "oil", "weekly s", ""}
     assert mentioned("", ["a"]) == mentioned("text", []) == set()
+
+
+def test_words_are_counted_as_the_tokenizer_counts_texts():
+    tokenizer = Tokenizer.from_file(tk.default_tokenizer())
+    tokenizer.encode_special_tokens = True
+    pick = random.Random(5)
+    signs = [*"ab'sS1½é_ \t\n\r\x0b\x1c\x1f\x85\xa0\u2003<>.!漢", "  ", "\n\n", "'ll", "<|endoftext|>", " the", "</td>"]
+    texts = ["".join(pick.choices(signs, k=pick.randint(0, 30))) for _ in range(5000)]
+    count = tk.WordCounter(tokenizer)
+    assert tk.WordCounter.fits(tokenizer)
+    assert count(texts) == [len(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+
+
+def test_copies_of_a_document_are_counted_once(spark):
+    docs = spark.createDataFrame([("page:1", "s", "a b\nc")] * 3 + [("page:2", "s", "a"), (None, "s", "b"), (None, "s", "b")],
+                                 "doc_key string, spider string, content string")
+    assert sorted(str(r.doc_key) for r in tk.count_tokens(docs, len, copies=True).collect()) == ["None", "page:1", "page:2"]
+    assert tk.count_tokens(docs, len).count() == 6
+    assert tk.chunk_by_tokens(docs, len, copies=True).count() == 3
