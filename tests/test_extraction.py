@@ -202,3 +202,10 @@ def test_matching_plan_has_no_cartesian_product(spark):
     quotes = quotes_of(spark, [(0, None, 1, "a b", dt.date(2024, 1, 1), "1")])
     plan = plan_of(ex.match_specifications(specs_of(spark, [("US1", "a c", None)]), quotes))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_quotes_read_each_page_once(spark):
+    pages = spark.createDataFrame([(1, "s", "<table><tr><th>Item<th>1/2/2024<tr><td>Corn<td>4.5</table>")], "snapshot_id long, spider string, html string")
+    quotes = ex.table_quotes(ex.page_cells(pages))
+    assert [(r.item, r.row_no, str(r.quote_date), float(r.prices[0])) for r in quotes.collect()] == [("Corn", 1001, "2024-01-02", 4.5)]
+    assert quotes._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
