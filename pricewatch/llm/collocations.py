@@ -35,10 +35,14 @@ BETWEEN_WORDS[[ord(" "), ord("\t")]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-# N-grams that one task counts at a time, and that one block holds.
+# Words whose n-grams are packed at a time, words that one task counts together,
+# and n-grams that one block holds.
+PACKED_AT_ONCE = 1 << 18
 COUNTED_AT_ONCE = 1 << 22
 BLOCK_GRAMS = 1 << 22
 ROUND_KEYS = (0x9E3779B97F4A7C15, 0xD1B54A32D192ED03, 0x8CB92BA72F3D8DD7)
+# A block's filters are merged in 2 to this power steps.
+MERGE_BITS = 3
 # Parts in which the best phrases of a language are found before they are compared.
 RANKING_PARTS = 64
 
@@ -77,6 +81,18 @@ def summed(grams: Grams) -> Grams:
     return Grams(left[new], right[new], np.add.reduceat(grams.counts[order], np.flatnonzero(new)))
 
 
+def merged(parts: list[Grams], cuts: np.ndarray) -> Iterator[Grams]:
+    """One counter for each n-gram of all ``parts``, sorted, from one of the
+    ``cuts`` to the next at a time: sorting takes many times the room of what is
+    sorted.  Each part is in order at least as far as the cuts go."""
+    places = [[*np.searchsorted(part.left, cuts), len(part.left)] for part in parts]
+    for k in range(len(cuts)):
+        slices = ([column[at[k] : at[k + 1]] for column in part] for part, at in zip(parts, places))
+        grams = summed(Grams(*map(np.concatenate, zip(*slices))))
+        if len(grams.left):
+            yield grams
+
+
 def _narrow(values: np.ndarray, bits: int) -> bytes:
     """Whole bytes that hold ``bits`` of each value."""
     return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : -(-bits // 8)]).tobytes()
@@ -137,47 +153,66 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   ["lang", "words", "counts", "stream"])
 
 
+def _packed(words: np.ndarray, bits: int, block_bits: int) -> Iterator[tuple[int, Grams]]:
+    """Permuted pairs and triples of a stream of word ids, ordered by block, and
+    the number of words that they begin with."""
+    padded = np.append(words, np.zeros(2, np.uint64))
+    for at in range(0, len(words), PACKED_AT_ONCE):
+        n = min(PACKED_AT_ONCE, len(words) - at)
+        first, second, third = (padded[at + k : at + k + n] for k in range(3))
+        pairs = (first > 0) & (second > 0)
+        left, third = (first << np.uint64(bits) | second)[pairs], third[pairs]
+        left, right = permute(np.concatenate((left, left[third > 0])), np.concatenate((np.zeros_like(third), third[third > 0])), bits)
+        # Short numbers are sorted in linear time.
+        blocks = (left >> np.uint64(2 * bits - block_bits)).astype(np.uint16 if block_bits <= 16 else np.uint64)
+        order = np.argsort(blocks, kind="stable")
+        yield n, Grams(left[order], right[order].astype(np.uint32), np.broadcast_to(np.int64(1), len(order)))
+
+
 def _count(batches: Iterator[pa.RecordBatch], bits: int, block_bits: int) -> Iterator[pa.RecordBatch]:
     """Filters of the pairs and triples of frequent words in encoded texts."""
-    def filters(streams: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        words = np.concatenate([x for s in streams for x in (s, np.zeros(1, np.uint64))])
-        pairs = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
-        left = words[pairs] << np.uint64(bits) | words[pairs + 1]
-        third = words[pairs + 2]
-        left, right = permute(np.concatenate((left, left[third > 0])), np.concatenate((np.zeros_like(third), third[third > 0])), bits)
-        grams = summed(Grams(left, right, np.ones(len(left), np.int64)))
-        blocks = (grams.left >> np.uint64(2 * bits - block_bits)).astype(np.int64)
-        first = np.flatnonzero(np.diff(blocks, prepend=-1))
-        rows = [{"block": int(blocks[a])} | write_filter(Grams(*(x[a:b] for x in grams)), bits, block_bits)
-                for a, b in zip(first, [*first[1:], len(blocks)])]
-        for at in range(0, len(rows), 64):
-            yield pa.RecordBatch.from_pylist(rows[at : at + 64])
-
-    streams, size = [], 0
+    block_at = np.uint64(2 * bits - block_bits)
+    cuts = np.arange(1 << block_bits, dtype=np.uint64) << block_at
+
+    def filters(parts: list[Grams]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for grams in merged(parts, cuts):
+            rows.append({"block": int(grams.left[0] >> block_at)} | write_filter(grams, bits, block_bits))
+            if len(rows) == 64:
+                yield pa.RecordBatch.from_pylist(rows)
+                rows = []
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    parts, size = [], 0
     for batch in batches:
         for stream, known in zip(batch.column("stream"), batch.column("known")):
             places, ids = known.values.flatten()
             ids_of = np.zeros(max(pc.max(places).as_py() + 2, 1), np.uint64)
             ids_of[places.to_numpy() + 1] = ids.to_numpy()
             codes = np.frombuffer(stream.as_buffer(), "<u4")
-            streams.append(np.where(codes < len(ids_of), ids_of[np.minimum(codes, len(ids_of) - 1)], 0).astype(np.uint64))
-            size += len(codes)
-            if size > COUNTED_AT_ONCE:
-                yield from filters(streams)
-                streams, size = [], 0
-    if streams:
-        yield from filters(streams)
+            words = np.where(codes < len(ids_of), ids_of[np.minimum(codes, len(ids_of) - 1)], np.uint64(0))
+            for n, grams in _packed(words, bits, block_bits):
+                parts.append(grams)
+                size += n
+                if size >= COUNTED_AT_ONCE:
+                    yield from filters(parts)
+                    parts, size = [], 0
+    if parts:
+        yield from filters(parts)
 
 
 def _merge(filters: pa.Table, bits: int, block_bits: int, least: int) -> pa.Table:
     """Frequent n-grams of one block, as word ids (0: no third word)."""
     block = filters.column("block")[0].as_py()
-    parts = [read_filter(row, block, bits, block_bits) for row in filters.to_pylist()]
-    grams = summed(Grams(*(np.concatenate(x) for x in zip(*parts))))
-    often = grams.counts >= least
-    left, right = restore(grams.left[often], grams.right[often], bits)
+    parts = [read_filter(row, block, bits, block_bits) for batch in filters.to_batches(64) for row in batch.to_pylist()]
+    steps = min(MERGE_BITS, 2 * bits - block_bits)
+    cuts = (np.uint64(block << steps) + np.arange(1 << steps, dtype=np.uint64)) << np.uint64(2 * bits - block_bits - steps)
+    often = [Grams(*(x[grams.counts >= least] for x in grams)) for grams in merged(parts, cuts)]
+    grams = Grams(*map(np.concatenate, zip(*often)))
+    left, right = restore(grams.left, grams.right, bits)
     return pa.table({"first": (left >> np.uint64(bits)).astype(np.int64), "second": (left & np.uint64((1 << bits) - 1)).astype(np.int64),
-                     "third": right.astype(np.int64), "a": grams.counts[often]})
+                     "third": right.astype(np.int64), "a": grams.counts})
 
 
 def _numbered(words: DataFrame) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from pricewatch.llm.collocations import Grams, collocations, permute, read_filter, restore, summed, write_filter
+from pricewatch.llm.collocations import COUNTED_AT_ONCE, Grams, _count, _merge, collocations, permute, read_filter, restore, summed, write_filter
 from tests.conftest import data_dir
 
 
@@ -86,3 +89,22 @@ def test_filters_lose_nothing(bits):
         if inside.any():
             again = read_filter(write_filter(part, bits, block_bits), block, bits, block_bits)
             assert all((x == y).all() for x, y in zip(again, part))
+
+
+def test_counting_takes_little_memory():
+    """Random words, of which few n-grams share a counter."""
+    ids = np.arange(1, 1 << 16)
+    known = pa.array([[{"place": int(i) - 1, "id": int(i)} for i in ids]], pa.list_(pa.struct({"place": pa.int32(), "id": pa.int64()})))
+    stream = np.random.default_rng(5).choice(ids, COUNTED_AT_ONCE).astype("<u4").tobytes()
+    batch = pa.record_batch([pa.array([stream], pa.binary()), known], ["stream", "known"])
+    tracemalloc.start()
+    try:
+        filters = pa.Table.from_batches(list(_count(iter([batch]), 17, 2)))
+        assert tracemalloc.get_traced_memory()[1] < 120 * COUNTED_AT_ONCE
+        block = filters.filter(pc.equal(filters.column("block"), 0))
+        tracemalloc.reset_peak()
+        assert _merge(block, 17, 2, 2).num_rows
+        assert tracemalloc.get_traced_memory()[1] < 60 * sum(block.column("counters").to_pylist())
+    finally:
+        tracemalloc.stop()
+    assert sum(filters.column("counters").to_pylist()) > 1.9 * COUNTED_AT_ONCE
