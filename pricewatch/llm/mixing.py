@@ -112,7 +112,7 @@ class Mix:
         spark = docs.sparkSession
         self.block_words = block_words
         self.docs = docs.select("doc_id", "source", "text")
-        self.sizes = materialize(self._sized().drop("words"))
+        self.sizes = materialize(self._sized().drop("text"))
         rows = self.sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs")).collect()
         rows.sort(key=lambda r: (r.source is None, r.source or ""))
         sizes = [r["size"] for r in rows]
@@ -129,9 +129,8 @@ class Mix:
                                           "shard int, source_no int, first long, slots long")
 
     def _sized(self) -> DataFrame:
-        return (self.docs.withColumn("words", words_with_space("text"))
-                .select("doc_id", "source", "words", F.size("words").cast("long").alias("size"),
-                        F.xxhash64("doc_id", "text").alias("salt")))
+        return self.docs.select("doc_id", "source", "text", F.size(words_with_space("text")).cast("long").alias("size"),
+                                F.xxhash64("doc_id", "text").alias("salt"))
 
     def _placed(self, docs: DataFrame) -> DataFrame:
         """Rows with ``source_no`` and ``start``, the place of their first word
@@ -166,10 +165,10 @@ class Mix:
     def _blocks_of(self) -> str:
         return f"sequence(start div {self.block_words}, (start + size - 1) div {self.block_words})"
 
-    def _words_in(self, block: str) -> str:
+    def _words_in(self, block: Column) -> Column:
         """Words that a document has in a block."""
-        size = self.block_words
-        return f"(least(start + size, ({block} + 1) * {size}) - greatest(start, {block} * {size}))"
+        start, size = F.col("start"), self.block_words
+        return F.least(start + F.col("size"), (block + 1) * size) - F.greatest(start, block * size)
 
     def taken(self) -> DataFrame:
         """For each row of the documents: ``doc_id``, ``size`` in words,
@@ -177,7 +176,7 @@ class Mix:
         repeats counted."""
         placed = materialize(self._placed(self.sizes))
         pieces = (placed.where("size > 0").selectExpr("*", f"explode({self._blocks_of()}) as block")
-                  .selectExpr("source_no", "start", "block", f"{self._words_in('block')} as n_words"))
+                  .select("source_no", "start", "block", self._words_in(F.col("block")).alias("n_words")))
         taken = (pieces.join(self.slots().select("source_no", "block"), ["source_no", "block"])
                  .groupBy("source_no", "start").agg(F.sum("n_words").alias("taken")))
         totals = self.sources.select("source_no", "source_size", "target")
@@ -190,10 +189,16 @@ class Mix:
         """The mix itself, one row per slot: ``shard``, ``position``,
         ``source``, ``n_words``, ``doc_ids`` and ``text``.  White space stays
         as in the documents; an empty line parts two documents in a block."""
-        placed = self._placed(self._sized())
-        pieces = placed.where("size > 0").selectExpr("doc_id", "source", "source_no", "start", f"""explode(transform({self._blocks_of()},
-            b -> struct(b as block, int({self._words_in('b')}) as n_words, array_join(slice(words,
-                int(greatest(start, b * {self.block_words}) - start) + 1, int({self._words_in('b')})), '') as text))) as piece""")
+        def cut(words: Column) -> Column:
+            return F.transform(F.expr(self._blocks_of()), lambda b: F.struct(
+                b.alias("block"), self._words_in(b).cast("int").alias("n_words"), F.array_join(F.slice(
+                    words, (F.greatest("start", b * self.block_words) - F.col("start") + 1).cast("int"),
+                    self._words_in(b).cast("int")), "").alias("text")))
+
+        # Texts are shuffled whole, as a list of words takes several times their
+        # room.  The outer list holds one text's words, so they are split only once.
+        pieces = self._placed(self._sized()).where("size > 0").select(
+            "doc_id", "source", "source_no", "start", F.explode(F.flatten(F.transform(F.array(words_with_space("text")), cut))).alias("piece"))
         blocks = (pieces.groupBy("source_no", F.col("piece.block").alias("block"))
                   .agg(F.first("source").alias("source"), F.sum("piece.n_words").alias("n_words"),
                        F.sort_array(F.collect_list(F.struct("start", "doc_id", "piece.text"))).alias("parts")))

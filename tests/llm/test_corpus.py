@@ -270,6 +270,11 @@ def test_mix_meets_targets_and_repeats(spark, docs):
     assert mixing.Mix(empty(spark)).taken().count() == 0
 
 
+def test_mix_shuffles_texts_not_lists_of_words(spark, docs):
+    plan = mixing.Mix(docs).blocks()._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"\btext#", plan) and not re.search(r"\bwords#", plan)
+
+
 def test_languages_of_held_out_documents(spark, docs):
     root = data_dir("sf0.01")
     labels = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang")
