@@ -209,3 +209,16 @@ def test_quotes_read_each_page_once(spark):
     quotes = ex.table_quotes(ex.page_cells(pages))
     assert [(r.item, r.row_no, str(r.quote_date), float(r.prices[0])) for r in quotes.collect()] == [("Corn", 1001, "2024-01-02", 4.5)]
     assert quotes._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
+def test_page_quotes_are_read_row_by_row(spark):
+    """Tables made up for the test: short, long and empty rows, two items and dates, prices without a number, date headers."""
+    html = ("<table><tr><th>Report</th></tr><tr><th>Date<th>Item<th>High<th>Low<th>Product<th>High<th>Price</tr>"
+            "<tr><td>1/2/2024<td>Corn<td>n/a<td>$1<td>Rye<td>2<td>3</tr><tr><td>x<td>Oats</tr><tr><td></tr>"
+            "<tr><td>2024-01-03<td> <td>5<td>4<td>Rye<td>2<td>3<td>9</tr></table>"
+            "<table><tr><th>Name<th>1/2/2024<th>Note<th>2/2/2024<tr><td>Beans<td>1,000.5<td>7<td>-<tr><td>Peas<td><td><td>8</table>")
+    pages = spark.createDataFrame([(1, "s", html), (1, "s", html), (2, "s", "")], "snapshot_id long, spider string, html string")
+    quotes = audit.page_quotes(pages)
+    rows = quotes.collect()
+    assert len(rows) == 4 and sorted(map(repr, rows)) == sorted(map(repr, ex.table_quotes(ex.page_cells(pages)).collect()))
+    assert "Aggregate" not in quotes._jdf.queryExecution().optimizedPlan().toString()
